@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import MEASURES, format_iso, month_start
+from wxframe.operators.current import CURRENT_ROWS_CTE
 
 # The archive variables the default request asks for, in request order.
 DEFAULT_DAILY_VARIABLES = "temperature_2m_max,temperature_2m_mean,precipitation_sum"
@@ -194,3 +195,108 @@ def enrich_with_locations(current: DataFrame, locations: DataFrame) -> DataFrame
     return (current.join(locs, "location_id", "left")
             .select("location_id", "city", "date", *MEASURES,
                     "latitude", "longitude", "elevation", "timezone"))
+
+
+# DuckDB statements of what the queries above return, over views named like
+# the input tables; tests compare the Spark results with them.
+WEATHER_SUMMARY_SQL = CURRENT_ROWS_CTE + """
+SELECT city, count(*) AS total_records, avg(temp_max) AS avg_max_temp,
+       avg(temp_min) AS avg_min_temp, avg((temp_max + temp_min) / 2) AS avg_mean_temp,
+       sum(precipitation) AS total_precipitation
+FROM current_rows GROUP BY city
+"""
+
+WEATHER_ANALYTICS_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, city, date, temp_mean,
+       avg(temp_mean) OVER w AS moving_avg_temp,
+       sum(precipitation) OVER w AS rolling_precipitation
+FROM current_rows
+WINDOW w AS (PARTITION BY location_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+ROWS_PER_CITY_SQL = """
+SELECT city, count(*) AS row_count FROM observations GROUP BY city
+"""
+
+PREVIEW_ROWS_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, city, date, temp_max, temp_min, temp_mean, precipitation
+FROM current_rows ORDER BY city NULLS FIRST, date, location_id LIMIT 5
+"""
+
+MONTHLY_SUMMARY_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days,
+       avg(temp_mean) AS mean_temp, max(temp_max) AS max_temp, min(temp_min) AS min_temp,
+       sum(precipitation) AS total_precipitation,
+       count(*) FILTER (WHERE precipitation >= 1.0) AS wet_days
+FROM current_rows GROUP BY 1, 2
+"""
+
+DEGREE_DAYS_MONTHLY_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days,
+       sum(greatest(18 - temp_mean, 0)) AS heating_degree_days,
+       sum(greatest(temp_mean - 18, 0)) AS cooling_degree_days
+FROM current_rows WHERE temp_mean IS NOT NULL GROUP BY 1, 2
+"""
+
+_GAPS_CTE = """,
+prev AS (
+  SELECT location_id, date,
+         lag(date) OVER (PARTITION BY location_id ORDER BY date) AS prev_date
+  FROM current_rows),
+gaps AS (
+  SELECT location_id, CAST(prev_date + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS gap_end
+  FROM prev WHERE date - prev_date > 1)
+"""
+
+OBSERVATION_COVERAGE_SQL = CURRENT_ROWS_CTE + _GAPS_CTE + """
+SELECT location_id, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS days_present,
+       CAST(max(date) - min(date) + 1 - count(*) AS BIGINT) AS days_missing,
+       CAST(coalesce(max(date - prev_date - 1), 0) AS BIGINT) AS longest_gap
+FROM prev GROUP BY location_id
+"""
+
+MISSING_DATES_SQL = CURRENT_ROWS_CTE + _GAPS_CTE + """
+SELECT location_id, CAST(d AS DATE) AS date
+FROM gaps, LATERAL unnest(generate_series(CAST(gap_start AS TIMESTAMP), CAST(gap_end AS TIMESTAMP),
+                                          INTERVAL 1 DAY)) AS t(d)
+"""
+
+PLAN_BACKFILL_REQUESTS_SQL = CURRENT_ROWS_CTE + _GAPS_CTE + """
+SELECT g.location_id, strftime(g.gap_start, '%Y-%m-%d') AS start_date,
+       strftime(g.gap_end, '%Y-%m-%d') AS end_date,
+       CAST(g.gap_end - g.gap_start + 1 AS BIGINT) AS days, l.latitude, l.longitude,
+       'temperature_2m_max,temperature_2m_mean,precipitation_sum' AS daily
+FROM gaps g LEFT JOIN locations l ON g.location_id = l.location_id
+"""
+
+CALENDAR_ROLLING_7D_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, date,
+       avg(temp_mean) OVER w AS moving_avg_temp,
+       sum(precipitation) OVER w AS rolling_precipitation,
+       count(*) OVER w AS days_in_frame
+FROM current_rows
+WINDOW w AS (PARTITION BY location_id ORDER BY date
+             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+TEMPERATURE_ANOMALIES_SQL = CURRENT_ROWS_CTE + """,
+normals AS (
+  SELECT location_id, month(date) AS m, avg(temp_mean) AS normal
+  FROM current_rows GROUP BY 1, 2)
+SELECT c.location_id, c.date, c.temp_mean, n.normal, c.temp_mean - n.normal AS anomaly
+FROM current_rows c JOIN normals n ON c.location_id = n.location_id AND month(c.date) = n.m
+WHERE c.temp_mean IS NOT NULL
+"""
+
+CITY_DAILY_MEANS_SQL = CURRENT_ROWS_CTE + """
+SELECT city, date, count(DISTINCT location_id) AS locations, avg(temp_max) AS temp_max,
+       avg(temp_mean) AS temp_mean, avg(precipitation) AS precipitation
+FROM current_rows GROUP BY city, date
+"""
+
+ENRICH_WITH_LOCATIONS_SQL = CURRENT_ROWS_CTE + """
+SELECT c.location_id, c.city, c.date, c.temp_max, c.temp_min, c.temp_mean, c.precipitation,
+       l.latitude, l.longitude, l.elevation, l.timezone
+FROM current_rows c LEFT JOIN locations l ON c.location_id = l.location_id
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import MEASURES, nan_to_null
-from wxframe.operators.ranking import top_k
+from wxframe.operators.topk import top_k
 
 KEY = ("location_id", "date")
 
@@ -69,3 +69,32 @@ def upsert_latest(existing: DataFrame, incoming: DataFrame, key=KEY,
     ranked = top_k(both, list(key),
                    [F.col(c).desc() for c in order] + [F.col("_incoming").desc()], 1, "_rank")
     return ranked.select(*cols)
+
+
+# DuckDB statement of the current rows, as a CTE prefix for other statements
+# over a view named ``observations``: NaN is NULL, the rows of a key's latest
+# load are merged by each column's maximum.
+CURRENT_ROWS_CTE = """
+WITH clean AS (
+  SELECT location_id, city, date,
+         CASE WHEN isnan(temp_max) THEN NULL ELSE temp_max END AS temp_max,
+         CASE WHEN isnan(temp_min) THEN NULL ELSE temp_min END AS temp_min,
+         CASE WHEN isnan(temp_mean) THEN NULL ELSE temp_mean END AS temp_mean,
+         CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END AS precipitation,
+         loaded_at
+  FROM observations),
+latest AS (
+  SELECT location_id, date, max(loaded_at) AS loaded_at FROM clean GROUP BY location_id, date),
+current_rows AS (
+  SELECT c.location_id, max(c.city) AS city, c.date, max(c.temp_max) AS temp_max,
+         max(c.temp_min) AS temp_min, max(c.temp_mean) AS temp_mean,
+         max(c.precipitation) AS precipitation, c.loaded_at
+  FROM clean c JOIN latest l
+    ON c.location_id = l.location_id AND c.date = l.date AND c.loaded_at = l.loaded_at
+  GROUP BY c.location_id, c.date, c.loaded_at)
+"""
+
+CURRENT_OBSERVATIONS_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, city, date, temp_max, temp_min, temp_mean, precipitation, loaded_at
+FROM current_rows
+"""

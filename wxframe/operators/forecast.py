@@ -21,6 +21,8 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.operators.current import CURRENT_ROWS_CTE
+
 # The two series the forecast job fits for every location.
 TARGETS = ("temp_max", "precipitation")
 
@@ -98,3 +100,60 @@ def predict(models: DataFrame, periods: int = 7, level: float = 0.95,
 
 def forecast_all_series(current: DataFrame, periods: int = 7, level: float = 0.95) -> DataFrame:
     return predict(fit_trends(training_series(current)), periods, level)
+
+
+# DuckDB statements of what the queries above return.
+TRAINING_SERIES_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, 'temp_max' AS target, date AS ds, temp_max AS y FROM current_rows
+UNION ALL
+SELECT location_id, 'precipitation' AS target, date AS ds, precipitation AS y FROM current_rows
+"""
+
+_FIT_BODY = """,
+series AS (
+  SELECT location_id, 'temp_max' AS target, date AS ds, temp_max AS y FROM current_rows
+  UNION ALL
+  SELECT location_id, 'precipitation' AS target, date AS ds, precipitation AS y FROM current_rows),
+points AS (
+  SELECT location_id, target, CAST(ds - DATE '1970-01-01' AS DOUBLE) AS t, y, ds FROM series),
+stats AS (
+  SELECT location_id, target, count(y) AS n,
+         avg(CASE WHEN y IS NOT NULL THEN t END) AS t_mean, avg(y) AS y_mean,
+         max(CASE WHEN y IS NOT NULL THEN ds END) AS last_ds
+  FROM points GROUP BY 1, 2),
+sums AS (
+  SELECT p.location_id, p.target,
+         sum((p.t - s.t_mean) * (p.t - s.t_mean)) AS sxx,
+         sum((p.t - s.t_mean) * (p.y - s.y_mean)) AS sxy,
+         sum((p.y - s.y_mean) * (p.y - s.y_mean)) AS syy
+  FROM points p JOIN stats s ON p.location_id = s.location_id AND p.target = s.target
+  WHERE p.y IS NOT NULL GROUP BY 1, 2),
+models AS (
+  SELECT s.location_id, s.target, s.n, s.t_mean, s.y_mean, u.sxx, u.sxy, u.syy, s.last_ds,
+         CASE WHEN s.n < 3 THEN 'too_few_points' WHEN u.sxx = 0 THEN 'no_time_spread'
+              ELSE 'ok' END AS status
+  FROM stats s LEFT JOIN sums u ON s.location_id = u.location_id AND s.target = u.target)
+"""
+
+FORECAST_FIT_SQL = CURRENT_ROWS_CTE + _FIT_BODY + """
+SELECT location_id, target, n, CASE WHEN status = 'ok' THEN sxy / sxx END AS slope,
+       t_mean, y_mean, sxx, sxy, syy, last_ds, status
+FROM models
+"""
+
+# Formatted with ``z``, the normal quantile of the interval level.
+FORECAST_PREDICT_SQL_TEMPLATE = CURRENT_ROWS_CTE + _FIT_BODY + """,
+steps AS (
+  SELECT m.*, sxy / sxx AS slope, h,
+         CAST(last_ds - DATE '1970-01-01' AS DOUBLE) + h AS t0
+  FROM models m, range(1, 8) AS r(h) WHERE status = 'ok')
+SELECT location_id, target, CAST(last_ds + CAST(h AS INTEGER) AS TIMESTAMP) AS ts,
+       y_mean + slope * (t0 - t_mean) AS forecast,
+       y_mean + slope * (t0 - t_mean)
+         - {z} * sqrt(greatest(syy - slope * sxy, 0) / (n - 2))
+               * sqrt(1 + 1 / n + (t0 - t_mean) * (t0 - t_mean) / sxx) AS lower_bound,
+       y_mean + slope * (t0 - t_mean)
+         + {z} * sqrt(greatest(syy - slope * sxy, 0) / (n - 2))
+               * sqrt(1 + 1 / n + (t0 - t_mean) * (t0 - t_mean) / sxx) AS upper_bound
+FROM steps
+"""

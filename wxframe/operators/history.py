@@ -122,3 +122,69 @@ def history_change_counts(history: DataFrame) -> DataFrame:
         F.count_if(F.col("valid_to").isNotNull()).alias("closed_versions"),
         F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
     )
+
+
+# DuckDB statements of what the queries above return.
+_BATCHES_CTE = """
+WITH batches AS (
+  SELECT location_id, date, loaded_at AS stamp, max(city) AS city,
+         max(CASE WHEN isnan(temp_max) THEN NULL ELSE temp_max END) AS temp_max,
+         max(CASE WHEN isnan(temp_mean) THEN NULL ELSE temp_mean END) AS temp_mean,
+         max(CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END) AS precipitation
+  FROM observations GROUP BY location_id, date, loaded_at),
+flagged AS (
+  SELECT *,
+         lag(stamp) OVER w IS NULL
+         OR temp_mean IS DISTINCT FROM lag(temp_mean) OVER w
+         OR precipitation IS DISTINCT FROM lag(precipitation) OVER w AS opens
+  FROM batches WINDOW w AS (PARTITION BY location_id, date ORDER BY stamp)),
+history AS (
+  SELECT location_id, city, date, temp_max, temp_mean, precipitation, stamp AS valid_from,
+         lead(stamp) OVER (PARTITION BY location_id, date ORDER BY stamp) AS valid_to
+  FROM flagged WHERE opens)
+"""
+
+SNAPSHOT_HISTORY_SQL = _BATCHES_CTE + "SELECT * FROM history"
+
+# Formatted with ``t``, a timestamp literal.
+HISTORY_AS_OF_SQL_TEMPLATE = _BATCHES_CTE + """
+SELECT location_id, city, date, temp_max, temp_mean, precipitation, valid_from FROM history
+WHERE valid_from <= TIMESTAMP '{t}' AND (valid_to IS NULL OR valid_to > TIMESTAMP '{t}')
+"""
+
+HISTORY_CHANGE_COUNTS_SQL = _BATCHES_CTE + """
+SELECT location_id, count(DISTINCT date) AS keys, count(*) AS versions,
+       count(valid_to) AS closed_versions, count(*) - count(valid_to) AS open_versions
+FROM history GROUP BY location_id
+"""
+
+# Formatted with ``t1``, ``t2`` (timestamp literals) and ``num_days``.
+DETECT_CHANGES_SQL_TEMPLATE = """
+WITH clean AS (
+  SELECT location_id, date,
+         CASE WHEN isnan(temp_mean) THEN NULL ELSE temp_mean END AS temp_mean,
+         CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END AS precipitation,
+         loaded_at FROM observations),
+at1 AS (
+  SELECT * FROM clean WHERE loaded_at <= TIMESTAMP '{t1}'
+   AND date BETWEEN CAST(TIMESTAMP '{t1}' AS DATE) - {num_days} AND CAST(TIMESTAMP '{t1}' AS DATE)),
+at2 AS (
+  SELECT * FROM clean WHERE loaded_at <= TIMESTAMP '{t2}'
+   AND date BETWEEN CAST(TIMESTAMP '{t2}' AS DATE) - {num_days} AND CAST(TIMESTAMP '{t2}' AS DATE)),
+a AS (
+  SELECT x.location_id, x.date, max(x.temp_mean) AS temp_mean, max(x.precipitation) AS precipitation
+  FROM at1 x JOIN (SELECT location_id, date, max(loaded_at) AS m FROM at1 GROUP BY 1, 2) l
+    ON x.location_id = l.location_id AND x.date = l.date AND x.loaded_at = l.m
+  GROUP BY 1, 2),
+b AS (
+  SELECT x.location_id, x.date, max(x.temp_mean) AS temp_mean, max(x.precipitation) AS precipitation
+  FROM at2 x JOIN (SELECT location_id, date, max(loaded_at) AS m FROM at2 GROUP BY 1, 2) l
+    ON x.location_id = l.location_id AND x.date = l.date AND x.loaded_at = l.m
+  GROUP BY 1, 2)
+SELECT coalesce(a.location_id, b.location_id) AS location_id, coalesce(a.date, b.date) AS date,
+       CASE WHEN a.location_id IS NULL THEN 'new' WHEN b.location_id IS NULL THEN 'absent'
+            WHEN a.temp_mean IS DISTINCT FROM b.temp_mean
+              OR a.precipitation IS DISTINCT FROM b.precipitation THEN 'changed'
+            ELSE 'unchanged' END AS change
+FROM a FULL OUTER JOIN b ON a.location_id = b.location_id AND a.date = b.date
+"""

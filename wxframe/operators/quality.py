@@ -182,3 +182,131 @@ def fetch_status_by_day(api_responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.count_distinct("location_id").alias("locations"),
                  F.count_if(body.isNull() | (body == "")).alias("empty_bodies")))
+
+
+# DuckDB statements of what the queries above return.
+CHECK_OBSERVATIONS_SQL = """
+SELECT 'key_not_null' AS "check", count(*) AS failures, count(*) = 0 AS passed
+FROM observations WHERE city IS NULL OR date IS NULL
+UNION ALL
+SELECT 'key_unique', count(*), count(*) = 0
+FROM (SELECT location_id, date FROM observations GROUP BY 1, 2 HAVING count(*) > 1)
+"""
+
+VALIDATE_OBSERVATIONS_SQL = """
+WITH o AS (SELECT * FROM observations),
+r AS (
+  SELECT location_id, date, loaded_at, 'nan' AS rule FROM o
+  WHERE isnan(temp_max) OR isnan(temp_min) OR isnan(temp_mean) OR isnan(precipitation)
+  UNION ALL
+  SELECT location_id, date, loaded_at, 'sentinel' FROM o
+  WHERE (NOT isnan(temp_max) AND temp_max <= -900) OR (NOT isnan(temp_min) AND temp_min <= -900)
+     OR (NOT isnan(temp_mean) AND temp_mean <= -900)
+  UNION ALL
+  SELECT location_id, date, loaded_at, 'range' FROM o
+  WHERE (NOT isnan(temp_max) AND temp_max > -900 AND (temp_max < -90 OR temp_max > 60))
+     OR (NOT isnan(temp_min) AND temp_min > -900 AND (temp_min < -90 OR temp_min > 60))
+     OR (NOT isnan(temp_mean) AND temp_mean > -900 AND (temp_mean < -90 OR temp_mean > 60))
+     OR (NOT isnan(precipitation) AND (precipitation < 0 OR precipitation > 2000))
+  UNION ALL
+  SELECT location_id, date, loaded_at, 'min_above_max' FROM o
+  WHERE NOT isnan(temp_min) AND NOT isnan(temp_max) AND temp_min > temp_max
+  UNION ALL
+  SELECT location_id, date, loaded_at, 'loaded_before_date' FROM o
+  WHERE loaded_at < CAST(date AS TIMESTAMP)
+  UNION ALL
+  SELECT location_id, date, loaded_at, 'null_city' FROM o WHERE city IS NULL)
+SELECT * FROM r
+"""
+
+VALIDATE_LOCATIONS_SQL = """
+SELECT location_id, 'no_coordinates' AS rule FROM locations
+WHERE latitude IS NULL OR longitude IS NULL
+UNION ALL
+SELECT location_id, 'out_of_range' FROM locations
+WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180
+UNION ALL
+SELECT location_id, 'null_island' FROM locations WHERE latitude = 0 AND longitude = 0
+UNION ALL
+SELECT location_id, 'null_city' FROM locations WHERE city IS NULL
+UNION ALL
+SELECT location_id, 'untrimmed_city' FROM locations
+WHERE city <> regexp_replace(city, '^\\s+|\\s+$', '', 'g')
+UNION ALL
+SELECT location_id, 'no_timezone' FROM locations WHERE timezone IS NULL OR timezone = ''
+"""
+
+DUPLICATE_LOCATIONS_SQL = """
+WITH k AS (
+  SELECT location_id, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS norm_city,
+         latitude, longitude
+  FROM locations WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+g AS (
+  SELECT norm_city, latitude, longitude, min(location_id) AS canonical_id, count(*) AS group_size
+  FROM k GROUP BY 1, 2, 3 HAVING count(*) >= 2)
+SELECT k.location_id, g.canonical_id, g.group_size
+FROM k JOIN g USING (norm_city, latitude, longitude)
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT location_id, city, date, temp_max, temp_min, temp_mean, precipitation, loaded_at,
+       count(*) AS copies
+FROM observations GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT location_id, date, loaded_at, CAST(CAST(loaded_at AS DATE) - date AS INTEGER) AS delay_days
+FROM observations WHERE CAST(loaded_at AS DATE) - date > 2
+"""
+
+REVISION_COUNTS_SQL = """
+WITH per_load AS (
+  SELECT location_id, date, loaded_at,
+         max(CASE WHEN isnan(temp_max) THEN NULL ELSE temp_max END) AS temp_max,
+         max(CASE WHEN isnan(temp_min) THEN NULL ELSE temp_min END) AS temp_min,
+         max(CASE WHEN isnan(temp_mean) THEN NULL ELSE temp_mean END) AS temp_mean,
+         max(CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END) AS precipitation
+  FROM observations GROUP BY 1, 2, 3),
+flagged AS (
+  SELECT *, lag(loaded_at) OVER w IS NOT NULL AND (
+              temp_max IS DISTINCT FROM lag(temp_max) OVER w
+           OR temp_min IS DISTINCT FROM lag(temp_min) OVER w
+           OR temp_mean IS DISTINCT FROM lag(temp_mean) OVER w
+           OR precipitation IS DISTINCT FROM lag(precipitation) OVER w) AS changed
+  FROM per_load WINDOW w AS (PARTITION BY location_id, date ORDER BY loaded_at))
+SELECT location_id, date, count(*) FILTER (WHERE changed) + 1 AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM flagged GROUP BY 1, 2 HAVING count(*) FILTER (WHERE changed) + 1 >= 2
+"""
+
+LOAD_VOLUME_BY_DAY_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS rows,
+       count(DISTINCT location_id) AS locations,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > 2) AS late_rows
+FROM observations GROUP BY 1
+"""
+
+# Formatted with ``as_of``, a date literal.
+FRESHNESS_BY_LOCATION_SQL_TEMPLATE = """
+SELECT location_id, max(date) AS last_date, max(loaded_at) AS last_loaded_at,
+       CAST(DATE '{as_of}' - max(date) AS INTEGER) AS days_behind
+FROM observations GROUP BY location_id
+"""
+
+DEDUPE_API_RESPONSES_SQL = """
+SELECT response_id, location_id, requested_at, start_date, end_date, http_status, body, copies
+FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY location_id, start_date,
+           end_date, http_status, body) AS copies
+  FROM api_responses
+  WINDOW w AS (PARTITION BY location_id, start_date, end_date, http_status, body
+               ORDER BY requested_at, response_id))
+WHERE rn = 1
+"""
+
+FETCH_STATUS_BY_DAY_SQL = """
+SELECT CAST(requested_at AS DATE) AS request_day, http_status, count(*) AS responses,
+       count(DISTINCT location_id) AS locations,
+       count(*) FILTER (WHERE body IS NULL OR body = '') AS empty_bodies
+FROM api_responses GROUP BY 1, 2
+"""

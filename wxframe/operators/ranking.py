@@ -9,15 +9,11 @@ value -> count map per group, the approximate one a quantile sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
-          rank_col: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*group).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w))
-            .where(F.col(rank_col) <= k))
+from wxframe.operators.current import CURRENT_ROWS_CTE
+from wxframe.operators.topk import top_k
 
 
 def hottest_days_top_k(current: DataFrame, k: int = 10) -> DataFrame:
@@ -107,3 +103,66 @@ def approx_distinct_locations_per_day(observations: DataFrame, rsd: float = 0.01
     """HyperLogLog++ estimate of distinct locations per observation day."""
     return (observations.groupBy("date")
             .agg(F.approx_count_distinct("location_id", rsd).cast("long").alias("locations")))
+
+
+# DuckDB statements of what the queries above return.
+HOTTEST_DAYS_TOP_K_SQL = CURRENT_ROWS_CTE + """
+SELECT city, CAST(rank AS INTEGER) AS rank, location_id, date, temp_max FROM (
+  SELECT city, location_id, date, temp_max,
+         row_number() OVER (PARTITION BY city ORDER BY temp_max DESC, date, location_id) AS rank
+  FROM current_rows WHERE temp_max IS NOT NULL)
+WHERE rank <= 10
+"""
+
+WETTEST_LOCATIONS_TOP_K_SQL = CURRENT_ROWS_CTE + """,
+totals AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, location_id, sum(precipitation) AS total_precipitation
+  FROM current_rows GROUP BY 1, 2 HAVING sum(precipitation) IS NOT NULL)
+SELECT year, CAST(rank AS INTEGER) AS rank, location_id, total_precipitation FROM (
+  SELECT *, row_number() OVER (PARTITION BY year
+                               ORDER BY round(total_precipitation, 6) DESC, location_id) AS rank
+  FROM totals)
+WHERE rank <= 100
+"""
+
+HEAT_WAVE_RUNS_SQL = CURRENT_ROWS_CTE + """,
+hot AS (
+  SELECT location_id, date, temp_max,
+         date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY date) AS INTEGER) AS grp
+  FROM current_rows WHERE temp_max >= 35.0)
+SELECT location_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
+       max(temp_max) AS peak_temp
+FROM hot GROUP BY location_id, grp HAVING count(*) >= 3
+"""
+
+DRY_SPELLS_SQL = CURRENT_ROWS_CTE + """,
+dry AS (
+  SELECT location_id, date,
+         date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY date) AS INTEGER) AS grp
+  FROM current_rows WHERE precipitation = 0)
+SELECT location_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days
+FROM dry GROUP BY location_id, grp HAVING count(*) >= 7
+"""
+
+PRECIPITATION_PERCENTILES_SQL = CURRENT_ROWS_CTE + """,
+ranked AS (
+  SELECT city, precipitation,
+         row_number() OVER (PARTITION BY city ORDER BY precipitation) AS pos,
+         count(*) OVER (PARTITION BY city) AS n
+  FROM current_rows WHERE precipitation IS NOT NULL),
+cities AS (SELECT DISTINCT city FROM current_rows)
+SELECT c.city, coalesce(max(r.n), 0) AS n,
+       max(CASE WHEN r.pos = CAST(ceil(0.5 * r.n) AS BIGINT) THEN r.precipitation END) AS p50,
+       max(CASE WHEN r.pos = CAST(ceil(0.9 * r.n) AS BIGINT) THEN r.precipitation END) AS p90
+FROM cities c LEFT JOIN ranked r ON c.city IS NOT DISTINCT FROM r.city
+GROUP BY c.city
+"""
+
+APPROX_DISTINCT_LOCATIONS_PER_DAY_EXACT_SQL = """
+SELECT date, count(DISTINCT location_id) AS locations FROM observations GROUP BY date
+"""
+
+APPROX_HEAVY_CITIES_EXACT_SQL = """
+SELECT city, count(*) AS row_count FROM observations GROUP BY city
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM observations)
+"""

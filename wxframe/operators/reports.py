@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import at_midnight, typed_null
+from wxframe.operators.current import CURRENT_ROWS_CTE
 from wxframe.operators.forecast import TARGETS
-from wxframe.operators.ranking import top_k
+from wxframe.operators.topk import top_k
 
 WIDE_COLUMNS = ("da", "location_id", "city", "temp_max", "precipitation",
                 "temp_max_forecast", "precipitation_forecast")
@@ -155,3 +156,92 @@ def reconcile_payloads_with_table(decoded: DataFrame, current: DataFrame) -> Dat
     diff_columns = F.when(status == "different", diffs).otherwise(F.lit(0))
     return j.select("location_id", "date", status.alias("status"),
                     diff_columns.cast("int").alias("diff_columns"))
+
+
+# DuckDB statements of what the queries above return.
+_STORED_CTE = """,
+runs AS (
+  SELECT DISTINCT location_id, target, run_id, created_at FROM model_forecasts),
+latest_runs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id, target
+                                 ORDER BY created_at DESC, run_id DESC) AS rn FROM runs)
+  WHERE rn = 1),
+stored AS (
+  SELECT DISTINCT f.location_id, f.target, f.ts, f.forecast, f.lower_bound, f.upper_bound
+  FROM model_forecasts f JOIN latest_runs r
+    ON f.location_id = r.location_id AND f.target = r.target AND f.run_id = r.run_id
+   AND f.created_at = r.created_at),
+loc_city AS (SELECT location_id, max(city) AS city FROM current_rows GROUP BY location_id),
+folded AS (
+  SELECT da, location_id, max(temp_max) AS temp_max, max(precipitation) AS precipitation,
+         max(temp_max_forecast) AS temp_max_forecast,
+         max(precipitation_forecast) AS precipitation_forecast
+  FROM (
+    SELECT CAST(date AS TIMESTAMP) AS da, location_id, temp_max, precipitation,
+           NULL::DOUBLE AS temp_max_forecast, NULL::DOUBLE AS precipitation_forecast
+    FROM current_rows
+    UNION ALL
+    SELECT ts, location_id, NULL, NULL,
+           CASE WHEN target = 'temp_max' THEN forecast END,
+           CASE WHEN target = 'precipitation' THEN forecast END
+    FROM stored)
+  GROUP BY da, location_id),
+final AS (
+  SELECT f.da, f.location_id, c.city, f.temp_max, f.precipitation, f.temp_max_forecast,
+         f.precipitation_forecast
+  FROM folded f LEFT JOIN loc_city c ON f.location_id = c.location_id)
+"""
+
+FINAL_FORECAST_TABLE_SQL = CURRENT_ROWS_CTE + _STORED_CTE + "SELECT * FROM final"
+
+# Formatted with ``cities``, a SQL list of quoted city names.
+FORECAST_REPORT_WIDE_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + """
+SELECT * FROM final
+WHERE location_id IN (SELECT location_id FROM current_rows WHERE city IN ({cities}))
+ORDER BY da DESC
+"""
+
+FORECAST_REPORT_LONG_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + """,
+listed AS (SELECT * FROM current_rows WHERE city IN ({cities})),
+listed_city AS (SELECT location_id, max(city) AS city FROM listed GROUP BY location_id)
+SELECT * FROM (
+  SELECT CAST(date AS TIMESTAMP) AS da, location_id, temp_max, precipitation,
+         NULL::DOUBLE AS temp_max_forecast, NULL::DOUBLE AS precipitation_forecast,
+         NULL::DOUBLE AS lower_bound, NULL::DOUBLE AS upper_bound, city
+  FROM listed
+  UNION
+  SELECT s.ts, s.location_id, NULL, NULL,
+         CASE WHEN s.target = 'temp_max' THEN s.forecast END,
+         CASE WHEN s.target = 'precipitation' THEN s.forecast END,
+         s.lower_bound, s.upper_bound, c.city
+  FROM stored s JOIN listed_city c ON s.location_id = c.location_id)
+ORDER BY da DESC
+"""
+
+_PAIRS_CTE = """,
+actuals AS (
+  SELECT location_id, date, 'temp_max' AS target, temp_max AS actual FROM current_rows
+  WHERE temp_max IS NOT NULL
+  UNION ALL
+  SELECT location_id, date, 'precipitation', precipitation FROM current_rows
+  WHERE precipitation IS NOT NULL),
+pairs AS (
+  SELECT f.*, a.actual
+  FROM (SELECT DISTINCT * FROM model_forecasts) f
+  JOIN actuals a ON f.location_id = a.location_id AND f.target = a.target
+   AND CAST(f.ts AS DATE) = a.date)
+"""
+
+FORECAST_ACCURACY_SQL = CURRENT_ROWS_CTE + _PAIRS_CTE + """
+SELECT location_id, target, count(*) AS pairs, avg(abs(forecast - actual)) AS mae,
+       avg(forecast - actual) AS bias, sqrt(avg((forecast - actual) * (forecast - actual))) AS rmse
+FROM pairs GROUP BY location_id, target
+"""
+
+INTERVAL_COVERAGE_SQL = CURRENT_ROWS_CTE + _PAIRS_CTE + """
+SELECT target, count(*) AS pairs,
+       count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) AS covered,
+       count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) / count(*) AS coverage
+FROM pairs WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL GROUP BY target
+"""

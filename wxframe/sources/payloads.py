@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import iso_date
-from wxframe.operators.ranking import top_k
+from wxframe.operators.topk import top_k
 
 # Archive variable name -> our column name, for the arrays a reply must hold.
 REQUIRED_ARRAYS = {

@@ -99,3 +99,17 @@ def fetch_daily(requests: DataFrame, transport: Transport, partitions: int = 8)
                                              "end_date", "http_status", "body"])
 
     return requests.select(*cols).repartition(partitions).mapInPandas(fetch, FETCH_SCHEMA)
+
+
+# DuckDB statement of what build_fetch_requests returns; formatted with
+# ``as_of`` (a date literal) and ``num_days``.
+BUILD_FETCH_REQUESTS_SQL_TEMPLATE = """
+SELECT location_id, latitude, longitude,
+       strftime(DATE '{as_of}' - {num_days}, '%Y-%m-%d') AS start_date,
+       strftime(DATE '{as_of}', '%Y-%m-%d') AS end_date,
+       (SELECT string_agg(api_name, ',' ORDER BY variable_id) FROM daily_variables
+        WHERE requested_by_default) AS daily,
+       'auto' AS timezone
+FROM locations
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
