@@ -19,6 +19,7 @@ from wxframe.plans import jobs
 from wxframe.session import run_folder
 from wxframe.sources import payloads, requests, staging_csv
 from wxframe.sources.tables import read_input
+from wxframe.streaming import jobs as streams
 
 # Default parameters of the reports and checks.
 REPORT_CITIES = ("Norvale Bay",)
@@ -337,3 +338,34 @@ def dedupe_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fetch_status_by_day(_responses(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-current")
+    streams.stream_current_observations(spark, streams.table_glob(data_dir, "observations"),
+                                        f"{root}/table", f"{root}/checkpoint")
+    return jobs.VersionedTable(spark, f"{root}/table").read()
+
+
+def streaming_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-counts")
+    streams.stream_load_counts(spark, streams.table_glob(data_dir, "observations"),
+                               f"{root}/table", f"{root}/checkpoint")
+    return streams.load_counts_result(spark, f"{root}/table")
+
+
+def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-history")
+    streams.stream_snapshot(spark, streams.table_glob(data_dir, "observations"),
+                            f"{root}/table", f"{root}/checkpoint", source_complete=True)
+    return jobs.VersionedTable(spark, f"{root}/table").read("history")
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream-ingest")
+    streams.stream_ingest(spark, streams.table_glob(data_dir, "api_responses"),
+                          _table(spark, data_dir, "locations"),
+                          f"{root}/table", f"{root}/checkpoint")
+    return jobs.VersionedTable(spark, f"{root}/table").read("rows").select(*jobs.RAW_COLUMNS)

@@ -75,11 +75,13 @@ class VersionedTable:
             return None
         return json.loads(commit["progress"])
 
-    def read(self) -> DataFrame:
+    def read(self, part: str | None = None) -> DataFrame:
+        """The newest committed version, or one named part of it."""
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(commit["data_path"])
+        path = commit["data_path"] if part is None else f"{commit['data_path']}/{part}"
+        return self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame, progress=None) -> dict:
         """Write ``df`` as the next version and commit it with ``progress``.
@@ -87,12 +89,27 @@ class VersionedTable:
         Returns the commit record, including the number of rows written,
         counted while writing.
         """
+        return self._commit(lambda data_path: self._write(df, data_path), progress)
+
+    def replace_parts(self, parts: dict[str, DataFrame], progress=None) -> dict:
+        """Write several named DataFrames as one version, committed together;
+        the row count recorded is that of the first part."""
+        def write(data_path):
+            counts = [self._write(df, f"{data_path}/{name}") for name, df in parts.items()]
+            return counts[0]
+        return self._commit(write, progress)
+
+    @staticmethod
+    def _write(df: DataFrame, path: str) -> int:
+        counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return counter.get["rows"]
+
+    def _commit(self, write, progress) -> dict:
         last = self.last_commit()
         version = 0 if last is None else last["version"] + 1
         data_path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(data_path)
-        rows = counter.get["rows"]
+        rows = write(data_path)
         record = {
             "version": version,
             "data_path": data_path,
