@@ -5,17 +5,14 @@ revisions), and a load that ran twice repeats its rows.  The current row of a
 ``(location_id, date)`` key merges the rows of its latest ``loaded_at``, each
 column taking its largest non-null value; NaN counts as NULL.
 
-Plan: two hash aggregates, both with map-side partial aggregation.
-
-1. ``(key, loaded_at)`` -> ``max`` per column.  Copies collapse inside each map
-   task before the shuffle, so even a key whose copies hold a large share of
-   the table sends at most one row per map task and load time.
-2. ``key`` -> ``max(loaded_at)`` and ``max_by(column, loaded_at)``.  After step
-   1 the load time is unique per key, so ``max_by`` is deterministic, and it
-   keeps a NULL when the latest load had no value for that column.
-
-``max_by`` keeps a fixed-width buffer, so both steps stay in the code-generated
-hash aggregate (a ``max`` over a struct would fall back to a sort aggregate).
+Plan: one aggregate per key of ``max(struct(loaded_at, column))`` for every
+column.  Structs compare field by field and a NULL field sorts first, so the
+maximum is the latest load's largest non-null value, or NULL when that load
+has none.  The aggregate merges partially on the map side, so copies of a key
+collapse inside each task before the single shuffle, even when one key's
+copies hold a large share of the table.  (A string or struct buffer rules out
+the hash aggregate, so Spark runs a sort-based aggregate, which also spills
+gracefully; a two-level ``max_by`` plan measured slower with two shuffles.)
 """
 
 from __future__ import annotations
@@ -34,11 +31,10 @@ def merge_latest(df: DataFrame, key=KEY, stamp: str = "loaded_at",
     """Per ``key``, merge the rows with the latest ``stamp`` by each value's
     largest non-null value.  Returns ``key + values + stamp``."""
     key, values = list(key), list(values)
-    per_load = df.groupBy(*key, stamp).agg(*[F.max(v).alias(v) for v in values])
-    return (per_load.groupBy(*key)
-            .agg(*[F.max_by(v, stamp).alias(v) for v in values],
-                 F.max(stamp).alias(stamp))
-            .select(*key, *values, stamp))
+    latest = [F.max(F.struct(F.col(stamp).alias("s"), F.col(v).alias("v"))).alias(v)
+              for v in values]
+    merged = df.groupBy(*key).agg(*latest, F.max(stamp).alias(stamp))
+    return merged.select(*key, *[F.col(f"{v}.v").alias(v) for v in values], stamp)
 
 
 def clean_measures(observations: DataFrame) -> DataFrame:
