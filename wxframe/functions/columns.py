@@ -33,9 +33,10 @@ def null_safe_differs(a: str | Column, b: str | Column) -> Column:
 
 def iso_date(text: str | Column) -> Column:
     """Parse strict ``yyyy-MM-dd`` text; anything else, including impossible
-    calendar dates such as 2023-04-31, gives NULL."""
+    calendar dates such as 2023-04-31, gives NULL.  The pattern check makes
+    the cast (a fast fixed-format parser) as strict as the format."""
     t = col_of(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def is_iso_date(text: str | Column) -> Column:

@@ -1,14 +1,15 @@
 """Reporting tables that line up actuals with forecasts.
 
-Actuals and forecasts are stacked with typed NULL padding and folded per
-``(da, location_id)`` with ``max``, which keeps the largest non-null value where
-several rows meet.  The fold is a partially aggregated hash aggregate, so the
-stacked rows are never sorted or joined pairwise.
+Actuals and forecasts are stacked with typed NULL padding, hash-partitioned
+once by ``location_id`` and folded per ``(location_id, da)`` with ``max``, which
+keeps the largest non-null value where several rows meet.  The location's city
+and the city filter of the reports are window aggregates over the same
+partitioning, so a report costs one pass over the current rows and no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import at_midnight, typed_null
@@ -38,20 +39,25 @@ def _route(target_col: str, value: str, target: str):
     return F.when(F.col(target_col) == target, F.col(value))
 
 
-def _actual_rows(current: DataFrame) -> DataFrame:
-    return current.select(
-        at_midnight("date").alias("da"), "location_id", "temp_max", "precipitation",
-        typed_null("double").alias("temp_max_forecast"),
-        typed_null("double").alias("precipitation_forecast"))
-
-
-def _forecast_rows(forecasts: DataFrame) -> DataFrame:
+def _stack(current: DataFrame, forecasts: DataFrame, with_bounds: bool = False) -> DataFrame:
+    """Actual rows and forecast rows in one frame, padded with typed NULLs,
+    hash-partitioned by ``location_id``.  Every later step (the fold per day,
+    the per-location city) is clustered by location, so they all reuse this
+    one shuffle and the current rows are computed once."""
     t_max, t_pr = TARGETS
-    return forecasts.select(
-        F.col("ts").alias("da"), "location_id",
+    bounds = ["lower_bound", "upper_bound"] if with_bounds else []
+    actual = current.select(
+        at_midnight("date").alias("da"), "location_id", "city", "temp_max", "precipitation",
+        typed_null("double").alias("temp_max_forecast"),
+        typed_null("double").alias("precipitation_forecast"),
+        *[typed_null("double").alias(b) for b in bounds], F.lit(False).alias("is_forecast"))
+    fc = forecasts.select(
+        F.col("ts").alias("da"), "location_id", typed_null("string").alias("city"),
         typed_null("double").alias("temp_max"), typed_null("double").alias("precipitation"),
         _route("target", "forecast", t_max).alias("temp_max_forecast"),
-        _route("target", "forecast", t_pr).alias("precipitation_forecast"))
+        _route("target", "forecast", t_pr).alias("precipitation_forecast"),
+        *bounds, F.lit(True).alias("is_forecast"))
+    return actual.unionByName(fc).repartition("location_id")
 
 
 def location_cities(current: DataFrame) -> DataFrame:
@@ -59,29 +65,31 @@ def location_cities(current: DataFrame) -> DataFrame:
     return current.groupBy("location_id").agg(F.max("city").alias("city"))
 
 
+def _final_with_city(current: DataFrame, forecasts: DataFrame) -> DataFrame:
+    folded = _stack(current, forecasts).groupBy("location_id", "da").agg(
+        F.max("city").alias("day_city"),
+        *[F.max(c).alias(c) for c in ("temp_max", "precipitation",
+                                       "temp_max_forecast", "precipitation_forecast")])
+    # a forecast row has no city, so the maximum over the location's rows is
+    # the largest city of its current rows
+    return folded.withColumn("city", F.max("day_city").over(Window.partitionBy("location_id")))
+
+
 def final_forecast_table(current: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Actuals beside forecasts, one row per ``(da, location_id)``, unsorted.
 
     ``forecasts`` has ``location_id, target, ts, forecast``: the latest stored
     runs, or new forecasts from :func:`wxframe.operators.forecast.predict`."""
-    stacked = _actual_rows(current).unionByName(_forecast_rows(forecasts))
-    folded = stacked.groupBy("da", "location_id").agg(
-        *[F.max(c).alias(c) for c in ("temp_max", "precipitation",
-                                       "temp_max_forecast", "precipitation_forecast")])
-    return (folded.join(location_cities(current), "location_id", "left")
-            .select(*WIDE_COLUMNS))
-
-
-def _listed(current: DataFrame, cities) -> DataFrame:
-    return current.where(F.col("city").isin(list(cities)))
+    return _final_with_city(current, forecasts).select(*WIDE_COLUMNS)
 
 
 def forecast_report_wide(current: DataFrame, forecasts: DataFrame, cities) -> DataFrame:
     """The final table's rows for locations with a current row in a listed
     city, newest day first."""
-    listed_locations = _listed(current, cities).select("location_id").distinct()
-    return (final_forecast_table(current, forecasts)
-            .join(listed_locations, "location_id", "left_semi")
+    listed = F.max(F.col("day_city").isin(list(cities))).over(Window.partitionBy("location_id"))
+    return (_final_with_city(current, forecasts)
+            .withColumn("listed", listed)
+            .where(F.col("listed"))
             .orderBy(F.col("da").desc())
             .select(*WIDE_COLUMNS))
 
@@ -89,23 +97,17 @@ def forecast_report_wide(current: DataFrame, forecasts: DataFrame, cities) -> Da
 def forecast_report_long(current: DataFrame, forecasts: DataFrame, cities) -> DataFrame:
     """Listed cities' actual rows stacked with their forecast rows and bounds,
     equal rows once, newest day first.  A forecast row takes the location's
-    largest listed city."""
-    listed = _listed(current, cities)
-    actuals = listed.select(
-        at_midnight("date").alias("da"), "location_id", "temp_max", "precipitation",
-        typed_null("double").alias("temp_max_forecast"),
-        typed_null("double").alias("precipitation_forecast"),
-        typed_null("double").alias("lower_bound"), typed_null("double").alias("upper_bound"),
-        "city")
-    t_max, t_pr = TARGETS
-    fc = (forecasts.join(location_cities(listed), "location_id", "inner")
-          .select(F.col("ts").alias("da"), "location_id",
-                  typed_null("double").alias("temp_max"),
-                  typed_null("double").alias("precipitation"),
-                  _route("target", "forecast", t_max).alias("temp_max_forecast"),
-                  _route("target", "forecast", t_pr).alias("precipitation_forecast"),
-                  "lower_bound", "upper_bound", "city"))
-    return actuals.unionByName(fc).distinct().orderBy(F.col("da").desc()).select(*LONG_COLUMNS)
+    largest listed city; locations without a listed current row are left
+    out."""
+    is_listed = F.col("city").isin(list(cities))
+    listed_city = F.max(F.when(is_listed, F.col("city"))).over(Window.partitionBy("location_id"))
+    stacked = _stack(current, forecasts, with_bounds=True).withColumn("listed_city", listed_city)
+    rows = (stacked
+            .where(F.when(F.col("is_forecast"), F.col("listed_city").isNotNull())
+                   .otherwise(F.coalesce(is_listed, F.lit(False))))
+            .withColumn("city", F.coalesce("city", "listed_city"))
+            .select(*LONG_COLUMNS))
+    return rows.distinct().orderBy(F.col("da").desc())
 
 
 def forecast_actual_pairs(current: DataFrame, model_forecasts: DataFrame) -> DataFrame:

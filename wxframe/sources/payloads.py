@@ -8,8 +8,8 @@ Spark's JSON functions, which run in the JVM on every executor:
   which catches empty, HTML and cut-off bodies;
 * ``from_json`` with STRING fields returns each member's raw JSON text, so a
   member can be checked for being an array before it is typed;
-* ``transform`` zips the typed arrays by position and ``inline`` emits a row
-  per position.
+* ``arrays_zip`` lines the typed arrays up by position and ``posexplode``
+  emits a row per position.
 
 Rules are checked in a fixed order and a reply gets the first one it breaks.
 """
@@ -35,70 +35,121 @@ OPTIONAL_ARRAYS = {"temperature_2m_min": "temp_min"}
 REASONS = ("http_status", "not_json", "no_daily", "missing_array", "ragged_arrays", "bad_date")
 
 _RAW_DAILY = ", ".join(f"{k} STRING" for k in (*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS))
+_TYPED_BODY = ("daily struct<time: array<string>, "
+               + ", ".join(f"{k}: array<double>" for k in list(REQUIRED_ARRAYS)[1:])
+               + ", temperature_2m_min: array<double>>, _corrupt_record string")
+_MEASURE_ARRAYS = list(REQUIRED_ARRAYS)[1:] + list(OPTIONAL_ARRAYS)
 
 
-def parse_responses(api_responses: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL for an accepted reply) and the typed arrays."""
-    body = F.col("body")
-    daily_txt = F.from_json(body, "daily STRING")["daily"]
-    df = api_responses.withColumn("_daily", daily_txt)
-    raw = F.from_json(F.col("_daily"), _RAW_DAILY)
-    df = df.withColumn("_raw", raw)
-    lengths = {k: F.json_array_length(F.col("_raw")[k]) for k in (*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS)}
-    n = lengths["time"]
+# One ISO date followed by a comma or the end of the joined text.
+_ISO_DATE_ITEM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(,|$)"
+
+
+def all_iso_dates(arr):
+    """True when every element is a valid ``yyyy-MM-dd`` calendar date.
+
+    Removing every well-formed item from the joined text must leave nothing
+    (a NULL element becomes ``x`` and stays); the cast to ``array<date>`` turns impossible dates such as
+    2023-04-31 into NULL elements.  Both are plain expressions, so the check
+    stays inside generated code, unlike a per-element lambda."""
+    fmt_ok = F.regexp_replace(F.array_join(arr, ",", "x"), _ISO_DATE_ITEM, "") == ""
+    dates = arr.try_cast("array<date>")
+    return fmt_ok & (F.size(F.array_compact(dates)) == F.size(arr))
+
+
+def _array_rules(present: dict, lengths: dict, time_arr):
+    """missing_array, ragged_arrays and bad_date from the arrays' presence
+    and lengths; NULL when none is broken."""
     missing = F.lit(False)
     for k in REQUIRED_ARRAYS:
-        missing = missing | lengths[k].isNull()
+        missing = missing | ~present[k]
+    n = lengths["time"]
     ragged = F.lit(False)
     for k in list(REQUIRED_ARRAYS)[1:]:
         ragged = ragged | (lengths[k] != n)
-    min_len = lengths["temperature_2m_min"]
-    ragged = ragged | (min_len.isNotNull() & (min_len != n))
+    ragged = ragged | (present["temperature_2m_min"] & (lengths["temperature_2m_min"] != n))
+    bad_date = ~all_iso_dates(time_arr)
+    return (F.when(missing, F.lit("missing_array"))
+            .when(ragged, F.lit("ragged_arrays"))
+            .when(bad_date, F.lit("bad_date")))
+
+
+def parse_responses(api_responses: DataFrame) -> DataFrame:
+    """Adds ``reason`` (NULL for an accepted reply) and the typed arrays.
+
+    Fast path: one typed ``from_json`` pass.  A body it parses without a
+    corrupt record is classified from the typed arrays alone.  Only bodies it
+    cannot type (not JSON, cut off, a member of an unexpected type) take the
+    slow path, which inspects the raw text member by member; ``CASE WHEN``
+    evaluates that branch for those rows only."""
+    body = F.col("body")
+    df = api_responses.withColumn(
+        "_p", F.from_json(body, _TYPED_BODY, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    fast = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+    d = F.col("_p.daily")
+    keys = (*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS)
+    fast_reason = _array_rules({k: d[k].isNotNull() for k in keys},
+                               {k: F.size(d[k]) for k in keys}, d["time"])
+
+    # slow path over the raw member texts
+    daily_txt = F.from_json(body, "daily STRING")["daily"]
+    raw = F.from_json(daily_txt, _RAW_DAILY)
+    raw_len = {k: F.json_array_length(raw[k]) for k in keys}
+    slow_time = F.from_json(raw["time"], "array<string>")
+    slow_reason = (F.when(F.json_object_keys(body).isNull(), F.lit("not_json"))
+                   .when(F.json_object_keys(daily_txt).isNull(), F.lit("no_daily"))
+                   .otherwise(_array_rules({k: raw_len[k].isNotNull() for k in keys},
+                                           raw_len, slow_time)))
 
-    time_arr = F.from_json(F.col("_raw")["time"], "array<string>")
-    bad_date = F.exists(time_arr, lambda x: iso_date(x).isNull())
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(F.json_object_keys(body).isNull(), F.lit("not_json"))
-              .when(F.json_object_keys(F.col("_daily")).isNull(), F.lit("no_daily"))
-              .when(missing, F.lit("missing_array"))
-              .when(ragged, F.lit("ragged_arrays"))
-              .when(bad_date, F.lit("bad_date")))
-    typed = {"time": time_arr}
-    for k in list(REQUIRED_ARRAYS)[1:] + list(OPTIONAL_ARRAYS):
-        typed[k] = F.from_json(F.col("_raw")[k], "array<double>")
+              .when(fast & d.isNull(), F.lit("no_daily"))
+              .when(fast, fast_reason)
+              .otherwise(slow_reason))
+    typed = {"time": F.when(fast, d["time"]).otherwise(slow_time)}
+    for k in _MEASURE_ARRAYS:
+        typed[k] = F.when(fast, d[k]).otherwise(F.from_json(raw[k], "array<double>"))
     return (df.withColumn("reason", reason)
             .withColumns({f"_a_{k}": v for k, v in typed.items()})
-            .drop("_daily", "_raw"))
+            .drop("_p"))
 
 
 def payload_rejects(api_responses: DataFrame) -> DataFrame:
-    """Every reply the daily load rejects, with the first rule it breaks."""
-    return (parse_responses(api_responses.select("response_id", "location_id",
-                                                 "http_status", "body"))
-            .where(F.col("reason").isNotNull())
-            .select("response_id", "location_id", "http_status", "reason"))
+    """Every reply the daily load rejects, with the first rule it breaks.
+
+    The rows are selected with a generator (an exploded one-element array for
+    a rejected reply, nothing otherwise) rather than a filter: a filter on
+    ``reason`` would be pushed below the projection that parses each body
+    once, and re-parse the body for every reference to the parsed value."""
+    p = parse_responses(api_responses.select("response_id", "location_id",
+                                             "http_status", "body"))
+    only_rejected = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return p.select("response_id", "location_id", "http_status",
+                    F.explode(only_rejected).alias("reason"))
 
 
 def decode_daily_payloads(api_responses: DataFrame, keep=("location_id",)) -> DataFrame:
     """One typed row per accepted reply and array position ``pos``.
 
     ``keep`` names reply columns carried onto every row."""
-    p = parse_responses(api_responses).where(F.col("reason").isNull())
-
-    def row(x, i):
-        return F.struct(
-            i.alias("pos"),
-            iso_date(x).alias("date"),
-            F.get(F.col("_a_temperature_2m_max"), i).alias("temp_max"),
-            F.get(F.col("_a_temperature_2m_min"), i).alias("temp_min"),
-            F.get(F.col("_a_temperature_2m_mean"), i).alias("temp_mean"),
-            F.get(F.col("_a_precipitation_sum"), i).alias("precipitation"),
-        )
-
-    rows = p.select("response_id", *keep,
-                    F.inline(F.transform(F.col("_a_time"), row)))
-    return rows.select("response_id", F.col("pos").cast("int"), *keep, "date",
-                       "temp_max", "temp_min", "temp_mean", "precipitation")
+    p = parse_responses(api_responses)
+    # arrays_zip evaluates each array once per reply; an absent optional
+    # array becomes NULLs of the same length.  Rejected replies explode an
+    # empty input instead of being filtered out (see payload_rejects).
+    n = F.size("_a_time")
+    t_min = F.coalesce(F.col("_a_temperature_2m_min"),
+                       F.array_repeat(F.lit(None).cast("double"), n))
+    zipped = F.arrays_zip(F.col("_a_time").alias("t"),
+                          F.col("_a_temperature_2m_max").alias("mx"),
+                          t_min.alias("mn"),
+                          F.col("_a_temperature_2m_mean").alias("me"),
+                          F.col("_a_precipitation_sum").alias("pr"))
+    accepted = F.when(F.col("reason").isNull(), zipped)
+    rows = p.select("response_id", *keep, F.posexplode(accepted).alias("pos", "z"))
+    return rows.select("response_id", F.col("pos").cast("int"), *keep,
+                       iso_date(F.col("z")["t"]).alias("date"),
+                       F.col("z")["mx"].alias("temp_max"), F.col("z")["mn"].alias("temp_min"),
+                       F.col("z")["me"].alias("temp_mean"),
+                       F.col("z")["pr"].alias("precipitation"))
 
 
 def latest_daily_rows(api_responses: DataFrame, locations: DataFrame) -> DataFrame:

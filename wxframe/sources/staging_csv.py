@@ -47,9 +47,8 @@ def parse_staging_lines(staging_lines: DataFrame) -> DataFrame:
     fields to every line."""
     line = F.regexp_replace(F.col("line"), "\r$", "")
     df = staging_lines.withColumn("_line", line)
-    fields = F.transform(F.regexp_extract_all(F.col("_line"), F.lit(_FIELD), 1), _unquote)
-    df = df.withColumn("_f", fields)
-    f = [F.get(F.col("_f"), i) for i in range(5)]
+    df = df.withColumn("_f", F.regexp_extract_all(F.col("_line"), F.lit(_FIELD), 1))
+    f = [_unquote(F.get(F.col("_f"), i)) for i in range(5)]
     nums_ok = _is_number_field(f[1]) & _is_number_field(f[2]) & _is_number_field(f[3])
     status = (F.when((F.col("_line") == "") | (F.col("_line") == HEADER), F.lit("skip"))
               .when(F.size("_f") != 5, F.lit("field_count"))
@@ -64,17 +63,25 @@ def parse_staging_lines(staging_lines: DataFrame) -> DataFrame:
         F.when(f[4] != "", f[4]).alias("city"))
 
 
+def _keep(df: DataFrame, cond, cols) -> DataFrame:
+    """Rows where ``cond`` holds, selected with a generator instead of a
+    filter: a filter would be pushed below the projection that splits each
+    line once and split it again for every field it reads."""
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.when(cond, F.array(row)))).select(*cols)
+
+
 def read_staging_csv(staging_lines: DataFrame) -> DataFrame:
     """One typed row per good line; headers and blank lines are skipped."""
-    return (parse_staging_lines(staging_lines).where(F.col("status") == "good")
-            .select("file_name", "line_no", *CSV_COLUMNS))
+    return _keep(parse_staging_lines(staging_lines), F.col("status") == "good",
+                 ["file_name", "line_no", *CSV_COLUMNS])
 
 
 def staging_rejects(staging_lines: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor good, with the reason."""
-    return (parse_staging_lines(staging_lines)
-            .where(~F.col("status").isin("good", "skip"))
-            .select("file_name", "line_no", "line", F.col("status").alias("reason")))
+    p = parse_staging_lines(staging_lines).withColumn("reason", F.col("status"))
+    return _keep(p, ~F.col("status").isin("good", "skip"),
+                 ["file_name", "line_no", "line", "reason"])
 
 
 # CSV options shared by writing and reading, so a file reads back as written:
