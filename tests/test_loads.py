@@ -200,3 +200,59 @@ def test_snapshot_restart_resumes_and_matches_replay(spark, scratch):
     got = VersionedTable(spark, path).read()
     want = history.snapshot_history(obs)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_append_keeps_old_rows_and_matches_by_name(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/t")
+    t.replace(spark.createDataFrame([(1, "a")], "id long, name string"))
+    t.append(spark.createDataFrame([("b", 2)], "name string, id int"))
+    assert sorted((r.id, r.name) for r in t.read().collect()) == [(1, "a"), (2, "b")]
+    assert t.read().schema.simpleString() == "struct<id:bigint,name:string>"
+
+
+def test_concat_key_is_null_when_a_part_is_null(spark):
+    from wxframe.functions.columns import concat_key
+    df = spark.createDataFrame([("A", dt.date(2026, 1, 1)), (None, dt.date(2026, 1, 1)),
+                                ("B", None)], "city string, date date")
+    got = [r.k for r in df.select(concat_key("city", "date").alias("k")).collect()]
+    assert got == ["A2026-01-01", None, None]
+
+
+def replay_transport(bodies):
+    """A transport serving stored bodies by request coordinates; no server."""
+    def call(params):
+        key = (round(params["latitude"], 4), round(params["longitude"], 4))
+        if key not in bodies:
+            return 400, json.dumps({"error": True, "reason": "unknown location"})
+        return 200, bodies[key]
+    return call
+
+
+def test_fetch_and_ingest_with_replayed_replies(spark, scratch):
+    # coordinates, names and values below are made up for the test
+    locs = spark.createDataFrame([
+        (1, "Alpha", 10.0, 20.0, 5.0, "UTC", T(2026, 1, 1)),
+        (2, "Beta", -5.0, 30.0, 5.0, "UTC", T(2026, 1, 1)),
+        (3, "Gamma", 95.0, 0.0, 5.0, "UTC", T(2026, 1, 1)),   # unusable latitude
+    ], schemas.LOCATIONS)
+    variables = spark.createDataFrame([
+        (1, "temperature_2m_max", "temp_max", "C", "max", True),
+        (2, "temperature_2m_mean", "temp_mean", "C", "mean", True),
+        (3, "temperature_2m_min", "temp_min", "C", "min", False),
+        (4, "precipitation_sum", "precipitation", "mm", "sum", True),
+    ], schemas.DAILY_VARIABLES)
+    bodies = {(10.0, 20.0): GOOD}
+    res = jobs.fetch_and_ingest(spark, locs, variables, "2026-01-02", replay_transport(bodies),
+                                f"{scratch}/load", num_days=1, partitions=2)
+    rows = sorted((r.location_id, r.city, r.date, r.temp_mean) for r in res.table.collect())
+    assert rows == [(1, "Alpha", dt.date(2026, 1, 1), 10.0), (1, "Alpha", dt.date(2026, 1, 2), 12.25)]
+    assert res.rows == 2
+    stored = VersionedTable(spark, f"{scratch}/load/replies").read()
+    assert stored.count() == 2 and stored.select("response_id").distinct().count() == 2
+    rejects = VersionedTable(spark, f"{scratch}/load/rejects").read().collect()
+    assert [(r.location_id, r.reason) for r in rejects] == [(2, "http_status")]
+    # a second run appends its replies after the first run's ids
+    jobs.fetch_and_ingest(spark, locs, variables, "2026-01-02", replay_transport(bodies),
+                          f"{scratch}/load", num_days=1, partitions=2)
+    stored = VersionedTable(spark, f"{scratch}/load/replies").read()
+    assert stored.count() == 4 and stored.select("response_id").distinct().count() == 4

@@ -58,3 +58,11 @@ def month_start(d: str | Column) -> Column:
 
 def typed_null(spark_type: str) -> Column:
     return F.lit(None).cast(spark_type)
+
+
+def concat_key(city: str | Column, day: str | Column) -> Column:
+    """The text key ``city || date`` with no separator; NULL when either part
+    is NULL (``concat``, unlike ``concat_ws``, does not skip NULLs).  Keys
+    built this way can collide ('A1' + '2026-...'), so joins use the two
+    columns and this key is only for display and export."""
+    return F.concat(col_of(city), col_of(day).cast("string"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wxframe import schemas
 from wxframe.operators import analytics, forecast, history, quality, reports
 from wxframe.operators.current import current_observations, upsert_latest
-from wxframe.sources import payloads, staging_csv
+from wxframe.sources import payloads, requests, staging_csv
 from wxframe.sources.tables import VersionedTable
 
 RAW_COLUMNS = ("location_id", "city", "date", "temp_max", "temp_min", "temp_mean",
@@ -65,6 +65,29 @@ def daily_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataF
     return result
 
 
+def fetch_and_ingest(spark: SparkSession, locations: DataFrame, daily_variables: DataFrame,
+                     as_of, transport, root: str, num_days: int = 90,
+                     partitions: int = 8) -> LoadResult:
+    """The whole daily load: build one request per location, fetch the
+    replies on the executors, append them to the stored reply log (so a rerun
+    can decode again without fetching), then replace the raw table with this
+    run's decoded rows and refresh the views.
+
+    Reply ids continue after the largest stored id; within a run they are
+    derived from the partition and position, which a retried task
+    reproduces."""
+    log = VersionedTable(spark, f"{root}/replies")
+    log.create_if_absent(schemas.API_RESPONSES)
+    start = log.read().agg(F.max("response_id")).first()[0]
+    start = 0 if start is None else start + 1
+    reqs = requests.build_fetch_requests(locations, daily_variables, as_of, num_days)
+    replies = (requests.fetch_daily(reqs, transport, partitions)
+               .withColumn("response_id", F.lit(start) + F.monotonically_increasing_id()))
+    commit = log.append(replies)
+    this_run = spark.read.parquet(commit["data_paths"][-1])
+    return daily_ingest(spark, this_run, locations, f"{root}/raw", f"{root}/rejects")
+
+
 def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
                        table_path: str, rejects_path: str, step_days: float = 30.0,
                        max_steps: int | None = None) -> int:

@@ -23,7 +23,7 @@ from wxframe import schemas
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("data_path", T.StringType()),
+    T.StructField("data_paths", T.ArrayType(T.StringType())),
     T.StructField("rows", T.LongType()),
     T.StructField("progress", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
@@ -80,8 +80,23 @@ class VersionedTable:
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        path = commit["data_path"] if part is None else f"{commit['data_path']}/{part}"
-        return self.spark.read.parquet(path)
+        paths = commit["data_paths"]
+        if part is not None:
+            paths = [f"{p}/{part}" for p in paths]
+        return self.spark.read.parquet(*paths)
+
+    def append(self, df: DataFrame, progress=None) -> dict:
+        """Add rows to the table: columns are matched by name and cast to the
+        table's types, written to a new folder, and committed as a version
+        made of the previous folders plus the new one (no rewrite of the old
+        rows)."""
+        last = self.last_commit()
+        if last is None:
+            raise FileNotFoundError(f"no committed version in {self.path}; create it first")
+        schema = self.read().schema
+        rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self._commit(lambda data_path: self._write(rows, data_path), progress,
+                            keep=list(last["data_paths"]))
 
     def replace(self, df: DataFrame, progress=None) -> dict:
         """Write ``df`` as the next version and commit it with ``progress``.
@@ -105,14 +120,14 @@ class VersionedTable:
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return counter.get["rows"]
 
-    def _commit(self, write, progress) -> dict:
+    def _commit(self, write, progress, keep: list[str] | None = None) -> dict:
         last = self.last_commit()
         version = 0 if last is None else last["version"] + 1
         data_path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         rows = write(data_path)
         record = {
             "version": version,
-            "data_path": data_path,
+            "data_paths": (keep or []) + [data_path],
             "rows": rows,
             "progress": None if progress is None else json.dumps(progress),
             "committed_at": datetime.now(timezone.utc).replace(tzinfo=None),
