@@ -43,6 +43,8 @@ CASES = {
     "city_daily_means": (catalog.city_daily_means, analytics.CITY_DAILY_MEANS_SQL, False),
     "enrich_with_locations": (catalog.enrich_with_locations,
                               analytics.ENRICH_WITH_LOCATIONS_SQL, False),
+    "location_summary": (catalog.location_summary, analytics.LOCATION_SUMMARY_SQL, False),
+    "city_name_variants": (catalog.city_name_variants, analytics.CITY_NAME_VARIANTS_SQL, False),
     "forecast_fit": (catalog.forecast_fit, forecast.FORECAST_FIT_SQL, False),
     "forecast_predict": (catalog.forecast_predict, forecast.FORECAST_PREDICT_SQL_TEMPLATE.format(
         z=repr(forecast.normal_quantile(0.95))), False),

@@ -104,3 +104,29 @@ def test_stream_ingest_any_order(spark, scratch):
     rej = t.read("rejects")
     assert rej.count() == rej.select("response_id").distinct().count()
     assert same_rows(rej, payloads.payload_rejects(resp))
+
+
+def test_stream_survives_a_failed_batch(spark, scratch, monkeypatch):
+    """A sink failure stops the query; the rerun replays the batch from the
+    checkpoint and the table ends as if nothing had failed."""
+    data_dir = os.path.join(data_root(), "sf0.001")
+    files = split_table(f"{data_dir}/observations.parquet", f"{scratch}/staged", 3)
+    watched = f"{scratch}/watched"
+    stage(files, watched, 3)
+    ck, table = f"{scratch}/ck", f"{scratch}/table"
+    real_replace = VersionedTable.replace
+    calls = {"n": 0}
+
+    def flaky(self, df, progress=None):
+        calls["n"] += 1
+        if calls["n"] == 3:  # the second micro-batch (after the create)
+            raise RuntimeError("injected sink failure")
+        return real_replace(self, df, progress)
+
+    monkeypatch.setattr(VersionedTable, "replace", flaky)
+    with pytest.raises(Exception):
+        streams.stream_current_observations(spark, watched, table, ck, max_files=1)
+    monkeypatch.setattr(VersionedTable, "replace", real_replace)
+    streams.stream_current_observations(spark, watched, table, ck, max_files=1)
+    want = current_observations(read_input(spark, data_dir, "observations"))
+    assert same_rows(VersionedTable(spark, table).read(), want)

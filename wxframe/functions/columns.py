@@ -66,3 +66,12 @@ def concat_key(city: str | Column, day: str | Column) -> Column:
     built this way can collide ('A1' + '2026-...'), so joins use the two
     columns and this key is only for display and export."""
     return F.concat(col_of(city), col_of(day).cast("string"))
+
+
+# White space at either end of a name, Unicode-aware.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+
+def trim_space(c: str | Column) -> Column:
+    """The text without leading and trailing white space of any script."""
+    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")

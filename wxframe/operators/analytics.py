@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.columns import MEASURES, format_iso, month_start
+from wxframe.functions.columns import MEASURES, format_iso, month_start, trim_space
 from wxframe.operators.current import CURRENT_ROWS_CTE
 
 # The archive variables the default request asks for, in request order.
@@ -197,6 +197,35 @@ def enrich_with_locations(current: DataFrame, locations: DataFrame) -> DataFrame
                     "latitude", "longitude", "elevation", "timezone"))
 
 
+
+def location_summary(current: DataFrame) -> DataFrame:
+    """The summary of :func:`weather_summary` per location instead of per
+    stored city name, which raw data spells in several ways; adds the first
+    and last observed day."""
+    tmin = _temp_min(current)
+    return current.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.avg("temp_max").alias("avg_max_temp"),
+        F.avg(tmin).alias("avg_min_temp"),
+        F.avg((F.col("temp_max") + tmin) / 2).alias("avg_mean_temp"),
+        F.sum("precipitation").alias("total_precipitation"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
+def city_name_variants(observations: DataFrame) -> DataFrame:
+    """Stored city spellings that normalize (trim, lower case) to the same
+    name, with their raw row counts: the names to clean before summarizing by
+    city.  Only names with two or more spellings are listed."""
+    norm = F.lower(trim_space(F.col("city")))
+    spellings = (observations.where(F.col("city").isNotNull())
+                 .groupBy(norm.alias("normalized_city"), "city")
+                 .agg(F.count(F.lit(1)).alias("row_count")))
+    n = F.count(F.lit(1)).over(Window.partitionBy("normalized_city"))
+    return (spellings.withColumn("spellings", n).where(F.col("spellings") >= 2)
+            .select("normalized_city", "city", "row_count", "spellings"))
+
 # DuckDB statements of what the queries above return, over views named like
 # the input tables; tests compare the Spark results with them.
 WEATHER_SUMMARY_SQL = CURRENT_ROWS_CTE + """
@@ -300,3 +329,20 @@ SELECT c.location_id, c.city, c.date, c.temp_max, c.temp_min, c.temp_mean, c.pre
        l.latitude, l.longitude, l.elevation, l.timezone
 FROM current_rows c LEFT JOIN locations l ON c.location_id = l.location_id
 """
+
+LOCATION_SUMMARY_SQL = CURRENT_ROWS_CTE + """
+SELECT location_id, count(*) AS total_records, avg(temp_max) AS avg_max_temp,
+       avg(temp_min) AS avg_min_temp, avg((temp_max + temp_min) / 2) AS avg_mean_temp,
+       sum(precipitation) AS total_precipitation, min(date) AS first_date, max(date) AS last_date
+FROM current_rows GROUP BY location_id
+"""
+
+CITY_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS normalized_city, city,
+         count(*) AS row_count
+  FROM observations WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT normalized_city, city, row_count, spellings FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized_city) AS spellings FROM s)
+WHERE spellings >= 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.columns import null_safe_differs
+from wxframe.functions.columns import null_safe_differs, trim_space
 from wxframe.operators.current import KEY, clean_measures
 
 TEMPERATURES = ("temp_max", "temp_min", "temp_mean")
@@ -74,14 +74,6 @@ def validate_observations(observations: DataFrame) -> DataFrame:
         "location_id", "date", "loaded_at", F.explode(_rules(rules)).alias("rule"))
 
 
-# White space at either end of a name, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
-def trim_space(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
 def validate_locations(locations: DataFrame) -> DataFrame:
     lat, lon, city, tz = (F.col(c) for c in ("latitude", "longitude", "city", "timezone"))
     rules = [

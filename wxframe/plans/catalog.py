@@ -125,6 +125,14 @@ def city_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.city_daily_means(_cur(spark, data_dir))
 
 
+def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.location_summary(_cur(spark, data_dir))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.city_name_variants(_obs(spark, data_dir))
+
+
 def enrich_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.enrich_with_locations(_cur(spark, data_dir),
                                            _table(spark, data_dir, "locations"))
