@@ -48,6 +48,8 @@ CASES = {
     "forecast_fit": (catalog.forecast_fit, forecast.FORECAST_FIT_SQL, False),
     "forecast_predict": (catalog.forecast_predict, forecast.FORECAST_PREDICT_SQL_TEMPLATE.format(
         z=repr(forecast.normal_quantile(0.95))), False),
+    "forecast_and_report": (catalog.forecast_and_report,
+                            reports.FORECAST_AND_REPORT_SQL, False),
     "final_forecast_table": (catalog.final_forecast_table, reports.FINAL_FORECAST_TABLE_SQL, False),
     "forecast_report_wide": (catalog.forecast_report_wide,
                              reports.FORECAST_REPORT_WIDE_SQL_TEMPLATE.format(cities=CITIES_SQL),

@@ -109,7 +109,7 @@ UNION ALL
 SELECT location_id, 'precipitation' AS target, date AS ds, precipitation AS y FROM current_rows
 """
 
-_FIT_BODY = """,
+FIT_BODY_CTE = """,
 series AS (
   SELECT location_id, 'temp_max' AS target, date AS ds, temp_max AS y FROM current_rows
   UNION ALL
@@ -135,14 +135,14 @@ models AS (
   FROM stats s LEFT JOIN sums u ON s.location_id = u.location_id AND s.target = u.target)
 """
 
-FORECAST_FIT_SQL = CURRENT_ROWS_CTE + _FIT_BODY + """
+FORECAST_FIT_SQL = CURRENT_ROWS_CTE + FIT_BODY_CTE + """
 SELECT location_id, target, n, CASE WHEN status = 'ok' THEN sxy / sxx END AS slope,
        t_mean, y_mean, sxx, sxy, syy, last_ds, status
 FROM models
 """
 
 # Formatted with ``z``, the normal quantile of the interval level.
-FORECAST_PREDICT_SQL_TEMPLATE = CURRENT_ROWS_CTE + _FIT_BODY + """,
+FORECAST_PREDICT_SQL_TEMPLATE = CURRENT_ROWS_CTE + FIT_BODY_CTE + """,
 steps AS (
   SELECT m.*, sxy / sxx AS slope, h,
          CAST(last_ds - DATE '1970-01-01' AS DOUBLE) + h AS t0

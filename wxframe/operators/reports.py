@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wxframe.functions.columns import at_midnight, typed_null
 from wxframe.operators.current import CURRENT_ROWS_CTE
-from wxframe.operators.forecast import TARGETS
+from wxframe.operators.forecast import FIT_BODY_CTE, TARGETS
 from wxframe.operators.topk import top_k
 
 WIDE_COLUMNS = ("da", "location_id", "city", "temp_max", "precipitation",
@@ -173,7 +173,10 @@ stored AS (
   SELECT DISTINCT f.location_id, f.target, f.ts, f.forecast, f.lower_bound, f.upper_bound
   FROM model_forecasts f JOIN latest_runs r
     ON f.location_id = r.location_id AND f.target = r.target AND f.run_id = r.run_id
-   AND f.created_at = r.created_at),
+   AND f.created_at = r.created_at)
+"""
+
+_FOLD_CTE = """,
 loc_city AS (SELECT location_id, max(city) AS city FROM current_rows GROUP BY location_id),
 folded AS (
   SELECT da, location_id, max(temp_max) AS temp_max, max(precipitation) AS precipitation,
@@ -195,16 +198,16 @@ final AS (
   FROM folded f LEFT JOIN loc_city c ON f.location_id = c.location_id)
 """
 
-FINAL_FORECAST_TABLE_SQL = CURRENT_ROWS_CTE + _STORED_CTE + "SELECT * FROM final"
+FINAL_FORECAST_TABLE_SQL = CURRENT_ROWS_CTE + _STORED_CTE + _FOLD_CTE + "SELECT * FROM final"
 
 # Formatted with ``cities``, a SQL list of quoted city names.
-FORECAST_REPORT_WIDE_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + """
+FORECAST_REPORT_WIDE_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + _FOLD_CTE + """
 SELECT * FROM final
 WHERE location_id IN (SELECT location_id FROM current_rows WHERE city IN ({cities}))
 ORDER BY da DESC
 """
 
-FORECAST_REPORT_LONG_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + """,
+FORECAST_REPORT_LONG_SQL_TEMPLATE = CURRENT_ROWS_CTE + _STORED_CTE + _FOLD_CTE + """,
 listed AS (SELECT * FROM current_rows WHERE city IN ({cities})),
 listed_city AS (SELECT location_id, max(city) AS city FROM listed GROUP BY location_id)
 SELECT * FROM (
@@ -247,3 +250,11 @@ SELECT target, count(*) AS pairs,
        count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) / count(*) AS coverage
 FROM pairs WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL GROUP BY target
 """
+
+# The final table with new trend forecasts in place of stored ones.
+FORECAST_AND_REPORT_SQL = CURRENT_ROWS_CTE + FIT_BODY_CTE + """,
+stored AS (
+  SELECT location_id, target, CAST(last_ds + CAST(h AS INTEGER) AS TIMESTAMP) AS ts,
+         y_mean + sxy / sxx * (CAST(last_ds - DATE '1970-01-01' AS DOUBLE) + h - t_mean) AS forecast
+  FROM models, range(1, 8) AS r(h) WHERE status = 'ok')
+""" + _FOLD_CTE + "SELECT * FROM final"

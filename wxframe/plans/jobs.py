@@ -177,8 +177,9 @@ def forecast_and_report(spark: SparkSession, observations: DataFrame, root: str,
                         periods: int = 7, level: float = 0.95) -> LoadResult:
     """The daily forecast job: current rows -> models -> forecasts -> final
     table of actuals beside the new forecasts.  Each step reads the stored
-    output of the one before."""
-    current = current_observations(observations)
+    output of the one before; the current rows are stored first because both
+    the fit and the final table read them, so the raw log is reduced once."""
+    current = _replace(spark, f"{root}/current", current_observations(observations)).table
     models = fit_models(spark, current, f"{root}/models").table
     fc = predict_forecasts(spark, models, f"{root}/forecasts", periods, level).table
     return _replace(spark, f"{root}/final", reports.final_forecast_table(current, fc))
