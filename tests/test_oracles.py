@@ -94,3 +94,21 @@ def test_query_matches_statement(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     fn, sql, ordered = CASES[name]
     compare(fn(spark, data_dir), duck(data_dir), sql, ordered=ordered, rtol=1e-7, atol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_approximate_counts_within_their_bounds(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    con = duck(data_dir)
+    exact = dict(con.execute(ranking.APPROX_DISTINCT_LOCATIONS_PER_DAY_EXACT_SQL).fetchall())
+    got = {r.date: r.locations for r in catalog.approx_distinct_locations_per_day(
+        spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+    n = con.execute("SELECT count(*) FROM observations").fetchall()[0][0]
+    counts = dict(con.execute("SELECT city, count(*) FROM observations GROUP BY city").fetchall())
+    heavy = {r.city: r.row_count for r in catalog.approx_heavy_cities(spark, data_dir).collect()}
+    assert all(c in heavy for c, k in counts.items() if k >= 0.01 * n)
+    assert all(counts[c] >= 0.005 * n and abs(k - counts[c]) <= 0.001 * n
+               for c, k in heavy.items())
