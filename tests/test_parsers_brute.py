@@ -124,3 +124,28 @@ def test_staging_lines_match_python_csv(spark, folder):
     got_bad = {tuple(r) for r in staging_csv.staging_rejects(lines).collect()}
     assert got_bad == want_bad
     assert got_good == want_good
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_daily_load_rows_match_python(spark, folder):
+    """Per location and day, the row of the latest reply (requested_at, then
+    response_id), with the catalogue's city."""
+    from wxframe.plans.jobs import RAW_COLUMNS
+    data_dir = os.path.join(data_root(), folder)
+    table = pq.read_table(f"{data_dir}/api_responses.parquet").to_pylist()
+    cities = {r["location_id"]: r["city"]
+              for r in pq.read_table(f"{data_dir}/locations.parquet").to_pylist()}
+    best = {}
+    for r in table:
+        reason, rows = judge(r["http_status"], r["body"])
+        for pos, d, mx, mn, me, pr in rows:
+            order = (r["requested_at"], r["response_id"], pos)
+            key = (r["location_id"], d)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, (r["location_id"], cities.get(r["location_id"]), d, mx, mn,
+                                     me, pr, r["response_id"]))
+    want = {v for _, v in best.values()}
+    resp = read_input(spark, data_dir, "api_responses")
+    locs = read_input(spark, data_dir, "locations")
+    got = {tuple(r) for r in payloads.latest_daily_rows(resp, locs).select(*RAW_COLUMNS).collect()}
+    assert got == want
