@@ -256,3 +256,23 @@ def test_fetch_and_ingest_with_replayed_replies(spark, scratch):
                           f"{scratch}/load", num_days=1, partitions=2)
     stored = VersionedTable(spark, f"{scratch}/load/replies").read()
     assert stored.count() == 4 and stored.select("response_id").distinct().count() == 4
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+    t = VersionedTable(spark, f"{scratch}/b")
+    t.create_bucketed(schemas.struct(("location_id", schemas.T.LongType()),
+                                     ("v", schemas.T.LongType())))
+    base = spark.range(200).select(F.col("id").alias("location_id"), F.lit(0).cast("long").alias("v"))
+
+    def put(old, new):
+        return old.join(new.select("location_id"), "location_id", "left_anti").unionByName(new)
+
+    t.upsert_bucketed(base, "location_id", 16, put)
+    before = set(t.last_commit()["data_paths"])
+    t.upsert_bucketed(spark.createDataFrame([(5, 1)], "location_id long, v long"),
+                      "location_id", 16, put)
+    after = set(t.last_commit()["data_paths"])
+    assert len(before) == len(after) == 16 and len(after - before) == 1
+    got = {r.location_id: r.v for r in t.read().collect()}
+    assert len(got) == 200 and got[5] == 1 and sum(got.values()) == 1

@@ -114,19 +114,19 @@ def test_stream_survives_a_failed_batch(spark, scratch, monkeypatch):
     watched = f"{scratch}/watched"
     stage(files, watched, 3)
     ck, table = f"{scratch}/ck", f"{scratch}/table"
-    real_replace = VersionedTable.replace
+    real_commit = VersionedTable._commit
     calls = {"n": 0}
 
-    def flaky(self, df, progress=None):
+    def flaky(self, *args, **kwargs):
         calls["n"] += 1
         if calls["n"] == 3:  # the second micro-batch (after the create)
             raise RuntimeError("injected sink failure")
-        return real_replace(self, df, progress)
+        return real_commit(self, *args, **kwargs)
 
-    monkeypatch.setattr(VersionedTable, "replace", flaky)
+    monkeypatch.setattr(VersionedTable, "_commit", flaky)
     with pytest.raises(Exception):
         streams.stream_current_observations(spark, watched, table, ck, max_files=1)
-    monkeypatch.setattr(VersionedTable, "replace", real_replace)
+    monkeypatch.setattr(VersionedTable, "_commit", real_commit)
     streams.stream_current_observations(spark, watched, table, ck, max_files=1)
     want = current_observations(read_input(spark, data_dir, "observations"))
     assert same_rows(VersionedTable(spark, table).read(), want)

@@ -90,21 +90,20 @@ def fetch_and_ingest(spark: SparkSession, locations: DataFrame, daily_variables:
 
 def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
                        table_path: str, rejects_path: str, step_days: float = 30.0,
-                       max_steps: int | None = None) -> int:
+                       max_steps: int | None = None, buckets: int = 64) -> int:
     """Run the daily load over replies in ``requested_at`` order, one
     increment of ``step_days`` at a time.
 
     Each increment merges its rows into the table (the later reply wins per
-    key) and commits the table with the increment's upper bound.  Rejected
+    key), rewriting only the hash buckets of the locations it touches, and
+    commits the table with the increment's upper bound.  Rejected
     replies are added to the quarantine table once per response.  A restart
     continues after the last committed bound.  Returns the number of
     increments committed in this call."""
     table = VersionedTable(spark, table_path)
     rejects = VersionedTable(spark, rejects_path)
     if not table.exists():
-        empty = spark.createDataFrame([], schemas.RAW_TABLE).withColumn(
-            "requested_at", F.lit(None).cast("timestamp_ntz"))
-        table.replace(empty, progress=None)
+        table.create_bucketed(schemas.RAW_TABLE_STAMPED)
     if not rejects.exists():
         rejects.replace(spark.createDataFrame([], schemas.REJECTS))
     bounds = api_responses.agg(F.min("requested_at").alias("lo"),
@@ -128,8 +127,10 @@ def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations:
                           .unionByName(new_rejects))
         rejects.replace(merged_rejects)
         rows = payloads.latest_daily_rows(batch, locations).select(*RAW_COLUMNS, "requested_at")
-        merged = upsert_latest(table.read(), rows, order=("requested_at", "response_id"))
-        table.replace(merged, progress=upper.isoformat())
+        def merge(old, new):
+            return upsert_latest(old, new, order=("requested_at", "response_id"))
+
+        table.upsert_bucketed(rows, "location_id", buckets, merge, progress=upper.isoformat())
         done += 1
     return done
 

@@ -45,6 +45,11 @@ RAW_TABLE = struct(("location_id", _L), ("city", _S), ("date", _DT), ("temp_max"
                    ("temp_min", _D), ("temp_mean", _D), ("precipitation", _D),
                    ("response_id", _L))
 
+# The raw table with the request time of the reply each row came from, as the
+# incremental and streaming loads keep it to let a later reply win.
+RAW_TABLE_STAMPED = struct(*[(f.name, f.dataType) for f in RAW_TABLE.fields],
+                           ("requested_at", _TS))
+
 # The raw table the standalone CSV loader replaces, in the table's column order.
 CSV_RAW_TABLE = struct(("city", _S), ("date", _DT), ("temp_max", _D), ("temp_mean", _D),
                        ("precipitation", _D))

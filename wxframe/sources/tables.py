@@ -12,6 +12,7 @@ data it describes.  It assumes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -27,8 +28,18 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("progress", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
+# Column and folder name of the hash bucket in bucketed tables.
+BUCKET = "bucket"
+_BUCKET_DIR = re.compile(r"/bucket=([0-9]+)$")
+
+
+def bucket_of(key: str, buckets: int):
+    """The hash bucket of a key column, 0 .. buckets - 1."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, ``{data_dir}/{name}.parquet``, with its declared schema.
@@ -83,6 +94,9 @@ class VersionedTable:
         paths = commit["data_paths"]
         if part is not None:
             paths = [f"{p}/{part}" for p in paths]
+        if not paths:
+            schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
 
     def append(self, df: DataFrame, progress=None) -> dict:
@@ -96,7 +110,7 @@ class VersionedTable:
         schema = self.read().schema
         rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self._commit(lambda data_path: self._write(rows, data_path), progress,
-                            keep=list(last["data_paths"]))
+                            keep=list(last["data_paths"]), schema=schema)
 
     def replace(self, df: DataFrame, progress=None) -> dict:
         """Write ``df`` as the next version and commit it with ``progress``.
@@ -104,7 +118,8 @@ class VersionedTable:
         Returns the commit record, including the number of rows written,
         counted while writing.
         """
-        return self._commit(lambda data_path: self._write(df, data_path), progress)
+        return self._commit(lambda data_path: self._write(df, data_path), progress,
+                            schema=df.schema)
 
     def replace_parts(self, parts: dict[str, DataFrame], progress=None) -> dict:
         """Write several named DataFrames as one version, committed together;
@@ -120,17 +135,75 @@ class VersionedTable:
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return counter.get["rows"]
 
-    def _commit(self, write, progress, keep: list[str] | None = None) -> dict:
+    # ------------------------------------------------------------ bucketed
+
+    def create_bucketed(self, schema: T.StructType) -> dict:
+        """Commit an empty bucketed table with ``schema``."""
+        return self._commit(lambda data_path: 0, None, schema=schema,
+                            new_paths=lambda data_path: [])
+
+    def replace_bucketed(self, df: DataFrame, key: str, buckets: int, progress=None) -> dict:
+        """Write ``df`` hash-bucketed by ``key`` as the next version."""
+        return self._commit_buckets(df, key, buckets, keep=[], progress=progress)
+
+    def upsert_bucketed(self, incoming: DataFrame, key: str, buckets: int, merge,
+                        progress=None) -> dict:
+        """Merge ``incoming`` into a bucketed table, rewriting only the
+        buckets it touches.
+
+        ``merge(old_rows, incoming)`` returns the new rows of the touched
+        buckets, given their old rows.  The new version lists the untouched
+        bucket folders of the previous version plus the rewritten ones, so
+        the cost of a small batch does not grow with the table, and the
+        switch is still one commit."""
+        last = self.last_commit()
+        if last is None:
+            raise FileNotFoundError(f"no committed version in {self.path}; create it first")
+        touched = {r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()}
+        paths = list(last["data_paths"])
+        keep = [p for p in paths if int(_BUCKET_DIR.search(p).group(1)) not in touched]
+        redo = [p for p in paths if p not in keep]
+        schema = T.StructType.fromJson(json.loads(last["schema_json"]))
+        old = (self.spark.read.schema(schema).parquet(*redo) if redo
+               else self.spark.createDataFrame([], schema))
+        new = merge(old, incoming).select(*schema.fieldNames())
+        return self._commit_buckets(new, key, buckets, keep=keep, progress=progress)
+
+    def _commit_buckets(self, df: DataFrame, key: str, buckets: int, keep, progress) -> dict:
+        written = {}
+
+        def write(data_path):
+            counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+            out = df.withColumn(BUCKET, bucket_of(key, buckets)).observe(
+                counter, F.count(F.lit(1)).alias("rows"))
+            # one writer task per bucket keeps a bucket in few files
+            out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
+            rows = counter.get["rows"]
+            # the bucket folders written, from the partition values of the new
+            # folder (a file listing plus footers, no data read)
+            found = [] if rows == 0 else [
+                r[0] for r in self.spark.read.parquet(data_path).select(BUCKET).distinct()
+                .collect()]
+            written["paths"] = [f"{data_path}/{BUCKET}={b}" for b in sorted(found)]
+            return rows
+
+        return self._commit(write, progress, keep=keep, schema=df.schema,
+                            new_paths=lambda data_path: written["paths"])
+
+    def _commit(self, write, progress, keep: list[str] | None = None, schema=None,
+                new_paths=None) -> dict:
         last = self.last_commit()
         version = 0 if last is None else last["version"] + 1
         data_path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         rows = write(data_path)
+        added = [data_path] if new_paths is None else new_paths(data_path)
         record = {
             "version": version,
-            "data_paths": (keep or []) + [data_path],
+            "data_paths": (keep or []) + added,
             "rows": rows,
             "progress": None if progress is None else json.dumps(progress),
             "committed_at": datetime.now(timezone.utc).replace(tzinfo=None),
+            "schema_json": None if schema is None else schema.json(),
         }
         (self.spark.createDataFrame([record], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))

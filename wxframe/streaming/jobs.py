@@ -8,9 +8,10 @@ together with the data, and a batch whose id is already committed is skipped,
 so a batch replayed after a failure is applied exactly once.  Every merge is
 also idempotent on its own: applying the same rows again changes nothing.
 
-The sink rewrites its table once per micro-batch.  That is right for tables
-of the size these jobs keep (one row per location and day); a table format
-with ``MERGE`` would let a very large table rewrite only the touched files.
+Tables kept by key are stored in hash buckets of ``location_id``; a
+micro-batch rewrites only the buckets of the locations it touches and commits
+the new bucket folders together with the untouched ones.  The history and
+ingest streams, which commit two parts together, rewrite their parts whole.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from wxframe.plans.jobs import RAW_COLUMNS
 from wxframe.sources import payloads
 from wxframe.sources.tables import VersionedTable
 
+# Hash buckets of a streamed table: a micro-batch rewrites only the buckets
+# holding the locations it touches.
+DEFAULT_BUCKETS = 64
+
 
 def table_glob(data_dir: str, name: str) -> str:
     """A path for the file stream source that matches exactly the table
@@ -61,25 +66,24 @@ def _committed(table: VersionedTable, batch_id: int) -> bool:
 
 def stream_current_observations(spark: SparkSession, source: str, table_path: str,
                                 checkpoint: str, max_files: int | None = None,
-                                until_done: bool = True):
+                                until_done: bool = True, buckets: int = DEFAULT_BUCKETS):
     """Keep the current-row table up to date from observation files arriving
-    in any order: each micro-batch is merged with the stored rows of the keys
-    it touches by the current-row rule (latest load wins, rows of one load
-    merge by each column's maximum)."""
+    in any order: each micro-batch is merged with the stored rows of the
+    buckets it touches by the current-row rule (latest load wins, rows of one
+    load merge by each column's maximum)."""
     table = VersionedTable(spark, table_path)
-    table.create_if_absent(schemas.CURRENT)
+    if not table.exists():
+        table.create_bucketed(schemas.CURRENT)
     cols = schemas.CURRENT.fieldNames()
 
+    def merge(old: DataFrame, incoming: DataFrame) -> DataFrame:
+        return merge_latest(old.select(*cols).unionByName(incoming)).select(*cols)
+
     def apply(batch: DataFrame, batch_id: int):
         if _committed(table, batch_id):
             return
-        old = table.read()
-        incoming = clean_measures(batch)
-        keys = incoming.select("location_id", "date").distinct()
-        touched = old.join(keys, ["location_id", "date"], "left_semi")
-        kept = old.join(keys, ["location_id", "date"], "left_anti")
-        merged = merge_latest(touched.unionByName(incoming)).select(*cols)
-        table.replace(kept.select(*cols).unionByName(merged), progress={"batch_id": batch_id})
+        table.upsert_bucketed(clean_measures(batch), "location_id", buckets, merge,
+                              progress={"batch_id": batch_id})
 
     return _run(_source(spark, source, schemas.OBSERVATIONS, max_files), apply, checkpoint,
                 until_done)
@@ -88,25 +92,31 @@ def stream_current_observations(spark: SparkSession, source: str, table_path: st
 # -------------------------------------------------------- load day counts
 
 def stream_load_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                       max_files: int | None = None, until_done: bool = True):
+                       max_files: int | None = None, until_done: bool = True,
+                       buckets: int = DEFAULT_BUCKETS):
     """Rows and distinct locations per load day, from observations read as a
     stream.  A streaming aggregate keeps one counter per (load day, location)
     in the checkpointed state store, with no watermark, so no row is dropped
     as late; each micro-batch upserts the counters it changed."""
     table = VersionedTable(spark, table_path)
-    table.create_if_absent(schemas.struct(("load_day", schemas.T.DateType()),
-                                          ("location_id", schemas.T.LongType()),
-                                          ("rows", schemas.T.LongType())))
+    if not table.exists():
+        table.create_bucketed(schemas.struct(("load_day", schemas.T.DateType()),
+                                             ("location_id", schemas.T.LongType()),
+                                             ("rows", schemas.T.LongType())))
     counts = (_source(spark, source, schemas.OBSERVATIONS, max_files)
               .groupBy(F.to_date("loaded_at").alias("load_day"), "location_id")
               .agg(F.count(F.lit(1)).alias("rows")))
 
+    def merge(old: DataFrame, changed: DataFrame) -> DataFrame:
+        kept = old.join(changed.select("load_day", "location_id"),
+                        ["load_day", "location_id"], "left_anti")
+        return kept.unionByName(changed)
+
     def apply(batch: DataFrame, batch_id: int):
         if _committed(table, batch_id):
             return
-        kept = table.read().join(batch.select("load_day", "location_id"),
-                                 ["load_day", "location_id"], "left_anti")
-        table.replace(kept.unionByName(batch), progress={"batch_id": batch_id})
+        table.upsert_bucketed(batch, "location_id", buckets, merge,
+                              progress={"batch_id": batch_id})
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
