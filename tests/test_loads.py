@@ -134,10 +134,19 @@ def test_staging_csv_write_and_read_back(spark, scratch):
         (dt.date(2026, 1, 1), 1.5, None, 0.0, ' Saint "X", Bay '),
         (dt.date(2026, 1, 2), None, 2.0, None, None),
         (dt.date(2026, 1, 3), -1.0, 0.1, 3.2, "Plain"),
+        (dt.date(2026, 1, 4), 1e-5, 1234567.0, 0.25, " lead"),
     ], schemas.STAGING_CSV)
     path = os.path.join(scratch, "staging")
     back = jobs.write_staging_csv(spark, rows, path)
     assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+    # the written lines also parse back through the staging line reader
+    files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    text = [(f, i + 1, ln) for f in files
+            for i, ln in enumerate(open(os.path.join(path, f)).read().split("\n")) if ln]
+    assert any('" lead"' in ln for _, _, ln in text)
+    parsed = staging_csv.read_staging_csv(spark.createDataFrame(text, schemas.STAGING_LINES))
+    assert sorted(parsed.drop("file_name", "line_no").collect(), key=str) == \
+        sorted(rows.collect(), key=str)
     header = [ln for f in sorted(os.listdir(path)) if f.endswith(".csv")
               for ln in open(os.path.join(path, f)).read().splitlines()[:1]]
     assert header and all(h == staging_csv.HEADER for h in header)

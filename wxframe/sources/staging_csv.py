@@ -84,8 +84,8 @@ def staging_rejects(staging_lines: DataFrame) -> DataFrame:
                  ["file_name", "line_no", "line", "reason"])
 
 
-# CSV options shared by writing and reading, so a file reads back as written:
-# quotes are escaped by doubling, white space is kept and NULL is empty.
+# CSV options for reading staging files: quotes are escaped by doubling,
+# white space is kept and an empty field is NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -97,12 +97,38 @@ CSV_OPTIONS = {
 }
 
 
+# Writing: each line is formatted with Spark expressions and written as the
+# one column of a CSV whose name is the header line; the separator is a
+# control character that never occurs, so the writer adds no quoting of its own.
+WRITE_OPTIONS = {"header": "true", "sep": "\u0001", "quote": "", "escapeQuotes": "false",
+                 "nullValue": ""}
+
+
+def _plain_number(c):
+    """A number as plain decimal text (no exponent), as the staging reader
+    accepts it: at least one digit after the point."""
+    text = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    text = F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(text, c.cast("string")))
+
+
+def _csv_text(c):
+    """A text field, quoted (inner quotes doubled) when it holds a comma, a
+    quote or a line break, or starts or ends with white space; an empty text
+    is written as an empty field."""
+    needs = c.rlike('[,"\r\n]') | c.rlike(r"^\s|\s$")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+    return F.when(c == "", F.lit(None)).when(needs, quoted).otherwise(c)
+
+
 def write_staging_csv(rows: DataFrame, path: str) -> None:
     """Write daily rows as a staging CSV folder with a header, replacing any
     earlier folder at ``path``."""
-    out = rows.select(format_iso("date").alias("date"), "temp_max", "temp_mean",
-                      "precipitation", "city")
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    fields = [format_iso("date"),
+              *[_plain_number(F.col(c)) for c in ("temp_max", "temp_mean", "precipitation")],
+              _csv_text(F.col("city"))]
+    line = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
+    rows.select(line.alias(HEADER)).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_staging_folder(spark, path: str) -> DataFrame:
