@@ -99,9 +99,8 @@ def test_stream_ingest_any_order(spark, scratch):
     streams.stream_ingest(spark, watched, locs, table, ck, max_files=1)
     resp = read_input(spark, data_dir, "api_responses")
     want = payloads.latest_daily_rows(resp, locs).select(*jobs.RAW_COLUMNS)
-    t = VersionedTable(spark, table)
-    assert same_rows(t.read("rows").select(*jobs.RAW_COLUMNS), want)
-    rej = t.read("rejects")
+    assert same_rows(VersionedTable(spark, f"{table}/rows").read().select(*jobs.RAW_COLUMNS), want)
+    rej = VersionedTable(spark, f"{table}/rejects").read()
     assert rej.count() == rej.select("response_id").distinct().count()
     assert same_rows(rej, payloads.payload_rejects(resp))
 

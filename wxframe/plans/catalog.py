@@ -376,4 +376,4 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.stream_ingest(spark, streams.table_glob(data_dir, "api_responses"),
                           _table(spark, data_dir, "locations"),
                           f"{root}/table", f"{root}/checkpoint")
-    return jobs.VersionedTable(spark, f"{root}/table").read("rows").select(*jobs.RAW_COLUMNS)
+    return jobs.VersionedTable(spark, f"{root}/table/rows").read().select(*jobs.RAW_COLUMNS)

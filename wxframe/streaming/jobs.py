@@ -10,8 +10,9 @@ also idempotent on its own: applying the same rows again changes nothing.
 
 Tables kept by key are stored in hash buckets of ``location_id``; a
 micro-batch rewrites only the buckets of the locations it touches and commits
-the new bucket folders together with the untouched ones.  The history and
-ingest streams, which commit two parts together, rewrite their parts whole.
+the new bucket folders together with the untouched ones.  The history
+stream, which commits the history and its pending rows together, rewrites
+both parts whole.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from wxframe import schemas
 from wxframe.operators import history
 from wxframe.operators.current import clean_measures, merge_latest, upsert_latest
-from wxframe.plans.jobs import RAW_COLUMNS
 from wxframe.sources import payloads
 from wxframe.sources.tables import VersionedTable
 
@@ -187,29 +187,37 @@ def flush_snapshot(spark: SparkSession, table_path: str) -> None:
 # ---------------------------------------------------------------- ingest
 
 def stream_ingest(spark: SparkSession, source: str, locations: DataFrame, table_path: str,
-                  checkpoint: str, max_files: int | None = None, until_done: bool = True):
+                  checkpoint: str, max_files: int | None = None, until_done: bool = True,
+                  buckets: int = DEFAULT_BUCKETS):
     """The daily load as a stream: every micro-batch of archive replies is
-    decoded and upserted by key (the latest ``requested_at``, then the largest
-    ``response_id`` wins), and its rejected replies join the quarantine part
-    once per response.  Arrival order does not matter."""
-    table = VersionedTable(spark, table_path)
-    if not table.exists():
-        empty = spark.createDataFrame([], schemas.RAW_TABLE).withColumn(
-            "requested_at", F.lit(None).cast("timestamp_ntz"))
-        table.replace_parts({"rows": empty,
-                             "rejects": spark.createDataFrame([], schemas.REJECTS)})
+    decoded and upserted by key into ``{table_path}/rows`` (the latest
+    ``requested_at``, then the largest ``response_id`` wins), and its rejected
+    replies join ``{table_path}/rejects`` once per response.  Arrival order
+    does not matter.  Each table records the last batch id it applied, so a
+    batch replayed after a stop between the two commits finishes the one that
+    is missing."""
+    rows_t = VersionedTable(spark, f"{table_path}/rows")
+    rejects_t = VersionedTable(spark, f"{table_path}/rejects")
+    if not rows_t.exists():
+        rows_t.create_bucketed(schemas.RAW_TABLE_STAMPED)
+    if not rejects_t.exists():
+        rejects_t.create_bucketed(schemas.REJECTS)
+
+    def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+        return upsert_latest(old, new, order=("requested_at", "response_id"))
+
+    def merge_rejects(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select("response_id"), "response_id", "left_anti").unionByName(new)
 
     def apply(batch: DataFrame, batch_id: int):
-        if _committed(table, batch_id):
-            return
-        rows = payloads.latest_daily_rows(batch, locations).select(*RAW_COLUMNS, "requested_at")
-        merged = upsert_latest(table.read("rows"), rows, order=("requested_at", "response_id"))
-        new_rejects = payloads.payload_rejects(batch)
-        rejects = (table.read("rejects")
-                   .join(new_rejects.select("response_id"), "response_id", "left_anti")
-                   .unionByName(new_rejects))
-        table.replace_parts({"rows": merged, "rejects": rejects},
-                            progress={"batch_id": batch_id})
+        progress = {"batch_id": batch_id}
+        if not _committed(rows_t, batch_id):
+            rows = payloads.latest_daily_rows(batch, locations).select(
+                *schemas.RAW_TABLE_STAMPED.fieldNames())
+            rows_t.upsert_bucketed(rows, "location_id", buckets, merge_rows, progress)
+        if not _committed(rejects_t, batch_id):
+            rejects_t.upsert_bucketed(payloads.payload_rejects(batch), "response_id", buckets,
+                                      merge_rejects, progress)
 
     return _run(_source(spark, source, schemas.API_RESPONSES, max_files), apply, checkpoint,
                 until_done)
