@@ -4,7 +4,6 @@ and csv modules) over whole tables."""
 import csv
 import datetime as dt
 import json
-import math
 import os
 import re
 

@@ -1,7 +1,6 @@
 """Results stay whole and right when one key, one city or one group of copies
 holds a third of the rows."""
 
-import datetime as dt
 
 import duckdb
 import numpy as np

@@ -5,7 +5,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from wxframe import schemas
 from wxframe.operators import analytics, forecast, history, reports

@@ -165,7 +165,7 @@ def _stored(spark, data_dir) -> DataFrame:
 
 def final_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     final = reports.final_forecast_table(_cur(spark, data_dir), _stored(spark, data_dir))
-    return jobs._replace(spark, run_folder(spark, "final"), final).table
+    return jobs.store_table(spark, run_folder(spark, "final"), final).table
 
 
 def forecast_report_long(spark: SparkSession, data_dir: str,

@@ -34,7 +34,8 @@ class LoadResult:
     version: int
 
 
-def _replace(spark: SparkSession, path: str, df: DataFrame, progress=None) -> LoadResult:
+def store_table(spark: SparkSession, path: str, df: DataFrame, progress=None) -> LoadResult:
+    """Replace the table at ``path`` with ``df`` and return it read back."""
     t = VersionedTable(spark, path)
     rec = t.replace(df, progress)
     return LoadResult(t.read(), rec["rows"], rec["version"])
@@ -60,7 +61,7 @@ def daily_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataF
     raw.create_if_absent(schemas.RAW_TABLE)
     VersionedTable(spark, rejects_path).replace(payloads.payload_rejects(api_responses))
     rows = payloads.latest_daily_rows(api_responses, locations).select(*RAW_COLUMNS)
-    result = _replace(spark, raw_path, rows)
+    result = store_table(spark, raw_path, rows)
     register_views(spark, result.table)
     return result
 
@@ -142,7 +143,7 @@ def upsert_current_observations(spark: SparkSession, current: DataFrame, new_row
     whole, the new row on a tie."""
     cols = list(schemas.CURRENT.fieldNames())
     incoming = new_rows.withColumnRenamed("requested_at", "loaded_at").select(*cols)
-    return _replace(spark, path, upsert_latest(current.select(*cols), incoming))
+    return store_table(spark, path, upsert_latest(current.select(*cols), incoming))
 
 
 # ------------------------------------------------------------ staging files
@@ -154,7 +155,7 @@ def load_staging_csv(spark: SparkSession, staging_lines: DataFrame, raw_path: st
     VersionedTable(spark, raw_path).create_if_absent(schemas.CSV_RAW_TABLE)
     VersionedTable(spark, rejects_path).replace(staging_csv.staging_rejects(staging_lines))
     rows = staging_csv.read_staging_csv(staging_lines).select(*schemas.CSV_RAW_TABLE.fieldNames())
-    return _replace(spark, raw_path, rows)
+    return store_table(spark, raw_path, rows)
 
 
 def write_staging_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -166,12 +167,12 @@ def write_staging_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFr
 
 def fit_models(spark: SparkSession, current: DataFrame, models_path: str) -> LoadResult:
     """Fit every series and store the model table, replacing the previous one."""
-    return _replace(spark, models_path, forecast.fit_trends(forecast.training_series(current)))
+    return store_table(spark, models_path, forecast.fit_trends(forecast.training_series(current)))
 
 
 def predict_forecasts(spark: SparkSession, models: DataFrame, forecasts_path: str,
                       periods: int = 7, level: float = 0.95) -> LoadResult:
-    return _replace(spark, forecasts_path, forecast.predict(models, periods, level))
+    return store_table(spark, forecasts_path, forecast.predict(models, periods, level))
 
 
 def forecast_and_report(spark: SparkSession, observations: DataFrame, root: str,
@@ -180,10 +181,10 @@ def forecast_and_report(spark: SparkSession, observations: DataFrame, root: str,
     table of actuals beside the new forecasts.  Each step reads the stored
     output of the one before; the current rows are stored first because both
     the fit and the final table read them, so the raw log is reduced once."""
-    current = _replace(spark, f"{root}/current", current_observations(observations)).table
+    current = store_table(spark, f"{root}/current", current_observations(observations)).table
     models = fit_models(spark, current, f"{root}/models").table
     fc = predict_forecasts(spark, models, f"{root}/forecasts", periods, level).table
-    return _replace(spark, f"{root}/final", reports.final_forecast_table(current, fc))
+    return store_table(spark, f"{root}/final", reports.final_forecast_table(current, fc))
 
 
 # ---------------------------------------------------------- transform, test
@@ -210,7 +211,7 @@ def transform_and_test(spark: SparkSession, observations: DataFrame,
 def snapshot_history(spark: SparkSession, observations: DataFrame, path: str) -> LoadResult:
     """Replay every load into a type-2 history and store it; the previous
     history stays readable until the new one is committed."""
-    return _replace(spark, path, history.snapshot_history(observations))
+    return store_table(spark, path, history.snapshot_history(observations))
 
 
 def snapshot_restart(spark: SparkSession, observations: DataFrame, path: str,
