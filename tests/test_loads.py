@@ -285,3 +285,15 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert len(before) == len(after) == 16 and len(after - before) == 1
     got = {r.location_id: r.v for r in t.read().collect()}
     assert len(got) == 200 and got[5] == 1 and sum(got.values()) == 1
+
+
+def test_strict_load_fails_and_keeps_the_old_table(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    resp = read_input(spark, data_dir, "api_responses")
+    locs = read_input(spark, data_dir, "locations")
+    good = resp.where("http_status = 200")
+    first = jobs.daily_ingest(spark, good, locs, f"{scratch}/raw", f"{scratch}/rej", strict=True)
+    with pytest.raises(RuntimeError, match="rejected for location"):
+        jobs.daily_ingest(spark, resp, locs, f"{scratch}/raw", f"{scratch}/rej", strict=True)
+    after = VersionedTable(spark, f"{scratch}/raw")
+    assert after.last_commit()["version"] == first.version

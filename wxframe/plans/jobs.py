@@ -52,14 +52,23 @@ def register_views(spark: SparkSession, raw: DataFrame, prefix: str = "") -> Non
 # ---------------------------------------------------------------- daily load
 
 def daily_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
-                 raw_path: str, rejects_path: str) -> LoadResult:
+                 raw_path: str, rejects_path: str, strict: bool = False) -> LoadResult:
     """Decode every reply, keep the newest value per location and day and
     replace the raw table.  Rejected replies go to a quarantine table with
     their reason.  The raw table is created empty if absent, and a failed run
-    leaves the previous version readable."""
+    leaves the previous version readable.  With ``strict`` any rejected reply
+    fails the run after the quarantine is written, naming a location and the
+    reason, and the raw table is left as it was."""
     raw = VersionedTable(spark, raw_path)
     raw.create_if_absent(schemas.RAW_TABLE)
-    VersionedTable(spark, rejects_path).replace(payloads.payload_rejects(api_responses))
+    rejects = VersionedTable(spark, rejects_path)
+    rejects.replace(payloads.payload_rejects(api_responses))
+    if strict:
+        first = (rejects.read().join(locations.select("location_id", "city"), "location_id", "left")
+                 .orderBy("response_id").select("location_id", "city", "reason").first())
+        if first is not None:
+            raise RuntimeError(f"reply rejected for location {first['location_id']} "
+                               f"({first['city']}): {first['reason']}")
     rows = payloads.latest_daily_rows(api_responses, locations).select(*RAW_COLUMNS)
     result = store_table(spark, raw_path, rows)
     register_views(spark, result.table)
