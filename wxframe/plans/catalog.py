@@ -23,7 +23,7 @@ from wxframe.streaming import jobs as streams
 
 # Default parameters of the reports and checks.
 REPORT_CITIES = ("Norvale Bay",)
-FETCH_AS_OF = "2026-01-03"
+FETCH_AS_OF = "2026-02-23"
 FRESHNESS_AS_OF = "2026-01-03"
 CHANGE_T1 = "2025-06-15 00:00:00"
 CHANGE_T2 = "2025-07-15 00:00:00"
