@@ -297,3 +297,41 @@ def test_strict_load_fails_and_keeps_the_old_table(spark, scratch):
         jobs.daily_ingest(spark, resp, locs, f"{scratch}/raw", f"{scratch}/rej", strict=True)
     after = VersionedTable(spark, f"{scratch}/raw")
     assert after.last_commit()["version"] == first.version
+
+
+def test_http_transport_retries_then_gives_up(monkeypatch):
+    """No network: urlopen is replaced by a stub that fails, then answers."""
+    import io
+    import urllib.error
+    from wxframe.sources import requests as req
+
+    calls = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *a):
+            return False
+
+    def fake_urlopen(url, timeout):
+        calls.append(url)
+        if len(calls) == 1:
+            raise urllib.error.HTTPError(url, 429, "busy", {}, io.BytesIO(b'{"error":true}'))
+        if len(calls) == 2:
+            raise urllib.error.URLError("connection reset")
+        return Reply(b'{"daily":{}}')
+
+    monkeypatch.setattr(req.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(req.time, "sleep", lambda s: None)
+    call = req.http_transport("http://archive.invalid/v1", retries=3)
+    assert call({"latitude": 1.0, "longitude": 2.0}) == (200, '{"daily":{}}')
+    assert len(calls) == 3 and "latitude=1.0" in calls[0]
+
+    def always_400(url, timeout):
+        raise urllib.error.HTTPError(url, 400, "bad", {}, io.BytesIO(b'{"error":true}'))
+
+    monkeypatch.setattr(req.urllib.request, "urlopen", always_400)
+    assert call({"latitude": 1.0, "longitude": 2.0}) == (400, '{"error":true}')
