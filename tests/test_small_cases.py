@@ -3,12 +3,16 @@ unfittable series, overlapping actuals and forecasts, snapshot transitions."""
 
 import datetime as dt
 import math
+import os
 
 import pytest
 
 from wxframe import schemas
 from wxframe.operators import analytics, forecast, history, reports
 from wxframe.operators.current import current_observations
+from wxframe.sources.tables import read_input
+
+from .conftest import data_root
 
 D = dt.date
 T = dt.datetime
@@ -238,3 +242,12 @@ def test_percentiles_are_nearest_rank(spark):
     assert got["A"].p50 == s[math.ceil(0.5 * n) - 1]
     assert got["A"].p90 == s[math.ceil(0.9 * n) - 1]
     assert (got["B"].n, got["B"].p50, got["B"].p90) == (0, None, None)
+
+
+def test_point_in_time_from_loads_equals_from_history(spark):
+    obs = read_input(spark, os.path.join(data_root(), "odd"), "observations")
+    full = history.snapshot_history(obs)
+    for t in ("2022-03-01 00:00:00", "2024-06-30 12:00:00", "2030-01-01 00:00:00"):
+        a = history.history_as_of(full, t)
+        b = history.history_as_of_loads(obs, t)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -115,6 +115,16 @@ def history_as_of(history: DataFrame, t) -> DataFrame:
         "location_id", "city", "date", "temp_max", "temp_mean", "precipitation", "valid_from")
 
 
+def history_as_of_loads(observations: DataFrame, t) -> DataFrame:
+    """:func:`history_as_of` computed from the raw table: the version live at
+    ``t`` is the open version after replaying only the loads up to ``t``, so
+    the time filter goes into the Parquet scan instead of following a full
+    replay."""
+    ts = F.lit(t).cast("timestamp_ntz")
+    hist = snapshot_history(observations.where(F.col("loaded_at") <= ts))
+    return history_as_of(hist.where(F.col("valid_to").isNull()), t)
+
+
 def history_change_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("location_id").agg(
         F.count_distinct("date").alias("keys"),

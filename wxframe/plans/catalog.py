@@ -212,7 +212,7 @@ def snapshot_restart(spark: SparkSession, data_dir: str, runs: int = 3) -> DataF
 
 
 def history_as_of(spark: SparkSession, data_dir: str, t=HISTORY_AS_OF) -> DataFrame:
-    return history.history_as_of(history.snapshot_history(_obs(spark, data_dir)), t)
+    return history.history_as_of_loads(_obs(spark, data_dir), t)
 
 
 def history_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
