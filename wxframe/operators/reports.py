@@ -110,6 +110,15 @@ def forecast_report_long(current: DataFrame, forecasts: DataFrame, cities) -> Da
     return rows.distinct().orderBy(F.col("da").desc())
 
 
+def candidate_locations(observations: DataFrame, cities) -> DataFrame:
+    """Locations with any raw row in a listed city.  A location whose current
+    rows have a listed city is always among them (a merged city is one of its
+    latest load's raw values), so the city reports can reduce only these
+    locations' rows; the city filter reaches the Parquet scan."""
+    return (observations.where(F.col("city").isin(list(cities)))
+            .select("location_id").distinct())
+
+
 def forecast_actual_pairs(current: DataFrame, model_forecasts: DataFrame) -> DataFrame:
     """Each distinct stored forecast row with the later actual of its location,
     target and day, where that actual is not NULL."""

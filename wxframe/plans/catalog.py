@@ -168,14 +168,26 @@ def final_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_table(spark, run_folder(spark, "final"), final).table
 
 
+def _listed_inputs(spark, data_dir, cities):
+    """Current rows and stored forecasts of the locations that can have a
+    listed city, so the reports reduce only those locations' rows."""
+    obs = _obs(spark, data_dir)
+    cand = reports.candidate_locations(obs, cities)
+    cur = current_observations(obs.join(cand, "location_id", "left_semi"))
+    fc = _table(spark, data_dir, "model_forecasts").join(cand, "location_id", "left_semi")
+    return cur, reports.latest_stored_forecasts(fc)
+
+
 def forecast_report_long(spark: SparkSession, data_dir: str,
                          cities=REPORT_CITIES) -> DataFrame:
-    return reports.forecast_report_long(_cur(spark, data_dir), _stored(spark, data_dir), cities)
+    cur, stored = _listed_inputs(spark, data_dir, cities)
+    return reports.forecast_report_long(cur, stored, cities)
 
 
 def forecast_report_wide(spark: SparkSession, data_dir: str,
                          cities=REPORT_CITIES) -> DataFrame:
-    return reports.forecast_report_wide(_cur(spark, data_dir), _stored(spark, data_dir), cities)
+    cur, stored = _listed_inputs(spark, data_dir, cities)
+    return reports.forecast_report_wide(cur, stored, cities)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
