@@ -28,7 +28,7 @@ def valid_date(x):
         return None
 
 
-def judge(status, body):
+def classify_reply(status, body):
     """(reason, rows) for one reply, by the load's rules."""
     if status != 200:
         return "http_status", []
@@ -68,7 +68,7 @@ def test_replies_match_python_json(spark, folder):
     table = pq.read_table(f"{data_dir}/api_responses.parquet").to_pylist()
     want_rejects, want_rows = {}, set()
     for r in table:
-        reason, rows = judge(r["http_status"], r["body"])
+        reason, rows = classify_reply(r["http_status"], r["body"])
         if reason:
             want_rejects[r["response_id"]] = reason
         for pos, d, mx, mn, me, pr in rows:
@@ -136,7 +136,7 @@ def test_daily_load_rows_match_python(spark, folder):
               for r in pq.read_table(f"{data_dir}/locations.parquet").to_pylist()}
     best = {}
     for r in table:
-        reason, rows = judge(r["http_status"], r["body"])
+        reason, rows = classify_reply(r["http_status"], r["body"])
         for pos, d, mx, mn, me, pr in rows:
             order = (r["requested_at"], r["response_id"], pos)
             key = (r["location_id"], d)

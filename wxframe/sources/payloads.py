@@ -119,7 +119,7 @@ def payload_rejects(api_responses: DataFrame) -> DataFrame:
     The rows are selected with a generator (an exploded one-element array for
     a rejected reply, nothing otherwise) rather than a filter: a filter on
     ``reason`` would be pushed below the projection that parses each body
-    once, and re-parse the body for every reference to the parsed value."""
+    once, and re-parse the body for every use of the parsed value."""
     p = parse_responses(api_responses.select("response_id", "location_id",
                                              "http_status", "body"))
     only_rejected = F.when(F.col("reason").isNotNull(), F.array("reason"))
