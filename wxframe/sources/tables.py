@@ -61,6 +61,10 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        # the newest commit this object has read or made; with one writer per
+        # table it stays current, so a long stream does not re-read the log
+        # (one small file per commit) for every batch
+        self._last: dict | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -71,11 +75,14 @@ class VersionedTable:
             raise
 
     def last_commit(self) -> dict | None:
+        if self._last is not None:
+            return self._last
         log = self._log()
         if log is None:
             return None
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        self._last = rows[0].asDict() if rows else None
+        return self._last
 
     def exists(self) -> bool:
         return self.last_commit() is not None
@@ -207,6 +214,7 @@ class VersionedTable:
         }
         (self.spark.createDataFrame([record], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
+        self._last = record
         return record
 
     def create_if_absent(self, schema: T.StructType) -> None:
