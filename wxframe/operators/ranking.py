@@ -92,10 +92,10 @@ def approx_heavy_cities(observations: DataFrame, share: float = 0.01) -> DataFra
 
     Counting per city is a partially aggregated hash aggregate whose state is
     one counter per distinct city, so the counts are exact at no extra cost.
-    The total is a scalar subquery over the same counts; Spark reuses the
-    counting exchange for it instead of scanning twice."""
+    The total is a scalar subquery counting rows, which reads no column
+    values (Parquet footers hold the row counts)."""
     counts = observations.groupBy("city").agg(F.count(F.lit(1)).alias("row_count"))
-    total = counts.select(F.sum("row_count")).scalar()
+    total = observations.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("row_count") >= F.lit(share) * total)
 
 
