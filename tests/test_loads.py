@@ -335,3 +335,20 @@ def test_http_transport_retries_then_gives_up(monkeypatch):
 
     monkeypatch.setattr(req.urllib.request, "urlopen", always_400)
     assert call({"latitude": 1.0, "longitude": 2.0}) == (400, '{"error":true}')
+
+
+def test_incremental_ingest_passes_empty_increments(spark, scratch):
+    # three made-up replies months apart, so most increments hold nothing
+    rows = [(1, 7, T(2025, 1, 1, 3), "2025-01-01", "2025-01-02", 200, GOOD),
+            (2, 7, T(2025, 3, 1, 3), "2025-01-01", "2025-01-02", 429, "{}"),
+            (3, 8, T(2025, 6, 1, 3), "2025-01-01", "2025-01-02", 200, GOOD)]
+    resp = spark.createDataFrame(rows, schemas.API_RESPONSES)
+    locs = spark.createDataFrame([(7, "Alpha", 1.0, 2.0, 3.0, "UTC", T(2024, 1, 1))],
+                                 schemas.LOCATIONS)
+    steps = jobs.incremental_ingest(spark, resp, locs, f"{scratch}/t", f"{scratch}/r",
+                                    step_days=10)
+    assert 10 <= steps <= 20
+    got = VersionedTable(spark, f"{scratch}/t").read().select(*jobs.RAW_COLUMNS)
+    full = payloads.latest_daily_rows(resp, locs).select(*jobs.RAW_COLUMNS)
+    assert got.count() == 4 and got.exceptAll(full).count() == 0
+    assert [r.response_id for r in VersionedTable(spark, f"{scratch}/r").read().collect()] == [2]

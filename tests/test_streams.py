@@ -129,3 +129,20 @@ def test_stream_survives_a_failed_batch(spark, scratch, monkeypatch):
     streams.stream_current_observations(spark, watched, table, ck, max_files=1)
     want = current_observations(read_input(spark, data_dir, "observations"))
     assert same_rows(VersionedTable(spark, table).read(), want)
+
+
+def test_stream_keeps_running_until_stopped(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    files = split_table(f"{data_dir}/observations.parquet", f"{scratch}/staged", 2)
+    watched = f"{scratch}/watched"
+    stage(files, watched, 1)
+    ck, table = f"{scratch}/ck", f"{scratch}/table"
+    q = streams.stream_load_counts(spark, watched, table, ck, until_done=False)
+    try:
+        q.processAllAvailable()
+        stage(files[1:], watched, 1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    want = load_volume_by_day(read_input(spark, data_dir, "observations")).drop("late_rows")
+    assert same_rows(streams.load_counts_result(spark, table), want)

@@ -115,7 +115,7 @@ def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations:
     if not table.exists():
         table.create_bucketed(schemas.RAW_TABLE_STAMPED)
     if not rejects.exists():
-        rejects.replace(spark.createDataFrame([], schemas.REJECTS))
+        rejects.create_bucketed(schemas.REJECTS)
     bounds = api_responses.agg(F.min("requested_at").alias("lo"),
                                F.max("requested_at").alias("hi")).first()
     if bounds["lo"] is None:
@@ -131,11 +131,10 @@ def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations:
         upper = min(lower + step, bounds["hi"])
         batch = api_responses.where((F.col("requested_at") > F.lit(lower))
                                     & (F.col("requested_at") <= F.lit(upper)))
-        new_rejects = payloads.payload_rejects(batch)
-        merged_rejects = (rejects.read().join(new_rejects.select("response_id"),
-                                              "response_id", "left_anti")
-                          .unionByName(new_rejects))
-        rejects.replace(merged_rejects)
+        def put(old, new):
+            return old.join(new.select("response_id"), "response_id", "left_anti").unionByName(new)
+
+        rejects.upsert_bucketed(payloads.payload_rejects(batch), "response_id", buckets, put)
         rows = payloads.latest_daily_rows(batch, locations).select(*RAW_COLUMNS, "requested_at")
         def merge(old, new):
             return upsert_latest(old, new, order=("requested_at", "response_id"))

@@ -168,6 +168,11 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version in {self.path}; create it first")
         touched = {r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()}
         paths = list(last["data_paths"])
+        if not touched:
+            # nothing to merge: same folders, new progress
+            return self._commit(lambda data_path: 0, progress, keep=paths,
+                                schema=T.StructType.fromJson(json.loads(last["schema_json"])),
+                                new_paths=lambda data_path: [])
         keep = [p for p in paths if int(_BUCKET_DIR.search(p).group(1)) not in touched]
         redo = [p for p in paths if p not in keep]
         schema = T.StructType.fromJson(json.loads(last["schema_json"]))
