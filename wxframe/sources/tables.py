@@ -136,11 +136,18 @@ class VersionedTable:
             return counts[0]
         return self._commit(write, progress)
 
-    @staticmethod
-    def _write(df: DataFrame, path: str) -> int:
+    def _write(self, df: DataFrame, path: str) -> int:
         counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return counter.get["rows"]
+        return self._observed_rows(counter, path)
+
+    def _observed_rows(self, counter: Observation, path: str) -> int:
+        """Rows counted while writing; a plan whose tasks all had empty input
+        reports no metrics, and then the written files' footers are counted."""
+        try:
+            return counter.get["rows"]
+        except Exception:
+            return self.spark.read.parquet(path).count()
 
     # ------------------------------------------------------------ bucketed
 
@@ -190,7 +197,7 @@ class VersionedTable:
                 counter, F.count(F.lit(1)).alias("rows"))
             # one writer task per bucket keeps a bucket in few files
             out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
-            rows = counter.get["rows"]
+            rows = self._observed_rows(counter, data_path)
             # the bucket folders written, from the partition values of the new
             # folder (a file listing plus footers, no data read)
             found = [] if rows == 0 else [
