@@ -10,10 +10,15 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from wxframe.operators import reports
+from wxframe.operators.current import CURRENT_OBSERVATIONS_SQL, current_observations
+from wxframe.plans import catalog
+from wxframe.plans.jobs import RAW_COLUMNS
 from wxframe.sources import payloads, staging_csv
 from wxframe.sources.tables import read_input
 
 from .conftest import data_root
+from .helpers import duck
 
 REQUIRED = ["time", "temperature_2m_max", "temperature_2m_mean", "precipitation_sum"]
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -129,7 +134,6 @@ def test_staging_lines_match_python_csv(spark, folder):
 def test_daily_load_rows_match_python(spark, folder):
     """Per location and day, the row of the latest reply (requested_at, then
     response_id), with the catalogue's city."""
-    from wxframe.plans.jobs import RAW_COLUMNS
     data_dir = os.path.join(data_root(), folder)
     table = pq.read_table(f"{data_dir}/api_responses.parquet").to_pylist()
     cities = {r["location_id"]: r["city"]
@@ -148,3 +152,73 @@ def test_daily_load_rows_match_python(spark, folder):
     locs = read_input(spark, data_dir, "locations")
     got = {tuple(r) for r in payloads.latest_daily_rows(resp, locs).select(*RAW_COLUMNS).collect()}
     assert got == want
+
+
+def _python_daily_rows(data_dir):
+    """{(location_id, date): (row, requested_at)} of the daily load, in Python."""
+    table = pq.read_table(f"{data_dir}/api_responses.parquet").to_pylist()
+    cities = {r["location_id"]: r["city"]
+              for r in pq.read_table(f"{data_dir}/locations.parquet").to_pylist()}
+    best = {}
+    for r in table:
+        _, rows = classify_reply(r["http_status"], r["body"])
+        for pos, d, mx, mn, me, pr in rows:
+            order = (r["requested_at"], r["response_id"], pos)
+            key = (r["location_id"], d)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, {"location_id": r["location_id"],
+                                     "city": cities.get(r["location_id"]), "date": d,
+                                     "temp_max": mx, "temp_min": mn, "temp_mean": me,
+                                     "precipitation": pr}, r["requested_at"])
+    return {k: (v[1], v[2]) for k, v in best.items()}
+
+
+def _duck_current(data_dir):
+    df = duck(data_dir).execute(CURRENT_OBSERVATIONS_SQL).df()
+    out = {}
+    for r in df.to_dict("records"):
+        r = {k: (None if isinstance(v, float) and v != v else v) for k, v in r.items()}
+        d = r["date"].date() if hasattr(r["date"], "date") else r["date"]
+        r["date"] = d
+        out[(r["location_id"], d)] = r
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_upsert_and_reconcile_match_python(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    new = _python_daily_rows(data_dir)
+    cur = _duck_current(data_dir)
+    cols = ["location_id", "city", "date", "temp_max", "temp_min", "temp_mean", "precipitation"]
+
+    want = {}
+    for key in set(new) | set(cur):
+        n, c = new.get(key), cur.get(key)
+        if c is None or (n is not None and n[1] >= c["loaded_at"]):
+            row, stamp = n
+        else:
+            row, stamp = c, c["loaded_at"]
+        want[key] = tuple(row[k] for k in cols) + (stamp,)
+    got_df = catalog.upsert_current_observations(spark, data_dir)
+    got = {(r.location_id, r.date): tuple(r) for r in got_df.collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:-1] == want[k][:-1] and got[k][-1] == want[k][-1], k
+
+    want_rec = {}
+    for key in set(new) | set(cur):
+        n, c = new.get(key), cur.get(key)
+        if c is None:
+            want_rec[key] = ("only_payload", 0)
+        elif n is None:
+            want_rec[key] = ("only_table", 0)
+        else:
+            diffs = sum(n[0][k] != c[k] for k in ("temp_max", "temp_mean", "precipitation"))
+            want_rec[key] = ("equal", 0) if diffs == 0 else ("different", diffs)
+    resp = read_input(spark, data_dir, "api_responses")
+    locs = read_input(spark, data_dir, "locations")
+    rec = reports.reconcile_payloads_with_table(
+        payloads.latest_daily_rows(resp, locs),
+        current_observations(read_input(spark, data_dir, "observations")))
+    got_rec = {(r.location_id, r.date): (r.status, r.diff_columns) for r in rec.collect()}
+    assert got_rec == want_rec
