@@ -1,0 +1,2 @@
+"""Reading inputs, decoding archive replies and staging files, fetching, and
+storing tables atomically."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed sources and committed sinks."""
