@@ -45,95 +45,118 @@ def _table(spark, data_dir, name) -> DataFrame:
 # ------------------------------------------------------------ current rows
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per location and day: the latest load's rows merged."""
     return _cur(spark, data_dir)
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored city: rows, mean maximum and minimum, mean midrange, total precipitation."""
     return analytics.weather_summary(_cur(spark, data_dir))
 
 
 def weather_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row moving mean temperature and rolling precipitation per location."""
     return analytics.weather_analytics(_cur(spark, data_dir))
 
 
 def rows_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per stored city, repeats and revisions included."""
     return analytics.rows_per_city(_obs(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five current rows by city, date and location."""
     return analytics.preview_rows(_cur(spark, data_dir))
 
 
 def training_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long forecasting input: one row per current row and target."""
     return forecast.training_series(_cur(spark, data_dir))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly climate figures per location."""
     return analytics.monthly_summary(_cur(spark, data_dir))
 
 
 def observation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed span, present and missing days and the longest gap per location."""
     return analytics.observation_coverage(_cur(spark, data_dir))
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing day inside each location's observed span."""
     return analytics.missing_dates(_cur(spark, data_dir))
 
 
 def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive request per gap of missing days."""
     return analytics.plan_backfill_requests(_cur(spark, data_dir),
                                             _table(spark, data_dir, "locations"))
 
 
 def calendar_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-calendar-day moving mean temperature and precipitation sum."""
     return analytics.calendar_rolling(_cur(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature against the location's calendar-month normal."""
     return analytics.temperature_anomalies(_cur(spark, data_dir))
 
 
 def hottest_days_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hottest days of each city."""
     return ranking.hottest_days_top_k(_cur(spark, data_dir))
 
 
 def wettest_locations_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 wettest locations of each calendar year."""
     return ranking.wettest_locations_top_k(_cur(spark, data_dir))
 
 
 def heat_wave_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more days at 35 degrees or more."""
     return ranking.heat_wave_runs(_cur(spark, data_dir))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of seven or more days without precipitation."""
     return ranking.dry_spells(_cur(spark, data_dir))
 
 
 def degree_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating and cooling degree days, base 18 degrees."""
     return analytics.degree_days_monthly(_cur(spark, data_dir))
 
 
 def precipitation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of precipitation per city."""
     return ranking.precipitation_percentiles(_cur(spark, data_dir))
 
 
 def approx_precipitation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of precipitation per city."""
     return ranking.approx_precipitation_percentiles(_cur(spark, data_dir))
 
 
 def city_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day, the mean of each measure over the city's locations."""
     return analytics.city_daily_means(_cur(spark, data_dir))
 
 
 def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of weather_summary per location."""
     return analytics.location_summary(_cur(spark, data_dir))
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored spellings that normalize to one city name."""
     return analytics.city_name_variants(_obs(spark, data_dir))
 
 
 def enrich_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows with the catalogue's coordinates, elevation and time zone."""
     return analytics.enrich_with_locations(_cur(spark, data_dir),
                                            _table(spark, data_dir, "locations"))
 
@@ -141,20 +164,24 @@ def enrich_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- forecast
 
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a trend per location and target and store the model table."""
     return jobs.fit_models(spark, _cur(spark, data_dir), run_folder(spark, "models")).table
 
 
 def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, store, then forecast seven days with 95% intervals and store them."""
     root = run_folder(spark, "forecast")
     models = jobs.fit_models(spark, _cur(spark, data_dir), f"{root}/models").table
     return jobs.predict_forecasts(spark, models, f"{root}/forecasts").table
 
 
 def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location and target fitted and forecast in one job."""
     return forecast_predict(spark, data_dir)
 
 
 def forecast_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, forecast and store the final table of actuals beside new forecasts."""
     return jobs.forecast_and_report(spark, _obs(spark, data_dir),
                                     run_folder(spark, "forecast-report")).table
 
@@ -164,6 +191,7 @@ def _stored(spark, data_dir) -> DataFrame:
 
 
 def final_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actuals beside the latest stored forecasts, stored."""
     final = reports.final_forecast_table(_cur(spark, data_dir), _stored(spark, data_dir))
     return jobs.store_table(spark, run_folder(spark, "final"), final).table
 
@@ -180,22 +208,26 @@ def _listed_inputs(spark, data_dir, cities):
 
 def forecast_report_long(spark: SparkSession, data_dir: str,
                          cities=REPORT_CITIES) -> DataFrame:
+    """Listed cities' actuals stacked with stored forecasts and bounds, newest first."""
     cur, stored = _listed_inputs(spark, data_dir, cities)
     return reports.forecast_report_long(cur, stored, cities)
 
 
 def forecast_report_wide(spark: SparkSession, data_dir: str,
                          cities=REPORT_CITIES) -> DataFrame:
+    """The final table's rows for listed cities' locations, newest first."""
     cur, stored = _listed_inputs(spark, data_dir, cities)
     return reports.forecast_report_wide(cur, stored, cities)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of stored forecasts against later actuals per location and target."""
     return reports.forecast_accuracy(_cur(spark, data_dir),
                                      _table(spark, data_dir, "model_forecasts"))
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of later actuals inside the stored intervals per target."""
     return reports.interval_coverage(_cur(spark, data_dir),
                                      _table(spark, data_dir, "model_forecasts"))
 
@@ -204,10 +236,12 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, data_dir: str, t1=CHANGE_T1, t2=CHANGE_T2,
                    num_days: int = 90) -> DataFrame:
+    """Keys of the table at t1 and t2 labelled new, absent, changed or unchanged."""
     return history.detect_changes(_obs(spark, data_dir), t1, t2, num_days)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history replaying every load, stored."""
     return jobs.snapshot_history(spark, _obs(spark, data_dir),
                                  run_folder(spark, "history")).table
 
@@ -224,10 +258,12 @@ def snapshot_restart(spark: SparkSession, data_dir: str, runs: int = 3) -> DataF
 
 
 def history_as_of(spark: SparkSession, data_dir: str, t=HISTORY_AS_OF) -> DataFrame:
+    """Each observation as the table held it at time t."""
     return history.history_as_of_loads(_obs(spark, data_dir), t)
 
 
 def history_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, versions and closed versions of the history per location."""
     return history.history_change_counts(history.snapshot_history(_obs(spark, data_dir)))
 
 
@@ -238,6 +274,7 @@ def _responses(spark, data_dir):
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every reply, keep the newest value per key, replace the raw table."""
     root = run_folder(spark, "ingest")
     return jobs.daily_ingest(spark, _responses(spark, data_dir),
                              _table(spark, data_dir, "locations"),
@@ -245,21 +282,25 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per accepted reply and array position."""
     return payloads.decode_daily_payloads(_responses(spark, data_dir))
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected reply with the first rule it breaks."""
     return payloads.payload_rejects(_responses(spark, data_dir))
 
 
 def build_fetch_requests(spark: SparkSession, data_dir: str, as_of=FETCH_AS_OF,
                          num_days: int = 90) -> DataFrame:
+    """One archive request per usable location for a trailing window."""
     return requests.build_fetch_requests(_table(spark, data_dir, "locations"),
                                          _table(spark, data_dir, "daily_variables"),
                                          as_of, num_days)
 
 
 def upsert_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly decoded rows into the current table, the newer winning."""
     new_rows = payloads.latest_daily_rows(_responses(spark, data_dir),
                                           _table(spark, data_dir, "locations"))
     return jobs.upsert_current_observations(spark, _cur(spark, data_dir), new_rows,
@@ -267,20 +308,24 @@ def upsert_current_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily rows as a staging CSV folder and read it back."""
     rows = payloads.latest_daily_rows(_responses(spark, data_dir),
                                       _table(spark, data_dir, "locations"))
     return jobs.write_staging_csv(spark, rows, run_folder(spark, "staging-csv"))
 
 
 def read_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the good staging CSV lines."""
     return staging_csv.read_staging_csv(_table(spark, data_dir, "staging_lines"))
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging CSV lines that are neither skipped nor good, with the reason."""
     return staging_csv.staging_rejects(_table(spark, data_dir, "staging_lines"))
 
 
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw table with the good staging CSV lines."""
     root = run_folder(spark, "csv-load")
     return jobs.load_staging_csv(spark, _table(spark, data_dir, "staging_lines"),
                                  f"{root}/raw", f"{root}/rejects").table
@@ -288,6 +333,7 @@ def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str,
                                step_days: float = 365.0) -> DataFrame:
+    """The daily load in committed increments of request time."""
     root = run_folder(spark, "ingest-increments")
     jobs.incremental_ingest(spark, _responses(spark, data_dir),
                             _table(spark, data_dir, "locations"),
@@ -296,6 +342,7 @@ def incremental_ingest_restart(spark: SparkSession, data_dir: str,
 
 
 def reconcile_payloads_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded replies against the current table per key."""
     rows = payloads.latest_daily_rows(_responses(spark, data_dir),
                                       _table(spark, data_dir, "locations"))
     return reports.reconcile_payloads_with_table(rows, _cur(spark, data_dir))
@@ -304,65 +351,80 @@ def reconcile_payloads_with_table(spark: SparkSession, data_dir: str) -> DataFra
 # ------------------------------------------------------------ data quality
 
 def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the analytics views, then run the data tests."""
     return jobs.transform_and_test(spark, _obs(spark, data_dir))
 
 
 def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data tests: key parts never NULL, key never repeated."""
     return quality.check_observations(_obs(spark, data_dir))
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw row and broken value rule."""
     return quality.validate_observations(_obs(spark, data_dir))
 
 
 def validate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows with unusable coordinates, names or time zones."""
     return quality.validate_locations(_table(spark, data_dir, "locations"))
 
 
 def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places registered twice under one normalized name and coordinates."""
     return quality.duplicate_locations(_table(spark, data_dir, "locations"))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stored more than once, with their copies."""
     return quality.exact_duplicate_rows(_obs(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: int = 2) -> DataFrame:
+    """Raw rows loaded more than max_delay_days after their day."""
     return quality.late_arrivals(_obs(spark, data_dir), max_delay_days)
 
 
 def revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, how many distinct value versions later loads wrote."""
     return quality.revision_counts(_obs(spark, data_dir))
 
 
 def load_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, locations and late rows per load day."""
     return quality.load_volume_by_day(_obs(spark, data_dir))
 
 
 def freshness_by_location(spark: SparkSession, data_dir: str,
                           as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Newest day and load per location and the lag behind as_of."""
     return quality.freshness_by_location(_obs(spark, data_dir), as_of)
 
 
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities holding at least 1% of the raw rows."""
     return ranking.approx_heavy_cities(_obs(spark, data_dir))
 
 
 def approx_distinct_locations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct locations per observation day."""
     return ranking.approx_distinct_locations_per_day(_obs(spark, data_dir))
 
 
 def dedupe_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried calls with the same reply collapsed into one."""
     return quality.dedupe_api_responses(_responses(spark, data_dir))
 
 
 def fetch_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies per request day and HTTP status."""
     return quality.fetch_status_by_day(_responses(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streams
 
 def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table kept up to date from observations read as a stream."""
     root = run_folder(spark, "stream-current")
     streams.stream_current_observations(spark, streams.table_glob(data_dir, "observations"),
                                         f"{root}/table", f"{root}/checkpoint")
@@ -370,6 +432,7 @@ def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def streaming_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and locations per load day from observations read as a stream."""
     root = run_folder(spark, "stream-counts")
     streams.stream_load_counts(spark, streams.table_glob(data_dir, "observations"),
                                f"{root}/table", f"{root}/checkpoint")
@@ -377,6 +440,7 @@ def streaming_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 history kept up to date from observations read as a stream."""
     root = run_folder(spark, "stream-history")
     streams.stream_snapshot(spark, streams.table_glob(data_dir, "observations"),
                             f"{root}/table", f"{root}/checkpoint", source_complete=True)
@@ -384,6 +448,7 @@ def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily load run as a stream over the replies."""
     root = run_folder(spark, "stream-ingest")
     streams.stream_ingest(spark, streams.table_glob(data_dir, "api_responses"),
                           _table(spark, data_dir, "locations"),
