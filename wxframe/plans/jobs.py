@@ -223,15 +223,21 @@ def snapshot_history(spark: SparkSession, observations: DataFrame, path: str) ->
 
 
 def snapshot_restart(spark: SparkSession, observations: DataFrame, path: str,
-                     loads_per_run: int, max_runs: int | None = None) -> int:
+                     loads_per_run: int, max_runs: int | None = None,
+                     buckets: int = 64) -> int:
     """Apply the load times not yet in the history, ``loads_per_run`` at a
     time, committing history and progress together after each run.
 
-    Returns the number of runs committed by this call; a stopped call is
-    resumed by calling again."""
+    The history is kept in hash buckets of ``location_id``; a run rewrites
+    only the buckets of the locations its loads touch.  Returns the number of
+    runs committed by this call; a stopped call is resumed by calling again."""
     table = VersionedTable(spark, path)
     if not table.exists():
-        table.replace(spark.createDataFrame([], schemas.HISTORY), progress=None)
+        table.create_bucketed(schemas.HISTORY)
+
+    def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
+        return history.apply_loads(old, history.load_batches(batch))
+
     runs = 0
     while max_runs is None or runs < max_runs:
         prog = table.progress()
@@ -245,7 +251,6 @@ def snapshot_restart(spark: SparkSession, observations: DataFrame, path: str,
         batch = observations.where(F.col("loaded_at") <= F.lit(cut))
         if prog is not None:
             batch = batch.where(F.col("loaded_at") > F.lit(prog).cast("timestamp_ntz"))
-        new = history.apply_loads(table.read(), history.load_batches(batch))
-        table.replace(new.select(*schemas.HISTORY.fieldNames()), progress=cut.isoformat())
+        table.upsert_bucketed(batch, "location_id", buckets, merge, progress=cut.isoformat())
         runs += 1
     return runs
