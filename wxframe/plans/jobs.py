@@ -23,6 +23,10 @@ from wxframe.operators.current import current_observations, upsert_latest
 from wxframe.sources import payloads, requests, staging_csv
 from wxframe.sources.tables import VersionedTable
 
+# Hash buckets of tables that increments upsert into; raise it with the table
+# size so that a bucket stays a few hundred megabytes.
+DEFAULT_BUCKETS = 16
+
 RAW_COLUMNS = ("location_id", "city", "date", "temp_max", "temp_min", "temp_mean",
                "precipitation", "response_id")
 
@@ -100,7 +104,7 @@ def fetch_and_ingest(spark: SparkSession, locations: DataFrame, daily_variables:
 
 def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
                        table_path: str, rejects_path: str, step_days: float = 30.0,
-                       max_steps: int | None = None, buckets: int = 64) -> int:
+                       max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
     """Run the daily load over replies in ``requested_at`` order, one
     increment of ``step_days`` at a time.
 
@@ -224,7 +228,7 @@ def snapshot_history(spark: SparkSession, observations: DataFrame, path: str) ->
 
 def snapshot_restart(spark: SparkSession, observations: DataFrame, path: str,
                      loads_per_run: int, max_runs: int | None = None,
-                     buckets: int = 64) -> int:
+                     buckets: int = DEFAULT_BUCKETS) -> int:
     """Apply the load times not yet in the history, ``loads_per_run`` at a
     time, committing history and progress together after each run.
 

@@ -194,15 +194,18 @@ class VersionedTable:
         def write(data_path):
             counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
             out = df.withColumn(BUCKET, bucket_of(key, buckets)).observe(
-                counter, F.count(F.lit(1)).alias("rows"))
+                counter, F.count(F.lit(1)).alias("rows"),
+                F.collect_set(BUCKET).alias("buckets"))
             # one writer task per bucket keeps a bucket in few files
             out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
-            rows = self._observed_rows(counter, data_path)
-            # the bucket folders written, from the partition values of the new
-            # folder (a file listing plus footers, no data read)
-            found = [] if rows == 0 else [
-                r[0] for r in self.spark.read.parquet(data_path).select(BUCKET).distinct()
-                .collect()]
+            try:
+                metrics = counter.get
+                rows, found = metrics["rows"], list(metrics["buckets"])
+            except Exception:
+                # no metrics when every task had empty input: read the folder
+                back = self.spark.read.parquet(data_path)
+                rows = back.count()
+                found = [r[0] for r in back.select(BUCKET).distinct().collect()]
             written["paths"] = [f"{data_path}/{BUCKET}={b}" for b in sorted(found)]
             return rows
 

@@ -24,12 +24,9 @@ from wxframe import schemas
 from wxframe.operators import history
 from wxframe.operators.current import clean_measures, merge_latest, upsert_latest
 from wxframe.sources import payloads
+from wxframe.plans.jobs import DEFAULT_BUCKETS
 from wxframe.sources.tables import VersionedTable
 
-# Hash buckets of a streamed table: a micro-batch rewrites only the buckets
-# holding the locations it touches.
-DEFAULT_BUCKETS = 64
-
 
 def table_glob(data_dir: str, name: str) -> str:
     """A path for the file stream source that matches exactly the table
