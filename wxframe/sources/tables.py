@@ -180,6 +180,8 @@ class VersionedTable:
             return self._commit(lambda data_path: 0, progress, keep=paths,
                                 schema=T.StructType.fromJson(json.loads(last["schema_json"])),
                                 new_paths=lambda data_path: [])
+        if any(_BUCKET_DIR.search(p) is None for p in paths):
+            raise ValueError(f"{self.path} is not bucketed; create it with create_bucketed")
         keep = [p for p in paths if int(_BUCKET_DIR.search(p).group(1)) not in touched]
         redo = [p for p in paths if p not in keep]
         schema = T.StructType.fromJson(json.loads(last["schema_json"]))
