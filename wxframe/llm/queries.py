@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import quality_rules, url_filter
+from wxframe.llm import packing, quality_rules, token_counts, url_filter
+from wxframe.llm.tokens import tokenizer_path
 from wxframe.sources.tables import read_input
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -32,3 +33,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
     judged = url_filter.filter_urls(pages, labelled, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with those over 512 tokens marked."""
+    return token_counts.count_tokens(read_input(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_input(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
