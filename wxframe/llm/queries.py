@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import packing, quality_rules, token_counts, url_filter
+from wxframe.llm import html_text, packing, quality_rules, token_counts, url_filter
 from wxframe.llm.tokens import tokenizer_path
 from wxframe.sources.tables import read_input
 
@@ -43,3 +43,8 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(read_input(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, comments and other extras."""
+    return html_text.extract_text(read_input(spark, data_dir, "pages"))
