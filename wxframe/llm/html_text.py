@@ -303,8 +303,7 @@ def lay_out(paragraphs: list[str], rng: random.Random) -> str:
     before, after = (rng.sample(x, rng.randint(1, len(x))) for x in (before, after))
     inside = rng.choice([[], [], [rng.choice(before + after)]])
     mark = "data-main=1"
-    # a single paragraph, or one of a word or two, is main text as well
-    paragraphs = paragraphs[:rng.choice([1, 2, 5, len(paragraphs)])]
+    # a paragraph of a word or two is main text as well
     shown = [p if rng.random() < 0.7 else " ".join(p.split()[:rng.randint(1, 6)]) for p in paragraphs]
     main = [f"<{t} {mark}>{html.escape(p)}</{t}>" for p in shown
             for t in rng.choices(["p", "li", "blockquote", "div", "h2"], [20, 1, 1, 2, 2])]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import html_text, packing, quality_rules, token_counts, url_filter
+from wxframe.llm import html_text, near_duplicates, packing, quality_classifier, quality_rules, token_counts, url_filter
 from wxframe.llm.tokens import tokenizer_path
 from wxframe.sources.tables import read_input
 
@@ -48,3 +48,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without menus, notices, comments and other extras."""
     return html_text.extract_text(read_input(spark, data_dir, "pages"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Expected grade of every document: toxic, poor or good; only good ones are kept."""
+    documents = read_input(spark, data_dir, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    labels = read_input(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    model = quality_classifier.fit_model(documents.join(labels, "doc_id").select("text", "grade"))
+    return quality_classifier.grade_documents(documents if docs is None else docs, model)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and survivor of every document whose 4-word shingles overlap by 80 % or more."""
+    return near_duplicates.group_near_duplicates(read_input(spark, data_dir, "documents"), size=4)
