@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import html_text, language_model, near_duplicates, packing, quality_classifier, quality_rules, token_counts, url_filter
+from wxframe.llm import html_text, language_model, near_duplicates, packing, quality_classifier, quality_rules, repeated_text, token_counts, url_filter
 from wxframe.llm.tokens import tokenizer_path
 from wxframe.sources.tables import read_input
 
@@ -68,3 +68,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a tenth is held out of training by its id's checksum."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     return language_model.score_texts(read_input(spark, data_dir, "documents"), held_out)
+
+
+def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat elsewhere in strings of 200 bytes, and a hash of the rest."""
+    return repeated_text.report_repeats(read_input(spark, data_dir, "documents"))
