@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import html_text, language_model, near_duplicates, packing, quality_classifier, quality_rules, repeated_text, token_counts, url_filter
+from wxframe.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    token_counts,
+    url_filter,
+)
 from wxframe.llm.tokens import tokenizer_path
 from wxframe.sources.tables import read_input
 
@@ -73,3 +84,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of every document repeat elsewhere in strings of 200 bytes, and a hash of the rest."""
     return repeated_text.report_repeats(read_input(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its number of edits."""
+    return decontamination.find_passages(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
