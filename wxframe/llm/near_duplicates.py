@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.llm.joins import keep_listed
 from wxframe.llm.tokens import CACHE_ENTRIES, text_bytes
 from wxframe.session import storage_root
 
@@ -129,7 +130,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                                              ["node", "shingles"])
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi").mapInArrow(
+    full = keep_listed(docs.select("doc_id", "text"), nodes).mapInArrow(
         sets, "node long, shingles array<long>")
     side = {x: full.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"}
     both = F.size(F.array_intersect("sa", "sb"))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.llm.joins import keep_listed
 from wxframe.llm.tokens import text_bytes
 from wxframe.session import storage_root
 
@@ -159,8 +160,9 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         "row", "first", "last", F.lit(True).alias("sure"))
     run = F.struct("first", "last")
     by_row = repeated.union(compared).groupBy("row").agg(
-        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(~F.col("sure"), run)).alias("open"))
-    touched = docs.select("row", "text").join(by_row, "row").checkpoint()
+        F.collect_list(F.when(F.col("sure"), run)).alias("runs"),
+        F.collect_list(F.when(~F.col("sure"), run)).alias("open")).checkpoint()
+    touched = keep_listed(docs.select("row", "text"), by_row.select("row")).join(by_row, "row").checkpoint()
 
     windows = _windows(touched, length)
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
