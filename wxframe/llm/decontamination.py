@@ -135,7 +135,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.06
     """doc_id, item_id, edits and position of each benchmark item found in a document.
 
     An item is found if any 128 bytes of it (or all, if shorter) lie in the text with at
-    most ``max_edits`` edits per byte; case and white space do not count.  position is
+    most ``max_edits`` edits per byte; the case of A-Z and white space do not count.  position is
     about where, in the text with single spaces.  Items of under 32 bytes say too little
     and are not searched.  NULL texts hold nothing; repeated rows are reported each.  The
     documents are read once per ``BLOCK_BYTES`` of benchmark text, without a shuffle.

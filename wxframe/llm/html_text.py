@@ -166,7 +166,7 @@ def blocks_of(root: Node) -> tuple[list[Node], np.ndarray]:
 class BoostedTrees:
     """Gradient-boosted regression trees for a yes-or-no label, on binned features."""
 
-    def __init__(self, trees: int = 30, depth: int = 4, rate: float = 0.3, bins: int = 32):
+    def __init__(self, trees: int = 40, depth: int = 5, rate: float = 0.3, bins: int = 32):
         self.trees, self.depth, self.rate, self.bins = trees, depth, rate, bins
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
@@ -300,8 +300,8 @@ def lay_out(paragraphs: list[str], rng: random.Random) -> str:
     after = [extra("footer div", ATTRIBUTE_GROUPS[2], rng.choice(["text", "links"])),
              extra("aside div", ATTRIBUTE_GROUPS[4], rng.choice(["links", "p"])),
              extra("section div", ATTRIBUTE_GROUPS[6], "p"), extra("div ul", ATTRIBUTE_GROUPS[8], "links")]
-    before, after = (rng.sample(x, rng.randint(1, len(x))) for x in (before, after))
-    inside = rng.choice([[], [], [rng.choice(before + after)]])
+    before, after = (rng.sample(x, rng.randint(0, len(x))) for x in (before, after))
+    inside = rng.choice([[], [], rng.sample(before + after, min(1, len(before + after)))])
     mark = "data-main=1"
     # a paragraph of a word or two is main text as well
     shown = [p if rng.random() < 0.7 else " ".join(p.split()[:rng.randint(1, 6)]) for p in paragraphs]
@@ -318,7 +318,7 @@ def lay_out(paragraphs: list[str], rng: random.Random) -> str:
     return f"<html><head></head><body {mark}>{body}</body></html>"
 
 
-def train(pages: list[str], layouts: int = 800, seed: int = 7) -> BoostedTrees:
+def train(pages: list[str], layouts: int = 1600, seed: int = 7) -> BoostedTrees:
     """Trees fitted on ``layouts`` training pages made from the paragraphs of ``pages``."""
     rng = random.Random(seed)
     texts = []

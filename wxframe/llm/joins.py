@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 MOST_BROADCAST = 1_000_000
 
 
+def sent_if_small(df: DataFrame, most: int) -> DataFrame:
+    """``df``, marked to go to all executors if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def keep_listed(df: DataFrame, keys: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
     """Rows of ``df`` whose key is in ``keys``, a table of one column of distinct integers.
 
     The keys are counted first.  Up to ``most`` of them are sent to all executors, so
     ``df`` is not shuffled; beyond that both sides are.
     """
-    few = keys.limit(most + 1).count() <= most
-    return df.join(F.broadcast(keys) if few else keys, keys.columns[0], "left_semi")
+    return df.join(sent_if_small(keys, most), keys.columns[0], "left_semi")

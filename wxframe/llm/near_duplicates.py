@@ -8,7 +8,7 @@ registers are compared: first by the likelihood of their overlap, then on their
 full sets.
 
 Texts with equal sets count once.  In a band's bucket every text is first compared
-with the bucket's smallest id, and after that only texts of different groups with each
+with the most central one, and after that only texts of different groups with each
 other, so a large group needs few comparisons and no link is lost.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.llm.joins import keep_listed
+from wxframe.llm.joins import keep_listed, sent_if_small
 from wxframe.llm.tokens import CACHE_ENTRIES, text_bytes
 from wxframe.session import storage_root
 
@@ -36,6 +36,8 @@ BLOCK = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 # Estimates from this many registers are off by 0.2 once in 10^15 pairs.
 ESTIMATE_SLACK = 0.2
+# So many sketches take about 30 MB.
+MOST_SKETCHES = 50_000
 
 
 class Shingler(dict):
@@ -181,22 +183,29 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     width = 2 * ROWS
     buckets = classes.select("node", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last")
-    members = buckets.join(shared.select("bucket", "a"), "bucket").checkpoint()
-    first = members.filter("node > a").select("a", F.col("node").alias("b")).distinct()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = buckets.join(shared, "bucket").checkpoint()
+    # the text that shares most with the others, such as the original of many edited copies, links most of them
+    shares = members.groupBy("node").agg(F.sum("n").alias("shares"))
+    centres = members.join(shares, "node").groupBy("bucket").agg(F.max(F.struct("shares", "node"))["node"].alias("a"))
+    members = members.select("bucket", "node").join(centres, "bucket").checkpoint()
+    first = members.filter("node <> a").select(
+        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     links = _verified(_likely(first, classes, least).checkpoint(), docs, size, percent).checkpoint()
 
-    # what the smallest ids did not connect is compared across groups
+    # what the centres did not connect is compared across groups
     groups = connected_components(links)
     placed = members.select("bucket", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("bucket")
-    placed = placed.join(mixed, "bucket", "left_semi")
+    placed = placed.join(mixed, "bucket", "left_semi").checkpoint()
     one, other = (placed.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
     across = one.join(other, "bucket").filter("ca < cb").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    more = _verified(_likely(across, classes, least).checkpoint(), docs, size, percent)
+    # few texts are left; sending their sketches saves a copy of both sketches for each pair
+    left = classes.join(placed.select("node").distinct(), "node", "left_semi").checkpoint()
+    more = _verified(_likely(across, sent_if_small(left, MOST_SKETCHES), least).checkpoint(), docs, size, percent)
     groups = connected_components(links.union(more))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select(

@@ -50,7 +50,7 @@ class OrdinalModel:
     @classmethod
     def fit(cls, rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
             epochs: int = 8, rate: float = 0.1, penalty: float = 1e-2, seed: int = 3) -> OrdinalModel:
-        """Stochastic gradient steps with per-weight rates; rare grades count as much as common ones."""
+        """Stochastic gradient steps with per-weight rates; rare grades count for more than their number."""
         weights, squares = np.zeros(1 << HASH_BITS), np.full(1 << HASH_BITS, 1e-2)
         # the gaps between thresholds stay positive as exponentials
         gaps = np.zeros(n_grades - 1)
