@@ -75,3 +75,12 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def trim_space(c: str | Column) -> Column:
     """The text without leading and trailing white space of any script."""
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+
+
+def moment(value):
+    """A naive datetime as a ``timestamp_ntz`` column.
+
+    ``F.lit(datetime)`` would make a zoned timestamp from the Python process's
+    time zone, which shifts the bound where that differs from the session's.
+    """
+    return F.lit(value.isoformat()).cast("timestamp_ntz")

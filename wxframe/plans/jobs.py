@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe import schemas
+from wxframe.functions.columns import moment
 from wxframe.operators import analytics, forecast, history, quality, reports
 from wxframe.operators.current import current_observations, upsert_latest
 from wxframe.sources import payloads, requests, staging_csv
@@ -133,8 +134,8 @@ def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations:
         if lower >= bounds["hi"]:
             break
         upper = min(lower + step, bounds["hi"])
-        batch = api_responses.where((F.col("requested_at") > F.lit(lower))
-                                    & (F.col("requested_at") <= F.lit(upper)))
+        batch = api_responses.where((F.col("requested_at") > moment(lower))
+                                    & (F.col("requested_at") <= moment(upper)))
         def put(old, new):
             return old.join(new.select("response_id"), "response_id", "left_anti").unionByName(new)
 
@@ -252,7 +253,7 @@ def snapshot_restart(spark: SparkSession, observations: DataFrame, path: str,
                .agg(F.max("loaded_at").alias("cut")).first()["cut"])
         if cut is None:
             break
-        batch = observations.where(F.col("loaded_at") <= F.lit(cut))
+        batch = observations.where(F.col("loaded_at") <= moment(cut))
         if prog is not None:
             batch = batch.where(F.col("loaded_at") > F.lit(prog).cast("timestamp_ntz"))
         table.upsert_bucketed(batch, "location_id", buckets, merge, progress=cut.isoformat())

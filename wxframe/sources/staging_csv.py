@@ -20,8 +20,9 @@ CSV_COLUMNS = ("date", "temp_max", "temp_mean", "precipitation", "city")
 # differently, so files are read in this order and then selected by name.
 CSV_SCHEMA = schemas.STAGING_CSV
 
-# One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted field with doubled quotes inside, or
+# unquoted text.  The possessive loops keep long fields off the regex stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 # A decimal number: optional sign, digits with an optional fraction.
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -47,7 +48,8 @@ def parse_staging_lines(staging_lines: DataFrame) -> DataFrame:
     fields to every line."""
     line = F.regexp_replace(F.col("line"), "\r$", "")
     df = staging_lines.withColumn("_line", line)
-    df = df.withColumn("_f", F.regexp_extract_all(F.col("_line"), F.lit(_FIELD), 1))
+    df = df.withColumn("_f", F.regexp_extract_all(
+        F.concat(F.lit(","), F.col("_line")), F.lit(_FIELD), 1))
     f = [_unquote(F.get(F.col("_f"), i)) for i in range(5)]
     nums_ok = _is_number_field(f[1]) & _is_number_field(f[2]) & _is_number_field(f[3])
     status = (F.when((F.col("_line") == "") | (F.col("_line") == HEADER), F.lit("skip"))

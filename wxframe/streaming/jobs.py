@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe import schemas
+from wxframe.functions.columns import moment
 from wxframe.operators import history
 from wxframe.operators.current import clean_measures, merge_latest, upsert_latest
 from wxframe.sources import payloads
@@ -156,8 +157,8 @@ def stream_snapshot(spark: SparkSession, source: str, table_path: str, checkpoin
         newest = rows.agg(F.max("loaded_at")).first()[0]
         if newest is None:
             return
-        complete = rows.where(F.col("loaded_at") < F.lit(newest))
-        pending = rows.where(F.col("loaded_at") == F.lit(newest))
+        complete = rows.where(F.col("loaded_at") < moment(newest))
+        pending = rows.where(F.col("loaded_at") == moment(newest))
         hist = history.apply_loads(table.read("history"), history.load_batches(complete))
         table.replace_parts({"history": hist.select(*history.HISTORY_COLS), "pending": pending},
                             progress={"batch_id": batch_id})
