@@ -163,10 +163,14 @@ def blocks_of(root: Node) -> tuple[list[Node], np.ndarray]:
     return nodes, features
 
 
+# Pulls the values of small leaves to zero.
+SHRINK = 5
+
+
 class BoostedTrees:
     """Gradient-boosted regression trees for a yes-or-no label, on binned features."""
 
-    def __init__(self, trees: int = 40, depth: int = 5, rate: float = 0.3, bins: int = 32):
+    def __init__(self, trees: int = 30, depth: int = 4, rate: float = 0.2, bins: int = 32):
         self.trees, self.depth, self.rate, self.bins = trees, depth, rate, bins
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
@@ -184,7 +188,7 @@ class BoostedTrees:
                 if not own.any():
                     continue
                 g, h = gradient[own], weight[own]
-                value[node] = g.sum() / (h.sum() + 1)
+                value[node] = g.sum() / (h.sum() + SHRINK)
                 if node >= len(feature):
                     continue
                 best = self._split(binned[own], g, h)
@@ -198,11 +202,11 @@ class BoostedTrees:
         return self
 
     def _split(self, binned: np.ndarray, g: np.ndarray, h: np.ndarray) -> tuple[int, int] | None:
-        best, choice = 1e-3 + g.sum() ** 2 / (h.sum() + 1), None
+        best, choice = 1e-3 + g.sum() ** 2 / (h.sum() + SHRINK), None
         for f, edges in enumerate(self.edges):
             left_g = np.bincount(binned[:, f], g, len(edges) + 1).cumsum()[:-1]
             left_h = np.bincount(binned[:, f], h, len(edges) + 1).cumsum()[:-1]
-            gain = left_g ** 2 / (left_h + 1) + (g.sum() - left_g) ** 2 / (h.sum() - left_h + 1)
+            gain = left_g ** 2 / (left_h + SHRINK) + (g.sum() - left_g) ** 2 / (h.sum() - left_h + SHRINK)
             if len(gain) and gain.max() > best:
                 best, choice = gain.max(), (f, int(gain.argmax()))
         return choice
@@ -318,7 +322,7 @@ def lay_out(paragraphs: list[str], rng: random.Random) -> str:
     return f"<html><head></head><body {mark}>{body}</body></html>"
 
 
-def train(pages: list[str], layouts: int = 1600, seed: int = 7) -> BoostedTrees:
+def train(pages: list[str], layouts: int = 800, seed: int = 8) -> BoostedTrees:
     """Trees fitted on ``layouts`` training pages made from the paragraphs of ``pages``."""
     rng = random.Random(seed)
     texts = []
