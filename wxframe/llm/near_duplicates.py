@@ -15,8 +15,11 @@ other, so a large group needs few comparisons and no link is lost.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, REGISTERS, np.uint6
 ESTIMATE_SLACK = 0.2
 # So many sketches take about 30 MB.
 MOST_SKETCHES = 50_000
+# Sets compared in one place hold about so many shingles; each text counts for some more.
+BLOCK_SHINGLES, TEXT_SHINGLES = 1 << 18, 256
 
 
 class Shingler(dict):
@@ -122,8 +127,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return sized.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(likely, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets overlap by ``percent`` or more."""
+def _full_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """node and shingles of each text in ``pairs``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
@@ -132,14 +137,61 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                                              ["node", "shingles"])
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = keep_listed(docs.select("doc_id", "text"), nodes).mapInArrow(
-        sets, "node long, shingles array<long>")
+    return keep_listed(docs.select("doc_id", "text"), nodes).mapInArrow(sets, "node long, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets overlap by ``percent`` or more."""
+    full = _full_sets(docs, pairs, size)
     side = {x: full.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"}
     both = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(side["a"], "a").join(side["b"], "b").filter(
         100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b").distinct()
 
 
+def _verified_in_blocks(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Like ``_verified``, for many pairs of few texts.
+
+    ``texts`` has node, n_shingles and near, which similar texts mostly share.  Texts are laid
+    into blocks by ``near``, large groups into several, and a set is sent once for each pair of
+    blocks instead of once for each pair of texts.
+    """
+    weight = F.sum(F.col("n_shingles") + TEXT_SHINGLES) / BLOCK_SHINGLES
+    parts = texts.groupBy("near").agg((F.floor(weight) + 1).alias("parts"))
+    blocks = texts.agg(F.coalesce(F.floor(weight), F.lit(0)) + 1).first()[0]
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    block = texts.join(parts, "near").select("node", F.pmod(F.xxhash64("near", part), F.lit(blocks)).alias("block"))
+    side = {x: block.select(F.col("node").alias(x), F.col("block").alias(f"block_{x}")) for x in "ab"}
+    placed = pairs.join(side["a"], "a").join(side["b"], "b").select(
+        F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high"), "a", "b").checkpoint()
+    sets = placed.select(F.col("low").alias("one"), F.col("high").alias("other"), F.explode(F.array("a", "b")).alias("node"))
+    sets = sets.distinct().join(_full_sets(docs, pairs, size), "node")
+
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        rows = sets.column("shingles").combine_chunks()
+        ends = rows.offsets.to_numpy()
+        names, flat = np.unique(rows.values.to_numpy(), return_inverse=True)
+        where = defaultdict(list)       # a repeated doc_id has several texts
+        for i, node in enumerate(sets.column("node").to_pylist()):
+            where[node].append(flat[ends[i]:ends[i + 1]])
+        marked, linked = np.zeros(len(names), bool), []
+        pairs = pairs.select(["a", "b"]).sort_by("a")
+        for a, some in groupby(zip(*(pairs.column(c).to_pylist() for c in "ab"), strict=True), itemgetter(0)):
+            others = [b for _, b in some]
+            for mine in where[a]:
+                marked[mine] = True
+                for b in others:
+                    for other in where[b]:
+                        both = np.count_nonzero(marked[other])
+                        if 100 * both >= percent * (len(mine) + len(other) - both):
+                            linked.append((a, b))
+                marked[mine] = False
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
+
+    return placed.groupBy("low", "high").cogroup(sets.groupBy("one", "other")).applyInArrow(
+        compare, "a long, b long").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) of every node in ``edges`` (a, b).
 
@@ -187,25 +239,30 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     members = buckets.join(shared, "bucket").checkpoint()
     # the text that shares most with the others, such as the original of many edited copies, links most of them
     shares = members.groupBy("node").agg(F.sum("n").alias("shares"))
-    centres = members.join(shares, "node").groupBy("bucket").agg(F.max(F.struct("shares", "node"))["node"].alias("a"))
-    members = members.select("bucket", "node").join(centres, "bucket").checkpoint()
+    centres = members.join(shares, "node").groupBy("bucket").agg(F.max(F.struct("shares", "node")).alias("centre"))
+    members = members.select("bucket", "node").join(centres, "bucket").withColumn("a", F.col("centre.node")).checkpoint()
     first = members.filter("node <> a").select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     links = _verified(_likely(first, classes, least).checkpoint(), docs, size, percent).checkpoint()
 
     # what the centres did not connect is compared across groups
     groups = connected_components(links)
-    placed = members.select("bucket", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low < high").select("bucket")
-    placed = placed.join(mixed, "bucket", "left_semi").checkpoint()
-    one, other = (placed.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    across = one.join(other, "bucket").filter("ca < cb").select(
+    placed = members.join(groups, "node", "left").select(
+        "bucket", "node", "centre", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components")).filter(
+        "components > 1").select("bucket", "main")
+    placed = placed.join(mixed, "bucket").checkpoint()
+    # of two texts of different groups, one at least is outside the bucket's main group
+    one = placed.select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"))
+    other = placed.filter("component <> main").select("bucket", "main", F.col("node").alias("b"), F.col("component").alias("cb"))
+    across = one.join(other, "bucket").filter("ca <> cb and (ca = main or a < b)").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     # few texts are left; sending their sketches saves a copy of both sketches for each pair
-    left = classes.join(placed.select("node").distinct(), "node", "left_semi").checkpoint()
-    more = _verified(_likely(across, sent_if_small(left, MOST_SKETCHES), least).checkpoint(), docs, size, percent)
+    near = placed.groupBy("node").agg(F.max("centre")["node"].alias("near"))
+    left = classes.join(near, "node").checkpoint()
+    likely = _likely(across, sent_if_small(left, MOST_SKETCHES), least).checkpoint()
+    more = _verified_in_blocks(likely, left.select("node", "near", "n_shingles"), docs, size, percent)
     groups = connected_components(links.union(more))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select(
