@@ -4,14 +4,15 @@ A good reply is a JSON object whose ``daily`` object holds parallel arrays:
 ``time`` (ISO dates) and one array per requested variable.  Decoding stays in
 Spark's JSON functions, which run in the JVM on every executor:
 
-* ``json_object_keys`` is NULL for text that is not a complete JSON object,
-  which catches empty, HTML and cut-off bodies;
-* ``from_json`` with STRING fields returns each member's raw JSON text, so a
-  member can be checked for being an array before it is typed;
+* one typed ``from_json`` pass serves every body of the expected types;
+* the body is read once more inside an array and inside an object, which both
+  fail or grow if anything follows the body's own object;
+* other bodies are parsed as ``variant``, whose members keep their JSON types;
 * ``arrays_zip`` lines the typed arrays up by position and ``posexplode``
   emits a row per position.
 
-Rules are checked in a fixed order and a reply gets the first one it breaks.
+A measure that is not a number gives NULL at its position.  Rules are checked
+in a fixed order and a reply gets the first one it breaks.
 """
 
 from __future__ import annotations
@@ -32,13 +33,14 @@ REQUIRED_ARRAYS = {
 # Returned only when the request asked for it.
 OPTIONAL_ARRAYS = {"temperature_2m_min": "temp_min"}
 
-REASONS = ("http_status", "not_json", "no_daily", "missing_array", "ragged_arrays", "bad_date")
-
-_RAW_DAILY = ", ".join(f"{k} STRING" for k in (*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS))
 _TYPED_BODY = ("daily struct<time: array<string>, "
                + ", ".join(f"{k}: array<double>" for k in list(REQUIRED_ARRAYS)[1:])
                + ", temperature_2m_min: array<double>>, _corrupt_record string")
 _MEASURE_ARRAYS = list(REQUIRED_ARRAYS)[1:] + list(OPTIONAL_ARRAYS)
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
+           "allowNonNumericNumbers": "false"}
+# What schema_of_variant calls a JSON number.
+_NUMBER = "^(BIGINT|DOUBLE|DECIMAL)"
 
 
 # One ISO date followed by a comma or the end of the joined text.
@@ -78,39 +80,49 @@ def parse_responses(api_responses: DataFrame) -> DataFrame:
     """Adds ``reason`` (NULL for an accepted reply) and the typed arrays.
 
     Fast path: one typed ``from_json`` pass.  A body it parses without a
-    corrupt record is classified from the typed arrays alone.  Only bodies it
-    cannot type (not JSON, cut off, a member of an unexpected type) take the
-    slow path, which inspects the raw text member by member; ``CASE WHEN``
-    evaluates that branch for those rows only."""
+    corrupt record, and that holds nothing else, is classified from the typed
+    arrays alone.  Other bodies take the slow path, which looks at the JSON
+    type of each member; ``CASE WHEN`` evaluates that branch for those rows
+    only."""
     body = F.col("body")
-    df = api_responses.withColumn(
-        "_p", F.from_json(body, _TYPED_BODY, {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    fast = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+    in_array = F.concat(F.lit("["), body, F.lit("]"))
+    in_object = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    df = api_responses.withColumn("_p", F.from_json(body, _TYPED_BODY, _STRICT)).withColumn(
+        "_fast", F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+        & F.coalesce(F.json_array_length(in_array) == 1, F.lit(False))
+        & F.json_object_keys(in_object).isNotNull())
+    fast = F.col("_fast")
     d = F.col("_p.daily")
     keys = (*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS)
     fast_reason = _array_rules({k: d[k].isNotNull() for k in keys},
                                {k: F.size(d[k]) for k in keys}, d["time"])
 
-    # slow path over the raw member texts
-    daily_txt = F.from_json(body, "daily STRING")["daily"]
-    raw = F.from_json(daily_txt, _RAW_DAILY)
-    raw_len = {k: F.json_array_length(raw[k]) for k in keys}
-    slow_time = F.from_json(raw["time"], "array<string>")
-    slow_reason = (F.when(F.json_object_keys(body).isNull(), F.lit("not_json"))
-                   .when(F.json_object_keys(daily_txt).isNull(), F.lit("no_daily"))
-                   .otherwise(_array_rules({k: raw_len[k].isNotNull() for k in keys},
-                                           raw_len, slow_time)))
-
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
+    # slow path over typed members
+    parsed = F.try_parse_json(in_array)
+    alone = F.try_parse_json(in_object).isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    is_object = F.try_variant_get(parsed, "$[0]", "map<string,variant>").isNotNull()
+    has_daily = F.try_variant_get(parsed, "$[0].daily", "map<string,variant>").isNotNull()
+    members = {k: F.try_variant_get(parsed, f"$[0].daily.{k}", "array<variant>") for k in keys}
+    slow_time = F.try_variant_get(parsed, "$[0].daily.time", "array<string>")
+    slow_reason = (F.when(~F.coalesce(alone & is_object, F.lit(False)), F.lit("not_json"))
+                   .when(~has_daily, F.lit("no_daily"))
+                   .otherwise(_array_rules({k: m.isNotNull() for k, m in members.items()},
+                                           {k: F.size(m) for k, m in members.items()}, slow_time)))
+
+    def number(element):
+        return F.when(F.schema_of_variant(element).rlike(_NUMBER),
+                      F.try_variant_get(element, "$", "double"))
+
+    reason = (F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_status"))
               .when(fast & d.isNull(), F.lit("no_daily"))
               .when(fast, fast_reason)
               .otherwise(slow_reason))
     typed = {"time": F.when(fast, d["time"]).otherwise(slow_time)}
     for k in _MEASURE_ARRAYS:
-        typed[k] = F.when(fast, d[k]).otherwise(F.from_json(raw[k], "array<double>"))
+        typed[k] = F.when(fast, d[k]).otherwise(F.transform(members[k], number))
     return (df.withColumn("reason", reason)
             .withColumns({f"_a_{k}": v for k, v in typed.items()})
-            .drop("_p"))
+            .drop("_p", "_fast"))
 
 
 def payload_rejects(api_responses: DataFrame) -> DataFrame:
