@@ -29,6 +29,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("progress", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 # Column and folder name of the hash bucket in bucketed tables.
@@ -156,9 +157,10 @@ class VersionedTable:
         return self._commit(lambda data_path: 0, None, schema=schema,
                             new_paths=lambda data_path: [])
 
-    def replace_bucketed(self, df: DataFrame, key: str, buckets: int, progress=None) -> dict:
-        """Write ``df`` hash-bucketed by ``key`` as the next version."""
-        return self._commit_buckets(df, key, buckets, keep=[], progress=progress)
+    def rebucket(self, key: str, buckets: int) -> dict:
+        """Rewrite the whole table in another number of buckets, for a table
+        that has outgrown its own."""
+        return self._commit_buckets(self.read(), key, buckets, keep=[], progress=self.progress())
 
     def upsert_bucketed(self, incoming: DataFrame, key: str, buckets: int, merge,
                         progress=None) -> dict:
@@ -169,10 +171,19 @@ class VersionedTable:
         buckets, given their old rows.  The new version lists the untouched
         bucket folders of the previous version plus the rewritten ones, so
         the cost of a small batch does not grow with the table, and the
-        switch is still one commit."""
+        switch is still one commit.  ``buckets`` counts for the first rows;
+        later calls keep the table's own number (see :meth:`rebucket`)."""
         last = self.last_commit()
         if last is None:
             raise FileNotFoundError(f"no committed version in {self.path}; create it first")
+        buckets = last["buckets"] or buckets
+        incoming = incoming.persist()      # read for its buckets, then merged
+        try:
+            return self._upsert(last, incoming, key, buckets, merge, progress)
+        finally:
+            incoming.unpersist()
+
+    def _upsert(self, last: dict, incoming: DataFrame, key: str, buckets: int, merge, progress) -> dict:
         touched = {r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()}
         paths = list(last["data_paths"])
         if not touched:
@@ -198,8 +209,8 @@ class VersionedTable:
             out = df.withColumn(BUCKET, bucket_of(key, buckets)).observe(
                 counter, F.count(F.lit(1)).alias("rows"),
                 F.collect_set(BUCKET).alias("buckets"))
-            # one writer task per bucket keeps a bucket in few files
-            out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
+            # a bucket lies in few files; a large one is split over several tasks
+            out.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(data_path)
             try:
                 metrics = counter.get
                 rows, found = metrics["rows"], list(metrics["buckets"])
@@ -212,10 +223,10 @@ class VersionedTable:
             return rows
 
         return self._commit(write, progress, keep=keep, schema=df.schema,
-                            new_paths=lambda data_path: written["paths"])
+                            new_paths=lambda data_path: written["paths"], buckets=buckets)
 
     def _commit(self, write, progress, keep: list[str] | None = None, schema=None,
-                new_paths=None) -> dict:
+                new_paths=None, buckets: int | None = None) -> dict:
         last = self.last_commit()
         version = 0 if last is None else last["version"] + 1
         data_path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -228,6 +239,7 @@ class VersionedTable:
             "progress": None if progress is None else json.dumps(progress),
             "committed_at": datetime.now(timezone.utc).replace(tzinfo=None),
             "schema_json": None if schema is None else schema.json(),
+            "buckets": buckets or (last["buckets"] if last and keep else None),
         }
         (self.spark.createDataFrame([record], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
