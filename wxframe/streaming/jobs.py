@@ -93,36 +93,27 @@ def stream_load_counts(spark: SparkSession, source: str, table_path: str, checkp
                        max_files: int | None = None, until_done: bool = True,
                        buckets: int = DEFAULT_BUCKETS):
     """Rows and distinct locations per load day, from observations read as a
-    stream.  A streaming aggregate keeps one counter per (load day, location)
-    in the checkpointed state store, with no watermark, so no row is dropped
-    as late; each micro-batch upserts the counters it changed."""
+    stream.  Each micro-batch is counted per load day and location and added to
+    the stored counters, so no streaming state grows with the days, and no row
+    is dropped as late.  A batch is added once, as its id commits with it."""
     table = VersionedTable(spark, table_path)
     if not table.exists():
         table.create_bucketed(schemas.struct(("load_day", schemas.T.DateType()),
                                              ("location_id", schemas.T.LongType()),
                                              ("rows", schemas.T.LongType())))
-    counts = (_source(spark, source, schemas.OBSERVATIONS, max_files)
-              .groupBy(F.to_date("loaded_at").alias("load_day"), "location_id")
-              .agg(F.count(F.lit(1)).alias("rows")))
+    key = ["load_day", "location_id"]
 
-    def merge(old: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = old.join(changed.select("load_day", "location_id"),
-                        ["load_day", "location_id"], "left_anti")
-        return kept.unionByName(changed)
+    def merge(old: DataFrame, counted: DataFrame) -> DataFrame:
+        return old.unionByName(counted).groupBy(*key).agg(F.sum("rows").alias("rows"))
 
     def apply(batch: DataFrame, batch_id: int):
         if _committed(table, batch_id):
             return
-        table.upsert_bucketed(batch, "location_id", buckets, merge,
-                              progress={"batch_id": batch_id})
+        counted = batch.groupBy(F.to_date("loaded_at").alias("load_day"), "location_id").agg(
+            F.count(F.lit(1)).alias("rows"))
+        table.upsert_bucketed(counted, "location_id", buckets, merge, progress={"batch_id": batch_id})
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    if until_done:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
+    return _run(_source(spark, source, schemas.OBSERVATIONS, max_files), apply, checkpoint, until_done)
 
 
 def load_counts_result(spark: SparkSession, table_path: str) -> DataFrame:
