@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from wxframe.operators import analytics, forecast, history, quality, ranking, reports
+from wxframe.operators import analytics, forecast, history, quality, ranking, reports, series
 from wxframe.operators.current import CURRENT_OBSERVATIONS_SQL
 from wxframe.plans import catalog
 from wxframe.sources import requests
@@ -59,6 +59,11 @@ CASES = {
                              False),
     "forecast_accuracy": (catalog.forecast_accuracy, reports.FORECAST_ACCURACY_SQL, False),
     "interval_coverage": (catalog.interval_coverage, reports.INTERVAL_COVERAGE_SQL, False),
+    "consolidate_locations": (catalog.consolidate_locations, series.CONSOLIDATE_LOCATIONS_SQL, False),
+    "clean_daily_series": (catalog.clean_daily_series, series.CLEAN_DAILY_SERIES_SQL, False),
+    "spatial_outliers": (catalog.spatial_outliers, series.SPATIAL_OUTLIERS_SQL, False),
+    "snapshot_key_collisions": (catalog.snapshot_key_collisions, quality.SNAPSHOT_KEY_COLLISIONS_SQL, False),
+    "forecast_interval_width": (catalog.forecast_interval_width, reports.FORECAST_INTERVAL_WIDTH_SQL, False),
     "detect_changes": (catalog.detect_changes, history.DETECT_CHANGES_SQL_TEMPLATE.format(
         t1=catalog.CHANGE_T1, t2=catalog.CHANGE_T2, num_days=90), False),
     "snapshot_history": (catalog.snapshot_history, history.SNAPSHOT_HISTORY_SQL, False),

@@ -27,14 +27,16 @@ KEY = ("location_id", "date")
 
 
 def merge_latest(df: DataFrame, key=KEY, stamp: str = "loaded_at",
-                 values=("city",) + MEASURES) -> DataFrame:
+                 values=("city",) + MEASURES, extra=()) -> DataFrame:
     """Per ``key``, merge the rows with the latest ``stamp`` by each value's
-    largest non-null value.  Returns ``key + values + stamp``."""
+    largest non-null value.  Returns ``key + values + stamp``, then the named
+    aggregates in ``extra`` over all rows of the key."""
     key, values = list(key), list(values)
     latest = [F.max(F.struct(F.col(stamp).alias("s"), F.col(v).alias("v"))).alias(v)
               for v in values]
-    merged = df.groupBy(*key).agg(*latest, F.max(stamp).alias(stamp))
-    return merged.select(*key, *[F.col(f"{v}.v").alias(v) for v in values], stamp)
+    merged = df.groupBy(*key).agg(*latest, F.max(stamp).alias(stamp), *extra)
+    return merged.select(*key, *[F.col(f"{v}.v").alias(v) for v in values],
+                         *merged.columns[len(key) + len(values):])
 
 
 def clean_measures(observations: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import null_safe_differs
-from wxframe.operators.current import KEY, clean_measures, merge_latest
+from wxframe.operators.current import KEY, clean_measures
 
 # The columns whose change opens a new version.
 CHECK_COLS = ("temp_mean", "precipitation")
@@ -78,33 +78,33 @@ def apply_loads(history: DataFrame, batches: DataFrame) -> DataFrame:
     return closed.unionByName(_versions(seq))
 
 
-def table_at(observations: DataFrame, t, num_days: int = 90) -> DataFrame:
-    """The raw table as a full refresh of a trailing ``num_days`` window at
-    time ``t`` leaves it: rows loaded by ``t`` for dates in the window, merged
-    per key from their latest load."""
+def in_table_at(t, num_days: int = 90):
+    """Whether the raw table holds a row after a full refresh of a trailing
+    ``num_days`` window at time ``t``: loaded by then, for a day in the window."""
     ts = F.lit(t).cast("timestamp_ntz")
     day = F.to_date(ts)
-    rows = observations.where((F.col("loaded_at") <= ts)
-                              & F.col("date").between(F.date_sub(day, num_days), day))
-    return merge_latest(clean_measures(rows))
+    return (F.col("loaded_at") <= ts) & F.col("date").between(F.date_sub(day, num_days), day)
 
 
 def detect_changes(observations: DataFrame, t1, t2, num_days: int = 90) -> DataFrame:
     """Label each key of the table at ``t1`` or ``t2`` new, absent, changed
-    or unchanged by the checked columns."""
-    a = table_at(observations, t1, num_days).select(
-        *KEY, *[F.col(c).alias(f"a_{c}") for c in CHECK_COLS], F.lit(True).alias("in_a"))
-    b = table_at(observations, t2, num_days).select(
-        *KEY, *[F.col(c).alias(f"b_{c}") for c in CHECK_COLS], F.lit(True).alias("in_b"))
-    j = a.join(b, list(KEY), "full_outer")
+    or unchanged by the checked columns.
+
+    One scan and one aggregate: each checked column keeps its value from the
+    latest load that either time had seen."""
+    seen = {"a": in_table_at(t1, num_days), "b": in_table_at(t2, num_days)}
+    rows = clean_measures(observations.where(seen["a"] | seen["b"]))
+    latest = [F.max(F.when(at, F.struct("loaded_at", c)))[c].alias(f"{x}_{c}")
+              for x, at in seen.items() for c in CHECK_COLS]
+    keys = rows.groupBy(*KEY).agg(*latest, *[F.bool_or(at).alias(f"in_{x}") for x, at in seen.items()])
     differs = F.lit(False)
     for c in CHECK_COLS:
         differs = differs | null_safe_differs(F.col(f"a_{c}"), F.col(f"b_{c}"))
-    change = (F.when(F.col("in_a").isNull(), F.lit("new"))
-              .when(F.col("in_b").isNull(), F.lit("absent"))
+    change = (F.when(~F.col("in_a"), F.lit("new"))
+              .when(~F.col("in_b"), F.lit("absent"))
               .when(differs, F.lit("changed"))
               .otherwise(F.lit("unchanged")))
-    return j.select(*KEY, change.alias("change"))
+    return keys.select(*KEY, change.alias("change"))
 
 
 def history_as_of(history: DataFrame, t) -> DataFrame:

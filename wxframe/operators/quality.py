@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.columns import null_safe_differs, trim_space
+from wxframe.functions.columns import concat_key, null_safe_differs, trim_space
 from wxframe.operators.current import KEY, clean_measures
 
 TEMPERATURES = ("temp_max", "temp_min", "temp_mean")
@@ -111,6 +111,16 @@ def exact_duplicate_rows(observations: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def snapshot_key_collisions(observations: DataFrame) -> DataFrame:
+    """Text keys (city directly followed by the date) that stand for more than
+    one location and day, where a history keyed by text would mix series."""
+    pairs = observations.groupBy(concat_key("city", "date").alias("snapshot_key"), *KEY).agg(
+        F.count(F.lit(1)).alias("n"))
+    return (pairs.where(F.col("snapshot_key").isNotNull()).groupBy("snapshot_key")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.sum("n").alias("row_count"))
+            .where(F.col("pairs") >= 2))
+
+
 def late_arrivals(observations: DataFrame, max_delay_days: int = 2) -> DataFrame:
     delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
     return (observations.select("location_id", "date", "loaded_at", delay.alias("delay_days"))
@@ -154,16 +164,13 @@ def freshness_by_location(observations: DataFrame, as_of) -> DataFrame:
 
 def dedupe_api_responses(api_responses: DataFrame) -> DataFrame:
     """One row per group of identical replies: the earliest response (then
-    the smallest id) and the group size.  Two hash aggregates: ties on the
-    request time resolve first, so ``min_by`` in the second is exact."""
-    same = ["location_id", "start_date", "end_date", "http_status", "body"]
-    per_time = api_responses.groupBy(*same, "requested_at").agg(
-        F.min("response_id").alias("response_id"), F.count(F.lit(1)).alias("n"))
-    return (per_time.groupBy(*same)
-            .agg(F.min_by("response_id", "requested_at").alias("response_id"),
-                 F.min("requested_at").alias("requested_at"),
-                 F.sum("n").alias("copies"))
-            .select("response_id", "location_id", "requested_at", "start_date", "end_date",
+    the smallest id) and the group size.  Groups are keyed by a digest of the
+    body, so each task sends a body once however often it was repeated."""
+    same = ["location_id", "start_date", "end_date", "http_status"]
+    earliest = F.min(F.struct(F.isnull("requested_at").alias("unknown"), "requested_at", "response_id"))
+    return (api_responses.groupBy(*same, F.sha2("body", 256).alias("digest"))
+            .agg(earliest.alias("e"), F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))
+            .select("e.response_id", "location_id", "e.requested_at", "start_date", "end_date",
                     "http_status", "body", "copies"))
 
 
@@ -246,6 +253,14 @@ SELECT location_id, city, date, temp_max, temp_min, temp_mean, precipitation, lo
 FROM observations GROUP BY ALL HAVING count(*) >= 2
 """
 
+SNAPSHOT_KEY_COLLISIONS_SQL = """
+WITH p AS (
+  SELECT city || strftime(date, '%Y-%m-%d') AS snapshot_key, location_id, date, count(*) AS n
+  FROM observations WHERE city IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT snapshot_key, count(*) AS pairs, CAST(sum(n) AS BIGINT) AS row_count
+FROM p GROUP BY 1 HAVING count(*) >= 2
+"""
+
 LATE_ARRIVALS_SQL = """
 SELECT location_id, date, loaded_at, CAST(CAST(loaded_at AS DATE) - date AS INTEGER) AS delay_days
 FROM observations WHERE CAST(loaded_at AS DATE) - date > 2

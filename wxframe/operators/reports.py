@@ -90,7 +90,7 @@ def forecast_report_wide(current: DataFrame, forecasts: DataFrame, cities) -> Da
     return (_final_with_city(current, forecasts)
             .withColumn("listed", listed)
             .where(F.col("listed"))
-            .orderBy(F.col("da").desc())
+            .orderBy(F.col("da").desc(), "location_id")
             .select(*WIDE_COLUMNS))
 
 
@@ -107,7 +107,7 @@ def forecast_report_long(current: DataFrame, forecasts: DataFrame, cities) -> Da
                    .otherwise(F.coalesce(is_listed, F.lit(False))))
             .withColumn("city", F.coalesce("city", "listed_city"))
             .select(*LONG_COLUMNS))
-    return rows.distinct().orderBy(F.col("da").desc())
+    return rows.distinct().orderBy(F.col("da").desc(), "location_id")
 
 
 def candidate_locations(observations: DataFrame, cities) -> DataFrame:
@@ -148,6 +148,21 @@ def interval_coverage(current: DataFrame, model_forecasts: DataFrame) -> DataFra
             .withColumn("coverage", F.col("covered") / F.col("pairs")))
 
 
+def forecast_interval_width(current: DataFrame, model_forecasts: DataFrame) -> DataFrame:
+    """Per location and target, the stored intervals' mean width beside the
+    later errors and the share of actuals inside, to see whether the bounds
+    suit each series."""
+    a, low, high = F.col("actual"), F.col("lower_bound"), F.col("upper_bound")
+    usable = F.lit(True)
+    for c in ("forecast", "lower_bound", "upper_bound"):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
+    return (forecast_actual_pairs(current, model_forecasts).where(usable)
+            .groupBy("location_id", "target")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg(high - low).alias("mean_width"),
+                 F.avg(F.abs(F.col("forecast") - a)).alias("mae"),
+                 F.avg(a.between(low, high).cast("double")).alias("coverage")))
+
+
 def reconcile_payloads_with_table(decoded: DataFrame, current: DataFrame) -> DataFrame:
     """Compare the daily load's rows with the current table per key:
     'only_payload', 'only_table', 'equal' (all of temp_max, temp_mean and
@@ -260,6 +275,15 @@ SELECT target, count(*) AS pairs,
 FROM pairs WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL GROUP BY target
 """
 
+FORECAST_INTERVAL_WIDTH_SQL = CURRENT_ROWS_CTE + _PAIRS_CTE + """
+SELECT location_id, target, count(*) AS pairs, avg(upper_bound - lower_bound) AS mean_width,
+       avg(abs(forecast - actual)) AS mae,
+       count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) / count(*) AS coverage
+FROM pairs
+WHERE NOT isnan(forecast) AND NOT isnan(lower_bound) AND NOT isnan(upper_bound)
+GROUP BY location_id, target
+"""
+
 # The final table with new trend forecasts in place of stored ones.
 FORECAST_AND_REPORT_SQL = CURRENT_ROWS_CTE + FIT_BODY_CTE + """,
 stored AS (

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.operators import analytics, forecast, history, quality, ranking, reports
+from wxframe.operators import analytics, forecast, history, quality, ranking, reports, series
 from wxframe.operators.current import current_observations
 from wxframe.plans import jobs
 from wxframe.session import run_folder
@@ -232,6 +232,12 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _table(spark, data_dir, "model_forecasts"))
 
 
+def forecast_interval_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width of stored intervals beside later errors per location and target."""
+    return reports.forecast_interval_width(_cur(spark, data_dir),
+                                           _table(spark, data_dir, "model_forecasts"))
+
+
 # ------------------------------------------------------------------ history
 
 def detect_changes(spark: SparkSession, data_dir: str, t1=CHANGE_T1, t2=CHANGE_T2,
@@ -281,6 +287,13 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                              f"{root}/raw", f"{root}/rejects").table
 
 
+def append_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log with the rows of every accepted reply appended once."""
+    return jobs.append_daily_loads(spark, _obs(spark, data_dir), _responses(spark, data_dir),
+                                   _table(spark, data_dir, "locations"),
+                                   run_folder(spark, "raw-log")).table
+
+
 def decode_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per accepted reply and array position."""
     return payloads.decode_daily_payloads(_responses(spark, data_dir))
@@ -375,6 +388,27 @@ def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_locations(_table(spark, data_dir, "locations"))
 
 
+def consolidate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places registered twice merged into one series each, stored."""
+    return jobs.consolidate_locations(spark, _table(spark, data_dir, "locations"),
+                                      _obs(spark, data_dir), run_folder(spark, "places")).table
+
+
+def clean_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day per location, without impossible values, short gaps filled."""
+    return series.clean_daily_series(_cur(spark, data_dir))
+
+
+def spatial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum temperatures far from the median of nearby locations."""
+    return series.spatial_outliers(_cur(spark, data_dir), _table(spark, data_dir, "locations"))
+
+
+def snapshot_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text keys of the history that stand for several locations and days."""
+    return quality.snapshot_key_collisions(_obs(spark, data_dir))
+
+
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows stored more than once, with their copies."""
     return quality.exact_duplicate_rows(_obs(spark, data_dir))

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from wxframe import schemas
 from wxframe.functions.columns import moment
-from wxframe.operators import analytics, forecast, history, quality, reports
-from wxframe.operators.current import current_observations, upsert_latest
+from wxframe.operators import analytics, forecast, history, quality, reports, series
+from wxframe.operators.current import clean_measures, current_observations, upsert_latest
 from wxframe.sources import payloads, requests, staging_csv
 from wxframe.sources.tables import VersionedTable
 
-# Hash buckets of tables that increments upsert into; raise it with the table
-# size so that a bucket stays a few hundred megabytes.
+# Hash buckets of new tables that increments upsert into.  A table keeps its own
+# number; VersionedTable.rebucket raises it as the table grows.
 DEFAULT_BUCKETS = 16
 
 RAW_COLUMNS = ("location_id", "city", "date", "temp_max", "temp_min", "temp_mean",
@@ -80,6 +80,41 @@ def daily_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataF
     return result
 
 
+def append_daily_loads(spark: SparkSession, observations: DataFrame, api_responses: DataFrame,
+                       locations: DataFrame, log_path: str) -> LoadResult:
+    """Append the rows of every accepted reply to the raw log, which starts as
+    ``observations`` and keeps all earlier loads.
+
+    Replies already in the log are left out before they are parsed, so
+    appending them again adds nothing.  Earlier rows are not rewritten, and a
+    failed append leaves the log as it was.  ``rows`` is the number appended."""
+    log = VersionedTable(spark, log_path)
+    columns = schemas.RAW_LOG.fieldNames()
+    if not log.exists():
+        log.replace(observations.withColumn("response_id", F.lit(None).cast("long")).select(*columns))
+    logged = log.read().where(F.col("response_id").isNotNull()).select("response_id").distinct()
+    new = api_responses.join(logged, "response_id", "left_anti")
+    cities = locations.groupBy("location_id").agg(F.max("city").alias("city"))
+    rows = (payloads.decode_daily_payloads(new, keep=("location_id", "requested_at"))
+            .join(cities, "location_id", "left")
+            .withColumnRenamed("requested_at", "loaded_at"))
+    commit = log.append(rows.select(*columns))
+    return LoadResult(log.read(), commit["rows"], commit["version"])
+
+
+def consolidate_locations(spark: SparkSession, locations: DataFrame, observations: DataFrame,
+                          root: str) -> LoadResult:
+    """Merge places registered twice: stores which location became which, the
+    catalogue with one row per place, and the observations as one series per
+    place, which are returned."""
+    canonical = store_table(spark, f"{root}/canonical", series.canonical_locations(locations)).table
+    moved = canonical.where(F.col("location_id") != F.col("canonical_id")).select("location_id")
+    store_table(spark, f"{root}/locations", locations.join(moved, "location_id", "left_anti")
+                .dropDuplicates(["location_id"]))
+    merged = series.consolidate_observations(clean_measures(observations), canonical, locations)
+    return store_table(spark, f"{root}/observations", merged)
+
+
 def fetch_and_ingest(spark: SparkSession, locations: DataFrame, daily_variables: DataFrame,
                      as_of, transport, root: str, num_days: int = 90,
                      partitions: int = 8) -> LoadResult:

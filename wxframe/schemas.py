@@ -50,6 +50,9 @@ RAW_TABLE = struct(("location_id", _L), ("city", _S), ("date", _DT), ("temp_max"
 RAW_TABLE_STAMPED = struct(*[(f.name, f.dataType) for f in RAW_TABLE.fields],
                            ("requested_at", _TS))
 
+# The log that keeps every load: observations with the reply each row came from.
+RAW_LOG = struct(*[(f.name, f.dataType) for f in OBSERVATIONS.fields], ("response_id", _L))
+
 # The raw table the standalone CSV loader replaces, in the table's column order.
 CSV_RAW_TABLE = struct(("city", _S), ("date", _DT), ("temp_max", _D), ("temp_mean", _D),
                        ("precipitation", _D))

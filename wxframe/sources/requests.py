@@ -5,7 +5,7 @@ the HTTP calls inside ``mapInPandas`` on the executors, so the number of
 partitions bounds the number of concurrent requests and no reply passes
 through the driver.  The transport is a parameter: production passes
 :func:`http_transport`, tests pass a function that replays stored replies.
-Replies should be stored (see :func:`wxframe.plans.jobs.store_replies`) before
+Replies should be stored (see :func:`wxframe.plans.jobs.fetch_and_ingest`) before
 they are decoded, so that a retried task does not fetch again.
 """
 
