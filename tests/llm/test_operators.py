@@ -183,6 +183,28 @@ def test_quality_counts_and_cutoffs(spark, docs, texts, empty):
     assert quality_rules.judge_quality(empty, labels).count() == 0
 
 
+def test_junk_is_rejected_in_languages_with_few_labels(spark):
+    rng = random.Random(8)
+    plain = [(i, " ".join(rng.choices(["some", "plain", "words", "of", "long", "prose"], k=30)), ["en", "de", "fr"][i % 3])
+             for i in range(3000)]
+    # made-up junk, also in a language without any label
+    junk = [(5000 + i, text + " ###$$$%%%", lang) for i, (_, text, _) in enumerate(plain[:40])
+            for lang in [["en", "de", "fr", "es"][i % 4]]]
+    labels = spark.createDataFrame([(i, i < 5000) for i, _, _ in plain + junk], "doc_id long, good boolean")
+    rows = quality_rules.judge_quality(spark.createDataFrame(plain + junk, SCHEMA), labels).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == {i for i, _, _ in plain}
+
+
+def test_common_cutoffs_spare_a_language_that_differs(spark):
+    # German words are longer here, and its 20 labels are too few for cutoffs of its own
+    sizes = [("en", 5)] * 20000 + [("de", 12)] * 20
+    good = spark.createDataFrame([(lang, 100, 100 * size, 0, 0, 0) for lang, size in sizes],
+                                 ["stratum", *quality_rules.MEASURE_COUNTS])
+    cutoffs = {r.stratum: r.word_length for r in quality_rules.fit_cutoffs(good).collect()}
+    assert cutoffs == {"en": 500, "de": 1000, None: 500}
+
+
 @pytest.mark.parametrize("k, n, rate", [(0, 50, 0.05), (3, 900, 0.01), (80, 20000, 0.005)])
 def test_binomial_tail_is_exact(spark, k, n, rate):
     exact = sum(math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)

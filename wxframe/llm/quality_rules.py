@@ -4,8 +4,9 @@ Each text gets a few counts: symbols, repeated lines, repeated passages, word
 lengths.  Fixed rules reject texts that are too short or mostly repetition.
 Further cutoffs come from labelled documents: per stratum and measure, the
 strictest cutoff is taken for which an exact binomial test shows that it rejects
-at most a given share of good documents.  The test level is divided by the
-number of strata and measures, so all cutoffs hold together.
+at most a given share of good documents.  Strata with too few labels for that take
+cutoffs tested on the good documents of all strata.  The test level is divided by the
+number of tests, so all cutoffs hold together.
 
 Everything is DataFrame or SQL work in the JVM.
 """
@@ -33,6 +34,8 @@ MEASURES = {
     "word_length": lambda: F.col("word_chars") / F.col("n_words"),
 }
 
+MEASURE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, not at each use."""
@@ -107,28 +110,37 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def fit_cutoffs(good: DataFrame, max_rejected: float = 0.01, error: float = 0.05) -> DataFrame:
-    """Per stratum, the highest allowed bin of each measure.
-
-    ``good`` has ``stratum`` and the text counts of documents labelled good.  With
-    probability ``1 - error``, in no stratum do the measures together reject more
-    than ``max_rejected`` of the good documents.  A stratum with too few labels to
-    show that gets no cutoff.
+    """Per stratum, the highest allowed bin of each measure; the row without stratum is for all others.
+
+    ``good`` has ``stratum`` (not NULL) and the text counts of documents labelled good.
+    With probability ``1 - error``, the measures together reject at most ``max_rejected``
+    of the good documents in each stratum with enough labels to show that, and of those
+    of all strata by the common cutoffs.  The other strata take the common cutoffs, raised
+    where these would reject too many of the stratum's own labelled documents.  Only if
+    all labels together are too few is there no cutoff.
     """
-    measured = good.select("stratum", F.explode(F.map_from_arrays(
-        F.array(*map(F.lit, MEASURES)), F.array(*[_bin(m()) for m in MEASURES.values()])))
+    measured = good.select(F.explode(F.array("stratum", F.lit(None))).alias("stratum"), *MEASURE_COUNTS).select(
+        "stratum", F.explode(F.map_from_arrays(
+            F.array(*map(F.lit, MEASURES)), F.array(*[_bin(m()) for m in MEASURES.values()])))
         .alias("measure", "bin"))
     counts = measured.groupBy("stratum", "measure", "bin").count()
     group = Window.partitionBy("stratum", "measure")
     above = group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
     rate = max_rejected / len(MEASURES)
-    strata = good.select("stratum").distinct().agg(F.count("*").alias("strata"))
+    # a single stratum is the same as all together, which is one test
+    tests = good.agg(F.count_distinct("stratum").alias("n")).select(F.when(F.col("n") > 1, F.col("n") + 1).otherwise(1))
     judged = counts.select(
         "stratum", "measure", "bin",
         F.coalesce(F.sum("count").over(above), F.lit(0)).cast("double").alias("rejected"),
         F.sum("count").over(group).cast("double").alias("n"))
-    level = F.lit(error / len(MEASURES)) / strata.scalar()
-    passed = judged.filter(binomial_tail(F.col("rejected"), F.col("n"), rate) <= level)
-    return passed.groupBy("stratum").pivot("measure", list(MEASURES)).agg(F.min("bin"))
+    level = F.lit(error / len(MEASURES)) / tests.scalar()
+    passed = binomial_tail(F.col("rejected"), F.col("n"), rate) <= level
+    limits = judged.groupBy("stratum", "measure").agg(
+        F.min(F.when(passed, F.col("bin"))).alias("shown"),
+        F.min(F.when(F.col("rejected") <= rate * F.col("n"), F.col("bin"))).alias("seen"))
+    common = F.max(F.when(F.col("stratum").isNull(), F.col("shown"))).over(Window.partitionBy("measure"))
+    return limits.withColumn("common", common).groupBy("stratum").pivot("measure", list(MEASURES)).agg(F.min(
+        F.coalesce("shown", F.when(F.col("common").isNotNull(), F.greatest("common", "seen")))))
 
 
 def _bin(value: Column) -> Column:
@@ -153,9 +165,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     known_good = labels.filter("good").select("doc_id").distinct()
     cutoffs = fit_cutoffs(counts.filter(~F.col("base_failed")).join(known_good, "doc_id", "left_semi"),
                           max_rejected, error)
+    common = cutoffs.filter("stratum is null").select(F.struct(*MEASURES).alias("common"))
     within = F.lit(True)
     for name, measure in MEASURES.items():
-        within &= F.coalesce(_bin(measure()) <= F.col(name), F.lit(True))
-    return counts.join(cutoffs, "stratum", "left").select(
+        within &= F.coalesce(_bin(measure()) <= F.coalesce(F.col(name), F.col("common")[name]), F.lit(True))
+    return counts.join(cutoffs, "stratum", "left").join(common, F.lit(True), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & within).alias("kept"))
