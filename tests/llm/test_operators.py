@@ -139,6 +139,21 @@ def test_benchmark_passages_are_found_with_edits(spark, texts, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_quotes_are_found_wherever_they_start():
+    rng = random.Random(3)
+    items = [decontamination.normalized(some_text(rng, 70).encode()) for _ in range(8)]
+    around = [decontamination.normalized(some_text(rng, 80).encode()) for _ in range(2)]
+    passages = decontamination.Passages(list(enumerate(items)), 0.06)
+    for i, item in enumerate(items):
+        for start in range(0, len(item) - 128, 5):
+            quote = item[start:start + 128]
+            assert [(x, e) for x, e, _ in passages.search(quote.join(around))] == [(i, 0)]
+            edited = quote[:20] + b"#" + quote[21:50] + quote[52:90] + b"##" + quote[90:]
+            assert [(x, e) for x, e, _ in passages.search(edited.join(around))] == [(i, 5)]
+        # half of a stretch is too little
+        assert not passages.search(item[30:94].join(around))
+
+
 def test_language_model_beats_word_counts_on_held_out_text(spark, empty):
     rng = random.Random(2)
     # each word decides the next, which counts alone cannot see

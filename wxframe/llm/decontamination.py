@@ -2,8 +2,9 @@
 
 A passage that lies in a text with at most k edits shares a minimum of its q-grams
 with it, all near one diagonal of text position minus passage position (the q-gram
-lemma).  Shared q-grams are counted in overlapping bands of diagonals; bands with
-enough of them are verified by aligning the passage within the band.
+lemma).  Shared q-grams are counted for each item in overlapping bands of diagonals.
+In bands with enough of them, every stretch of the item that shares enough is aligned
+with the text, so a quote is found wherever in the item it starts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from wxframe.llm.tokens import text_bytes
 
 Q = 8
-# Items are searched in parts of this many bytes, so a part of a long item is found too.
-PART, STEP = 128, 64
+# A stretch of this many bytes of an item is enough to find it.
+STRETCH = 128
+# So many stretches are aligned at once.
+ALIGNED = 32
 SHORTEST = 32
 TABLE_BITS = 22
 # Bytes of benchmark text that go to every task at once; a larger benchmark is searched in turns.
@@ -38,45 +41,32 @@ def grams(text: bytes) -> np.ndarray:
     return np.ndarray((max(0, len(text) - Q + 1),), "<u8", text, 0, (1,)) if len(text) >= Q else np.zeros(0, np.uint64)
 
 
-def edits_within(part: bytes, text: bytes, budget: int) -> int:
-    """Fewest edits that turn ``part`` into some substring of ``text``, or ``budget`` + 1 if more are needed.
-
-    ``text`` is the band's region, at most a few budgets longer than ``part``.
-    """
-    if part in text:
-        return 0
-    codes = np.frombuffer(text, np.uint8)
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)         # the match may start anywhere
-    for i, byte in enumerate(part, 1):
+def fewest_edits(stretches: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each row, the fewest edits that turn the stretch into some substring of its region."""
+    steps = np.arange(regions.shape[1] + 1, dtype=np.int16)
+    row = np.zeros((len(regions), len(steps)), np.int16)         # the match may start anywhere
+    for i in range(stretches.shape[1]):
         new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (codes != byte), row[1:] + 1)
-        row = np.minimum.accumulate(new - steps) + steps      # insertions run along the row
-        if row.min() > budget:
-            return budget + 1
-    return int(row.min())
+        new[:, 0] = i + 1
+        new[:, 1:] = np.minimum(row[:, :-1] + (regions != stretches[:, i, None]), row[:, 1:] + 1)
+        row = np.minimum.accumulate(new - steps, axis=1) + steps      # insertions run along the row
+    return row.min(1)
 
 
 class Passages:
-    """Parts of benchmark items and an index of their q-grams."""
+    """Benchmark items and an index of their q-grams."""
 
     def __init__(self, items: list[tuple], max_edits: float):
-        self.ids, self.parts = [], []
-        for item_id, text in items:
-            text = normalized(text)
-            if len(text) < SHORTEST:
-                continue
-            starts = [*range(0, max(1, len(text) - PART), STEP), max(0, len(text) - PART)]
-            for part in dict.fromkeys(text[s:s + PART] for s in starts):
-                self.ids.append(item_id)
-                self.parts.append(part)
-        lengths = np.array([len(p) for p in self.parts], np.int64)
+        known = [(item_id, text) for item_id, text in ((i, normalized(t)) for i, t in items) if len(text) >= SHORTEST]
+        self.ids, self.items = [i for i, _ in known], [t for _, t in known]
+        sizes = np.array([len(t) for t in self.items], np.int64)
+        self.longest = int(sizes.max(initial=0))
+        self.lengths = np.minimum(sizes, STRETCH)
         # a lower budget where the lemma would ask for no shared q-gram at all
-        self.budgets = np.minimum((lengths * max_edits).astype(np.int64), (lengths - Q) // (2 * Q))
-        self.least = lengths - Q + 1 - Q * self.budgets
-        found = [grams(p) for p in self.parts] or [np.zeros(0, np.uint64)]
-        owner = np.repeat(np.arange(len(self.parts)), lengths - Q + 1)
+        self.budgets = np.minimum((self.lengths * max_edits).astype(np.int64), (self.lengths - Q) // (2 * Q))
+        self.least = self.lengths - Q + 1 - Q * self.budgets
+        found = [grams(t) for t in self.items] or [np.zeros(0, np.uint64)]
+        owner = np.repeat(np.arange(len(self.items)), sizes - Q + 1)
         place = np.concatenate([np.arange(len(g)) for g in found])
         every = np.concatenate(found)
         order = np.argsort(every, kind="stable")
@@ -89,13 +79,13 @@ class Passages:
         return (values * MIX) >> np.uint64(64 - TABLE_BITS)
 
     def search(self, text: bytes) -> list[tuple]:
-        """(item_id, edits, position) of each item with a part in the normalized text."""
-        if not self.parts or len(text) < SHORTEST:
+        """(item_id, edits, position) of each item with a stretch in the normalized text."""
+        if not self.items or len(text) < SHORTEST:
             return []
         values = grams(text)
         hit = self.table[self._slot(values)]
         # only where enough q-grams of any passages stand close together
-        reach = PART + PART // Q
+        reach = STRETCH + STRETCH // Q
         sums = np.concatenate([[0], np.cumsum(hit)])
         ends = np.minimum(np.arange(len(hit)) + reach, len(hit))
         dense = sums[ends] - sums[:-1] >= self.least.min()
@@ -110,26 +100,59 @@ class Passages:
         times = high - low
         at = np.repeat(at, times)
         where = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        owner, diagonal = self.owner[where], at - self.place[where] + PART
+        owner, place = self.owner[where], self.place[where]
+        diagonal = at - place + self.longest
         found: dict = {}
         for shift in (0, 1):
             # bands twice as wide as any shift within the budget, at two offsets: one holds every match
             width = 4 * (self.budgets[owner] + 1)
-            band = (diagonal + shift * width // 2) // width
-            keys, counts = np.unique(owner << 40 | band, return_counts=True)
-            for key in keys[counts >= self.least[keys >> 40]].tolist():
-                part, k = key >> 40, key & ((1 << 40) - 1)
-                item, budget = self.ids[part], int(self.budgets[part])
+            band = owner << 40 | (diagonal + shift * width // 2) // width
+            order = np.argsort(band, kind="stable")
+            keys, first, counts = np.unique(band[order], return_index=True, return_counts=True)
+            for i in np.flatnonzero(counts >= self.least[keys >> 40]).tolist():
+                which, k = int(keys[i]) >> 40, int(keys[i]) & ((1 << 40) - 1)
+                item, size = self.ids[which], 4 * (int(self.budgets[which]) + 1)
                 if found.get(item, (1,))[0] == 0:
                     continue
-                size = 4 * (budget + 1)
-                start = max(0, k * size - shift * size // 2 - PART - budget)
-                region = text[start:start + size + len(self.parts[part]) + 2 * budget]
-                edits = edits_within(self.parts[part], region, budget)
-                if edits <= budget:
-                    found[item] = min(found.get(item, (edits, start)), (edits, start))
+                match = self._align(which, place[order[first[i]:first[i] + counts[i]]], text,
+                                    k * size - shift * size // 2 - self.longest, size)
+                if match:
+                    found[item] = min(found.get(item, match), match)
         return [(item, *rest) for item, rest in found.items()]
 
+    def _align(self, which: int, places: np.ndarray, text: bytes, diagonal: int, width: int) -> tuple[int, int] | None:
+        """Fewest edits of any stretch of an item on ``width`` diagonals of the text, and where; None if over budget.
+
+        ``places`` are where in the item the q-grams lie that the text has on these diagonals.
+        """
+        item, length, budget = self.items[which], int(self.lengths[which]), int(self.budgets[which])
+        shared = np.zeros(len(item) - Q + 2, np.int64)
+        shared[places + 1] = 1
+        shared = shared.cumsum()
+        counts = shared[length - Q + 1:] - shared[:len(item) - length + 1]
+        starts = np.flatnonzero(counts >= self.least[which])
+        # an edit changes at most Q q-grams, so a stretch that lacks more has more edits
+        lowest = -((counts[starts] - (length - Q + 1)) // Q)
+        order = np.argsort(lowest, kind="stable")
+        starts, lowest = starts[order], lowest[order]
+        best = (budget + 1, 0)
+        for i in range(0, len(starts), ALIGNED):
+            if lowest[i] >= best[0]:
+                break
+            some = starts[i:i + ALIGNED]
+            begin = int(some[0])
+            left = max(0, begin + diagonal - budget)
+            exact = text.find(item[begin:begin + length], left, left + width + length + 2 * budget)
+            if exact >= 0:
+                return 0, exact
+            at = (some + diagonal - budget)[:, None] + np.arange(width + length + 2 * budget)
+            codes = np.frombuffer(text, np.uint8).astype(np.int16)
+            regions = np.where((at >= 0) & (at < len(text)), codes[at.clip(0, len(text) - 1)], -1)
+            edits = fewest_edits(np.frombuffer(item, np.uint8)[some[:, None] + np.arange(length)], regions)
+            k = int(edits.argmin())
+            best = min(best, (int(edits[k]), max(0, int(some[k]) + diagonal)))
+        return best if best[0] <= budget else None
+
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.06) -> DataFrame:
     """doc_id, item_id, edits and position of each benchmark item found in a document.
