@@ -171,6 +171,16 @@ def test_language_model_beats_word_counts_on_held_out_text(spark, empty):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_learns_what_follows_each_of_many_words(spark):
+    rng = random.Random(7)
+    # 400 words with one ending, each with one word that follows it
+    chain = [" ".join(f"w{(start + i) % 400}ab" for i in range(100)) for start in (rng.randrange(400) for _ in range(4000))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(chain)], SCHEMA).coalesce(1)
+    held = [r for r in language_model.score_texts(docs, F.col("doc_id") % 10 == 0).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 1.5
+
+
 def test_grades_follow_the_labels(spark, empty):
     rng = random.Random(6)
     def graded(i: int) -> tuple:

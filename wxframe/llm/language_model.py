@@ -1,19 +1,23 @@
 """Scores texts with a log-bilinear language model trained on the corpus.
 
-Words fall into classes: the most frequent words have one each, the others share
-classes by their last letters.  A log-bilinear model predicts the class from the
-three classes before it, and the word's share of its class, counted over the
-whole corpus, gives the rest:
+Every word seen often enough has vectors of its own, so the model grows with the
+corpus.  Words of similar frequency form classes, about as many as a class has words.
+From the three words before it, a log-bilinear model predicts the class, and another
+one the word within its class:
 
-    P(word | context) = P(class | context) * P(word | class)
+    P(word | context) = P(class | context) * P(word | class, context)
 
-Each partition trains on its own texts by noise-contrastive estimation, and the
-parameters are averaged by the number of words seen.  Scoring uses batched
-matrix products and full normalisation.
+Words too rare to learn from share vectors by their last letters; their share of that
+class is counted over the whole corpus.
+
+Each partition trains on its own texts, by noise-contrastive estimation for classes and
+by the full gradient within them, and the parameters are averaged by the number of words
+seen.  Scoring uses batched matrix products and full normalisation.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -28,12 +32,14 @@ from wxframe.llm.tokens import CACHE_ENTRIES, text_bytes
 from wxframe.session import storage_root
 
 END = b""                   # ends each text; no word is empty
-OWN_CLASSES, SHARED_CLASSES = 80, 48
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+# Words seen this often have vectors of their own; the others share these classes.
+LEAST_SEEN, SHARED_CLASSES = 10, 48
 CONTEXT, WIDTH = 3, 24
 BATCH = 4096
 NOISE = 24
-# Counts of this many frequent words go to every task; the others are joined.
+# Parameters are averaged in blocks of this many numbers.
+BLOCK = 4096
+# Counts and vectors of at most this many frequent words go to every task; other counts are joined.
 FREQUENT = 200_000
 SMOOTHING = 0.1
 
@@ -67,115 +73,180 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Classes(dict):
-    """The class of each word: its own if frequent, else by its last two bytes."""
+class Words(dict):
+    """The number of each word: its own if frequent, else that of its last two bytes."""
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__((w, i) for i, w in enumerate(frequent[:OWN_CLASSES]))
+    def __init__(self, own: list[bytes]):
+        super().__init__((w, i) for i, w in enumerate(own))
+        self.own = len(own)
 
     def __missing__(self, word: bytes) -> int:
-        return OWN_CLASSES + crc32(word[-2:]) % SHARED_CLASSES
+        return self.own + crc32(word[-2:]) % SHARED_CLASSES
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray, end_class: int) -> np.ndarray:
-    """The classes before each word, a column per distance; the end class before a text's start."""
-    at = np.arange(len(classes)) - np.repeat(starts, np.diff(np.append(starts, len(classes))))
-    out = np.full((len(classes), CONTEXT), end_class)
+def first_words(counts: np.ndarray) -> np.ndarray:
+    """The first word of each class and the end, for words in order of falling count.
+
+    Classes have about equal sums of square roots of counts, so frequent words have small ones.
+    """
+    n, weight = math.isqrt(len(counts)), np.sqrt(counts).cumsum()
+    cuts = np.searchsorted(weight, weight[-1] * np.arange(n) / n) if n else []
+    return np.concatenate([np.unique(cuts), len(counts) + np.arange(SHARED_CLASSES + 1)]).astype(np.int64)
+
+
+def contexts(ids: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
+    """The words before each word, a column per distance; the end word before a text's start."""
+    at = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    out = np.full((len(ids), CONTEXT), end)
     for k in range(CONTEXT):
         inside = at > k
-        out[inside, k] = classes[np.flatnonzero(inside) - k - 1]
+        out[inside, k] = ids[np.flatnonzero(inside) - k - 1]
     return out
 
 
 class LogBilinear:
-    """Scores class c after context h as (sum_i C_i * R[h_i]) . Q[c] + b[c]."""
+    """Scores class or word x after context h as (sum_i C_i * R[h_i]) . Q[x] + b[x].
+
+    ``first`` has the first word of each class and the end; ``mass`` the count of each word.
+    """
 
-    def __init__(self, unigram: np.ndarray, parameters: np.ndarray | None = None):
-        self.log_noise = np.log(unigram).astype(np.float32)
-        self.unigram = unigram
+    def __init__(self, first: np.ndarray, mass: np.ndarray, parameters: np.ndarray | None = None):
+        self.first, words, classes = first, len(mass), len(first) - 1
+        self.class_of = np.repeat(np.arange(classes, dtype=np.int32), np.diff(first))
+        of_class = np.add.reduceat(mass, first[:-1])
+        self.unigram = of_class / of_class.sum()
+        self.log_noise = np.log(self.unigram).astype(np.float32)
         if parameters is None:
             rng = np.random.default_rng(5)
+            # words start with their share of the class in any context
             parameters = np.concatenate([
-                rng.normal(0, 0.1, CLASSES * WIDTH), rng.normal(0, 0.1, CLASSES * WIDTH),
-                np.ones(CONTEXT * WIDTH), self.log_noise])
+                rng.normal(0, 0.1, words * WIDTH), rng.normal(0, 0.1, classes * WIDTH), np.ones(CONTEXT * WIDTH),
+                self.log_noise, np.zeros(words * WIDTH), np.log(mass / of_class[self.class_of])])
         self.parameters = parameters.astype(np.float32)
-        ends = np.cumsum([CLASSES * WIDTH, CLASSES * WIDTH, CONTEXT * WIDTH])
-        r, q, c, self.b = np.split(self.parameters, ends)       # views: steps change the whole
-        self.r, self.q, self.c = r.reshape(CLASSES, WIDTH), q.reshape(CLASSES, WIDTH), c.reshape(CONTEXT, WIDTH)
+        self.r, self.q, self.c, self.b, self.word_q, self.word_b = self._split(self.parameters)
+
+    def _split(self, values: np.ndarray) -> list[np.ndarray]:
+        """Views of the parts, so that steps change the whole."""
+        words, classes = len(self.class_of), len(self.unigram)
+        ends = np.cumsum([words * WIDTH, classes * WIDTH, CONTEXT * WIDTH, classes, words * WIDTH])
+        return [x if i in (3, 5) else x.reshape(-1, WIDTH) for i, x in enumerate(np.split(values, ends))]
 
     def predict(self, context: np.ndarray) -> np.ndarray:
         return sum(self.c[k] * self.r[context[:, k]] for k in range(CONTEXT))
 
+    def _within(self, target: np.ndarray, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each class of several words: its words, the rows with one of them, and which one."""
+        order = np.argsort(classes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            low, high = self.first[classes[rows[0]]:][:2]
+            if high - low > 1:
+                yield slice(low, high), rows, target[rows] - low
+
     def log_prob(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log of the normalised probability of each target class."""
-        scores = self.predict(context) @ self.q.T + self.b
-        top = scores.max(1)
-        picked = scores[np.arange(len(target)), target] - top
-        scores -= top[:, None]
-        np.exp(scores, out=scores)
-        return picked - np.log(scores.sum(1))
-
-    def train(self, context: np.ndarray, target: np.ndarray, squares: np.ndarray, rng, rate: float = 0.05) -> None:
-        """One step of noise-contrastive estimation; the batch shares its noise words."""
-        n, noise = len(target), rng.choice(CLASSES, NOISE, p=self.unigram)
+        """Natural log of the normalised probability of each target word; of its class if words share it."""
+        h, classes = self.predict(context), self.class_of[target]
+        out = _log_softmax(h @ self.q.T + self.b, classes)
+        for words, rows, which in self._within(target, classes):
+            out[rows] += _log_softmax(h[rows] @ self.word_q[words].T + self.word_b[words], which)
+        return out
+
+    def start_training(self) -> None:
+        self.squares = np.full(len(self.parameters), 1e-9, np.float32)
+        self.square_parts = self._split(self.squares)
+
+    def _step(self, part: int, where, up: np.ndarray, rate: float = 0.05) -> None:
+        """Moves some rows of a part up, less the more they have moved."""
+        squares = self.square_parts[part][where] + up * up
+        self.square_parts[part][where] = squares
+        (self.r, self.q, self.c, self.b, self.word_q, self.word_b)[part][where] += rate * up / np.sqrt(squares)
+
+    def train(self, context: np.ndarray, target: np.ndarray, rng) -> None:
+        """One step; the batch shares its noise classes."""
+        n, noise, classes = len(target), rng.choice(len(self.unigram), NOISE, p=self.unigram), self.class_of[target]
         h = self.predict(context)
         log_k = np.float32(np.log(NOISE))
-        true = 1 / (1 + np.exp(-((h * self.q[target]).sum(1) + self.b[target] - self.log_noise[target] - log_k)))
+        true = 1 / (1 + np.exp(-((h * self.q[classes]).sum(1) + self.b[classes] - self.log_noise[classes] - log_k)))
         false = 1 / (1 + np.exp(-(h @ self.q[noise].T + self.b[noise] - self.log_noise[noise] - log_k)))
         up = (1 - true)[:, None]
-        dh = up * self.q[target] - false @ self.q[noise]
-        dq, db = _add_rows(target, up * h), np.bincount(target, up[:, 0], CLASSES)
+        dh = up * self.q[classes] - false @ self.q[noise]
+        dq, db = _add_rows(classes, up * h, len(self.q)), np.bincount(classes, up[:, 0], len(self.q))
         np.add.at(dq, noise, -(false.T @ h))
         np.add.at(db, noise, -false.sum(0))
-        dr = sum(_add_rows(context[:, k], dh * self.c[k]) for k in range(CONTEXT))
-        dc = [(dh * self.r[context[:, k]]).sum(0) for k in range(CONTEXT)]
-        step = np.concatenate([dr.ravel(), dq.ravel(), *dc, db]) / n
-        squares += step * step
-        self.parameters += (rate * step / np.sqrt(squares)).astype(np.float32)
-
-
-def _add_rows(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        for words, rows, which in self._within(target, classes):
+            some = h[rows]
+            miss = some @ self.word_q[words].T + self.word_b[words]
+            miss -= miss.max(1, keepdims=True)
+            np.exp(miss, out=miss)
+            miss /= -miss.sum(1, keepdims=True)
+            miss[np.arange(len(rows)), which] += 1
+            dh[rows] += miss @ self.word_q[words]
+            self._step(4, words, miss.T @ some / n)
+            self._step(5, words, miss.sum(0) / n)
+        # only the words of the batch move, whatever the size of the vocabulary
+        seen, at = np.unique(context.T, return_inverse=True)
+        dr = _add_rows(at.ravel(), np.concatenate([dh * self.c[k] for k in range(CONTEXT)]), len(seen))
+        dc = np.stack([(dh * self.r[context[:, k]]).sum(0) for k in range(CONTEXT)])
+        for part, where, step in ((0, seen, dr), (1, slice(None), dq), (2, slice(None), dc), (3, slice(None), db)):
+            self._step(part, where, (step / n).astype(np.float32))
+
+
+def _log_softmax(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log of the share of each row's target; changes ``scores``."""
+    scores -= scores.max(1, keepdims=True)
+    picked = scores[np.arange(len(target)), target]
+    np.exp(scores, out=scores)
+    return picked - np.log(scores.sum(1))
+
+
+def _add_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     cells = (index[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    return np.bincount(cells, rows.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
+    return np.bincount(cells, rows.ravel(), size * WIDTH).reshape(size, WIDTH)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], classes: Classes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Classes of whole texts, about a batch at a time, and where each text starts."""
+def _gathered(texts: Iterator[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of whole texts, about a batch at a time, and where each text starts."""
     parts, n = [], 0
-    for batch in batches:
-        for text in text_bytes(batch):
-            parts.append(classes.of(words_of(text)))
-            n += len(parts[-1])
-            if n >= BATCH:
-                yield np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
-                parts, n = [], 0
+    for text in texts:
+        parts.append(words.of(words_of(text)))
+        n += len(parts[-1])
+        if n >= BATCH:
+            yield np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+            parts, n = [], 0
     if parts:
         yield np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
 
 
-def train_model(texts: DataFrame, frequent: list[bytes], unigram: np.ndarray) -> LogBilinear:
+def train_model(texts: DataFrame, own: list[bytes], first: np.ndarray, mass: np.ndarray) -> LogBilinear:
     """The average of the models that the partitions train on their own texts."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, model, seen = Classes(frequent), LogBilinear(unigram), 0
-        squares, rng = np.full(len(model.parameters), 1e-6), np.random.default_rng(TaskContext.get().partitionId())
-        for ids, starts in _gathered(batches, classes):
-            before = contexts(ids, starts, classes[END])
+        words, model, seen = Words(own), LogBilinear(first, mass), 0
+        model.start_training()
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for ids, starts in _gathered((text for batch in batches for text in text_bytes(batch)), words):
+            before = contexts(ids, starts, words[END])
             order = rng.permutation(len(ids))
             for at in range(0, len(ids), BATCH):
                 some = order[at:at + BATCH]
-                model.train(before[some], ids[some], squares, rng)
+                model.train(before[some], ids[some], rng)
             seen += len(ids)
         if seen:
+            blocks = [model.parameters[i:i + BLOCK].tobytes() for i in range(0, len(model.parameters), BLOCK)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(model.parameters)), pa.int32()), pa.array(model.parameters.astype(float) * seen),
-                 pa.array(np.full(len(model.parameters), seen))], ["i", "value", "seen"])
+                [pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary()),
+                 pa.array([seen] * len(blocks), pa.int64())], ["i", "value", "seen"])
+
+    def average(block: pa.Table) -> pa.Table:
+        seen = block["seen"].to_pylist()
+        total = sum(np.frombuffer(v.as_py(), np.float32) * float(n) for v, n in zip(block["value"], seen, strict=True))
+        mean = (total / sum(seen)).astype(np.float32).tobytes()
+        return pa.table({"i": block["i"][:1], "value": pa.array([mean], pa.binary())})
 
-    mean = texts.select("text").mapInArrow(train, "i int, value double, seen long").groupBy("i").agg(
-        (F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("i")
-    return LogBilinear(unigram, mean["value"].to_numpy() if len(mean) else None)
+    blocks = texts.select("text").mapInArrow(train, "i int, value binary, seen long").groupBy("i").applyInArrow(
+        average, "i int, value binary").toArrow().sort_by("i")["value"].to_pylist()
+    return LogBilinear(first, mass, np.frombuffer(b"".join(blocks), np.float32) if blocks else None)
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -195,34 +266,36 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     frequent, n = top["word"].to_pylist(), top["n"].to_numpy()
     known = dict(zip(frequent, np.log10(n + SMOOTHING).tolist(), strict=True))
 
-    # class sizes: own classes hold one word, the others all that end alike
-    own = set(frequent[:OWN_CLASSES])
+    # what share of the tokens each own word has, and all others that end alike
+    own = frequent[:int((n >= LEAST_SEEN).sum())]
     ending = F.expr("substring(word, greatest(length(word) - 1, 1), 2)")
-    shared = counts.filter(~F.col("word").isin([F.lit(w) for w in own])) if own else counts
+    shared = counts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": pa.array(own, pa.binary())}))),
+                         "word", "left_anti")
     sizes = shared.groupBy(F.pmod(F.crc32(ending), F.lit(SHARED_CLASSES)).cast("int").alias("c")).agg(
         F.sum("n").alias("n"), F.count("*").alias("v")).collect()
-    mass = np.full(CLASSES, SMOOTHING)
+    mass = np.full(len(own) + SHARED_CLASSES, SMOOTHING)
     mass[:len(own)] += n[:len(own)]
     for c, words, different in sizes:
-        mass[OWN_CLASSES + c] += words + SMOOTHING * different
-    model = train_model(texts, frequent[:OWN_CLASSES], mass / mass.sum())
+        mass[len(own) + c] += words + SMOOTHING * different
+    model = train_model(texts, own, first_words(n[:len(own)]), mass)
     log_mass = np.log10(mass)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, row = Classes(frequent), TaskContext.get().partitionId() << 33
+        numbers, row = Words(own), TaskContext.get().partitionId() << 33
         for batch in batches:
+            shares = []
+            for ids, starts in _gathered(text_bytes(batch), numbers):
+                before = contexts(ids, starts, numbers[END])
+                log_prob = np.concatenate([model.log_prob(before[at:at + BATCH], ids[at:at + BATCH])
+                                           for at in range(0, len(ids), BATCH)])
+                shares += np.add.reduceat(log_prob / np.log(10) - log_mass[ids], starts).tolist()
             out = []
-            for text in text_bytes(batch):
+            for text, share in zip(text_bytes(batch), shares, strict=True):
                 words = words_of(text)
                 rare = Counter(w for w in words if w not in known)
-                ids = classes.of(words)
-                before, log_class = contexts(ids, np.zeros(1, int), classes[END]), 0.0
-                for at in range(0, len(ids), BATCH):
-                    log_class += float(model.log_prob(before[at:at + BATCH], ids[at:at + BATCH]).sum(dtype=float))
                 out.append((row, len(words), len(words) - rare.total(), sum(known[w] for w in words if w in known),
-                            log_class / np.log(10) - float(log_mass[ids].sum()),
-                            [{"word": w, "times": k} for w, k in rare.items()]))
+                            share, [{"word": w, "times": k} for w, k in rare.items()]))
                 row += 1
             columns = list(zip(*out, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
