@@ -196,6 +196,11 @@ def test_grades_follow_the_labels(spark, empty):
     assert quality_classifier.grade_documents(empty, model).count() == 0
 
 
+def test_repetition_shows_at_any_length():
+    # made-up junk of three words
+    assert set(quality_classifier.features(b"cheap pills now " * 200)) == set(quality_classifier.features(b"cheap pills now " * 2000))
+
+
 def test_quality_counts_and_cutoffs(spark, docs, texts, empty):
     labels = spark.createDataFrame([(i, True) for i in range(40)], "doc_id long, good boolean")
     for row in quality_rules.judge_quality(docs, labels).collect():

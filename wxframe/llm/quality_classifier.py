@@ -22,6 +22,8 @@ from wxframe.llm.tokens import text_bytes
 TOKENS = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 UPPER = re.compile(rb"[A-Z]")
 HASH_BITS = 18
+# Distinct tokens are counted in blocks of this many, as their share of a whole text falls with its length.
+BLOCK = 100
 
 
 def features(text: bytes) -> list[int]:
@@ -29,12 +31,12 @@ def features(text: bytes) -> list[int]:
     lower = text.lower()
     tokens = TOKENS.findall(lower)
     distinct = set(tokens)
-    n = len(tokens) or 1
+    in_blocks = sum(len(set(tokens[i:i + BLOCK])) for i in range(0, len(tokens), BLOCK))
     size = len(text) or 1
     marks = sum(map(len, re.findall(rb"[#*$%&|<>!]+", text)))
     lines = [x for x in lower.split(b"\n") if x]
     shares = (b"upper", len(UPPER.findall(text)) / size), (b"marks", marks / size), \
-        (b"distinct", len(distinct) / n if n < 2000 else 1), (b"same lines", 1 - len(set(lines)) / (len(lines) or 1))
+        (b"distinct", in_blocks / (len(tokens) or 1)), (b"same lines", 1 - len(set(lines)) / (len(lines) or 1))
     mask = (1 << HASH_BITS) - 1
     found = {crc32(t) & mask for t in distinct}
     found.update(crc32(b"share:%s:%d" % (name, int(10 * share))) & mask for name, share in shares)
