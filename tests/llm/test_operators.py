@@ -3,10 +3,12 @@
 All texts are made up for the tests.
 """
 
+import gc
 import hashlib
 import math
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -154,6 +156,26 @@ def test_quotes_are_found_wherever_they_start():
         assert not passages.search(item[30:94].join(around))
 
 
+def test_a_large_benchmark_is_searched_one_block_at_a_time(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [some_text(rng, 40) for _ in range(12)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(items)], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    alive, most, build = weakref.WeakSet(), [], decontamination.Passages.__init__
+
+    def counted(self, *args):
+        gc.collect()
+        alive.add(self)
+        most.append(len(alive))
+        build(self, *args)
+
+    monkeypatch.setattr(decontamination.Passages, "__init__", counted)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
+    found = decontamination.find_passages(docs, benchmark)
+    assert len(most) > 2 and max(most) == 1
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
+
+
 def test_language_model_beats_word_counts_on_held_out_text(spark, empty):
     rng = random.Random(2)
     # each word decides the next, which counts alone cannot see

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.llm.tokens import text_bytes
+from wxframe.session import storage_root
 
 Q = 8
 # A stretch of this many bytes of an item is enough to find it.
@@ -161,7 +162,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.06
     most ``max_edits`` edits per byte; the case of A-Z and white space do not count.  position is
     about where, in the text with single spaces.  Items of under 32 bytes say too little
     and are not searched.  NULL texts hold nothing; repeated rows are reported each.  The
-    documents are read once per ``BLOCK_BYTES`` of benchmark text, without a shuffle.
+    documents are read once per ``BLOCK_BYTES`` of benchmark text, without a shuffle.  With
+    several blocks, each is searched and its result stored before the next is loaded.
     """
     known = benchmark.filter("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     size = known.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -189,7 +191,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.06
 
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
-    return reduce(DataFrame.union, map(searched, range(blocks)))
+    if blocks == 1:
+        return searched(0)
+    storage_root(docs.sparkSession)
+    # a stored result does not refer to the index, so only one index is in memory
+    return reduce(DataFrame.union, (searched(block).checkpoint() for block in range(blocks)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.06) -> DataFrame:
