@@ -6,7 +6,7 @@ the session's ``spark.checkpoint.dir``, so a later stage never recomputes an ear
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import decontamination, near_duplicates, packing, queries, repeated_text
@@ -15,16 +15,24 @@ from wxframe.session import run_folder
 from wxframe.sources.tables import read_input
 
 
+def row_key() -> Column:
+    """Tells rows apart whose doc_id is NULL or repeated; only equal texts of one doc_id share a key."""
+    return F.xxhash64("doc_id", "text")
+
+
 def select_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps; rows without doc_id go."""
-    kept = queries.graded_documents(spark, sf_dir, docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents that the quality classifier keeps, judged row by row."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    kept = queries.graded_documents(spark, sf_dir, keyed).filter("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each document."""
-    kept = near_duplicates.group_near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near-duplicates; different texts of one doc_id are different documents."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    kept = near_duplicates.group_near_duplicates(keyed).filter("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(
+        ["row_key"]).select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +43,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
+    """Documents without benchmark passages, judged row by row."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    held = decontamination.find_passages(keyed, read_input(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", row_key()).join(held, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pyspark.sql import functions as F
 from wxframe.llm import (
     decontamination,
@@ -203,6 +204,23 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
     assert gain > 1.5
 
 
+def test_pipeline_stages_judge_rows_without_or_with_repeated_ids(spark, monkeypatch):
+    rng = random.Random(12)
+    a, b, c, leak = (some_text(rng, 60) for _ in range(4))
+    docs = spark.createDataFrame([(None, a, "en"), (1, b, "en"), (1, c, "en"), (1, c, "en"), (1, leak, "en"), (None, leak, "en")], SCHEMA)
+    monkeypatch.setattr(corpus_pipeline.queries, "graded_documents",
+                        lambda spark, folder, docs: docs.select("doc_id", (F.col("text") != b).alias("kept")))
+    monkeypatch.setattr(corpus_pipeline, "read_input",
+                        lambda spark, folder, name: spark.createDataFrame([(7, leak)], "item_id long, text string"))
+
+    def left(stage) -> list:
+        return sorted(r.text for r in stage(spark, docs, "").collect())
+
+    assert left(corpus_pipeline.select_good) == sorted([a, c, c, leak, leak])
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted([a, b, c, leak])
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted([a, b, c, c])
+
+
 def test_grades_follow_the_labels(spark, empty):
     rng = random.Random(6)
     def graded(i: int) -> tuple:
