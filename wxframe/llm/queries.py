@@ -11,8 +11,10 @@ from wxframe.llm import (
     language_model,
     near_duplicates,
     packing,
+    phrases,
     quality_classifier,
     quality_rules,
+    repeated_lines,
     repeated_text,
     token_counts,
     url_filter,
@@ -89,3 +91,13 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its number of edits."""
     return decontamination.find_passages(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts occur together most above chance."""
+    return phrases.find_phrases(read_input(spark, data_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to an earlier one, and a hash of the rest."""
+    return repeated_lines.report_shared_lines(read_input(spark, data_dir, "documents"))
