@@ -39,9 +39,7 @@ def docs():
             (None, "nobody else has this line"), (-5, "All rights reserved.\nAll rights reserved.")]
 
 
-@pytest.mark.parametrize("sent", [0, 1 << 20])
-def test_shared_lines_equal_a_plain_version(spark, docs, monkeypatch, sent):
-    monkeypatch.setattr(repeated_lines, "MOST_SENT", sent)
+def test_shared_lines_equal_a_plain_version(spark, docs):
     rows = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     want = sorted((d is None, d or 0, n, gone, sha256(text.encode()).hexdigest()) for d, n, gone, text in plain_drop(docs))
     got = sorted((r[0] is None, r[0] or 0, *r[1:]) for r in repeated_lines.report_shared_lines(rows).collect())

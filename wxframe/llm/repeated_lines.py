@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.llm.hash_filter import fill_filter, may_hold
-from wxframe.llm.joins import sent_if_small
 from wxframe.llm.tokens import text_bytes
 from wxframe.session import storage_root
 
@@ -33,8 +32,6 @@ SPACE = b" \t\n\x0b\x0c\r"
 RANGES, SLOTS = 256, 1 << 24
 # Hashes a task holds before it sends them.
 HELD = 1 << 22
-# So many lines to drop, at some 40 bytes each, are sent to all executors rather than shuffling the texts.
-MOST_SENT = 250_000
 
 
 def line_digests(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -124,9 +121,7 @@ def lines_to_drop(docs: DataFrame, min_chars: int = 10) -> DataFrame:
                                            F.bool_or(F.isnull("doc_id")).alias("unnumbered"))
     shared = first.filter((F.col("first") < F.col("last")) | F.col("unnumbered") & F.col("first").isNotNull())
     gone = suspects.join(shared.select("digest", "first"), "digest").filter(~F.col("doc_id").eqNullSafe(F.col("first")))
-    lines = gone.select("doc_id", "digest").distinct().checkpoint()
-    drops = lines.groupBy("doc_id").agg(F.collect_list("digest").alias("gone"))
-    return sent_if_small(drops, 0 if lines.count() > MOST_SENT else MOST_SENT)
+    return gone.groupBy("doc_id").agg(F.collect_set("digest").alias("gone"))
 
 
 def _kept(min_chars: int) -> Column:
