@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.operators import analytics, forecast, history, quality, ranking, reports, series
+from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series
 from wxframe.operators.current import current_observations
 from wxframe.plans import jobs
 from wxframe.session import run_folder
-from wxframe.sources import payloads, requests, staging_csv
+from wxframe.sources import fetching, payloads, requests, staging_csv
 from wxframe.sources.tables import read_input
 from wxframe.streaming import jobs as streams
 
@@ -238,6 +238,28 @@ def forecast_interval_width(spark: SparkSession, data_dir: str) -> DataFrame:
                                            _table(spark, data_dir, "model_forecasts"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the trend and two simple rivals at every month end, per location and target."""
+    return backtest.forecast_backtest(_cur(spark, data_dir))
+
+
+def _seasonal(spark, data_dir) -> DataFrame:
+    return jobs.seasonal_forecasts(spark, _obs(spark, data_dir), _table(spark, data_dir, "locations"),
+                                   run_folder(spark, "seasonal")).table
+
+
+def seasonal_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last four weeks as the seasonal forecaster predicts them from earlier points."""
+    return _seasonal(spark, data_dir).select("location_id", "target", F.col("ds").alias("date"), "actual",
+                                             F.col("forecast").alias("predicted"))
+
+
+def calibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last four weeks with forecasts and 95% bounds learned from past errors."""
+    return _seasonal(spark, data_dir).select("location_id", "target", F.col("ds").alias("date"), "actual", "forecast",
+                                             "lower_bound", "upper_bound")
+
+
 # ------------------------------------------------------------------ history
 
 def detect_changes(spark: SparkSession, data_dir: str, t1=CHANGE_T1, t2=CHANGE_T2,
@@ -312,6 +334,12 @@ def build_fetch_requests(spark: SparkSession, data_dir: str, as_of=FETCH_AS_OF,
                                          as_of, num_days)
 
 
+def fetch_daily(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
+    """One stored raw reply for every queued request, answered from recorded replies."""
+    queue = fetching.with_answers(_table(spark, data_dir, "archive_requests"), _table(spark, data_dir, "archive_replies"))
+    return jobs.fetch_queue(spark, queue, fetching.replay, run_folder(spark, "fetch"), max_attempts=max_attempts).table
+
+
 def upsert_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly decoded rows into the current table, the newer winning."""
     new_rows = payloads.latest_daily_rows(_responses(spark, data_dir),

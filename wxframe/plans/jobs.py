@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from wxframe import schemas
 from wxframe.functions.columns import moment
-from wxframe.operators import analytics, forecast, history, quality, reports, series
+from wxframe.operators import analytics, forecast, history, quality, reports, seasonal, series
 from wxframe.operators.current import clean_measures, current_observations, upsert_latest
-from wxframe.sources import payloads, requests, staging_csv
+from wxframe.sources import fetching, payloads, requests, staging_csv
 from wxframe.sources.tables import VersionedTable
 
 # Hash buckets of new tables that increments upsert into.  A table keeps its own
@@ -138,6 +138,20 @@ def fetch_and_ingest(spark: SparkSession, locations: DataFrame, daily_variables:
     return daily_ingest(spark, this_run, locations, f"{root}/raw", f"{root}/rejects")
 
 
+def fetch_queue(spark: SparkSession, queue: DataFrame, transport: fetching.Transport, root: str,
+                **limits) -> LoadResult:
+    """Fetch every queued request and store one raw reply for each, before anything decodes them.
+
+    Stored requests are left out, so running the job again calls only for new ones; tasks that
+    are repeated do not call for what they had stored.  ``limits`` go to
+    :func:`wxframe.sources.fetching.fetch_replies`.  ``rows`` is the number of replies added."""
+    replies = VersionedTable(spark, f"{root}/replies")
+    replies.create_if_absent(schemas.ARCHIVE_REPLY_LOG)
+    new = queue.join(replies.read().select("request_id"), "request_id", "left_anti")
+    commit = replies.append(fetching.fetch_replies(new, transport, f"{root}/journal", **limits))
+    return LoadResult(replies.read(), commit["rows"], commit["version"])
+
+
 def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
                        table_path: str, rejects_path: str, step_days: float = 30.0,
                        max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
@@ -235,6 +249,24 @@ def forecast_and_report(spark: SparkSession, observations: DataFrame, root: str,
     return store_table(spark, f"{root}/final", reports.final_forecast_table(current, fc))
 
 
+def seasonal_forecasts(spark: SparkSession, observations: DataFrame, locations: DataFrame, root: str,
+                       periods: int = 7) -> LoadResult:
+    """Train the seasonal forecaster and prove it on each series' last four weeks.
+
+    Stores the points, the sums they give, the models with their error distribution and the
+    forecasts of the days to come; returns the held-out points beside what was forecast."""
+    points = store_table(spark, f"{root}/points", seasonal.aged_points(current_observations(observations))).table
+    sums = store_table(spark, f"{root}/sums", seasonal.series_sums(points, locations)).table
+    shared = seasonal.shared_curve(sums)
+    curves = seasonal.fit_curves(sums, shared, seasonal.pull_of_places(sums, shared))
+    models = store_table(spark, f"{root}/models", curves).table
+    errors = store_table(spark, f"{root}/errors", seasonal.past_errors(points, models)).table
+    ahead = seasonal.forecast_days(seasonal.days_ahead(models, periods), models, errors, "now")
+    store_table(spark, f"{root}/forecasts", ahead)
+    proof = seasonal.forecast_days(seasonal.held_out(points), models, errors, "proof")
+    return store_table(spark, f"{root}/proof", proof)
+
+
 # ---------------------------------------------------------- transform, test
 
 def transform_and_test(spark: SparkSession, observations: DataFrame,

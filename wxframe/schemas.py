@@ -31,6 +31,12 @@ MODEL_FORECASTS = struct(("run_id", _L), ("location_id", _L), ("target", _S), ("
 DAILY_VARIABLES = struct(("variable_id", _L), ("api_name", _S), ("column_name", _S),
                          ("unit", _S), ("description", _S), ("requested_by_default", _B))
 
+ARCHIVE_REQUESTS = struct(("request_id", _L), ("location_id", _L), ("latitude", _D), ("longitude", _D),
+                          ("start_date", _S), ("end_date", _S), ("daily", _S), ("timezone", _S),
+                          ("queued_at", _TS))
+
+ARCHIVE_REPLIES = struct(("request_id", _L), ("attempt", _I), ("http_status", _I), ("body", _S))
+
 INPUTS = {
     "locations": LOCATIONS,
     "api_responses": API_RESPONSES,
@@ -38,8 +44,14 @@ INPUTS = {
     "observations": OBSERVATIONS,
     "model_forecasts": MODEL_FORECASTS,
     "daily_variables": DAILY_VARIABLES,
+    "archive_requests": ARCHIVE_REQUESTS,
+    "archive_replies": ARCHIVE_REPLIES,
 }
 
+# The stored outcome of each archive request.
+ARCHIVE_REPLY_LOG = struct(("request_id", _L), ("location_id", _L), ("attempts", _I), ("http_status", _I),
+                           ("body", _S))
+
 # The raw table the daily load replaces: one row per location and day.
 RAW_TABLE = struct(("location_id", _L), ("city", _S), ("date", _DT), ("temp_max", _D),
                    ("temp_min", _D), ("temp_mean", _D), ("precipitation", _D),
