@@ -20,11 +20,13 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxframe.llm.hash_filter import fill_filter, may_hold
 from wxframe.llm.tokens import text_bytes
-from wxframe.session import storage_root
+from wxframe.session import run_folder
 
 BYTE_VALUES = np.random.default_rng(17).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR = 0x9E3779B97F4A7C15 | 5
@@ -104,19 +106,34 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("row", "text").mapInArrow(rank, "part long, whole long, row long, first int, last int")
 
 
-def _windows(passages: DataFrame, length: int) -> DataFrame:
-    """A hash for each window that ``open`` names."""
+def _run_keys(row: np.ndarray, first: np.ndarray) -> np.ndarray:
+    key = row.view(np.uint64) * np.uint64(FACTOR) + first.astype(np.uint64)
+    key ^= key >> np.uint64(32)
+    return key * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _key_column() -> Column:
+    @F.arrow_udf("long")
+    def key(row: pa.Array, first: pa.Array) -> pa.Array:
+        return pa.array(_run_keys(row.to_numpy(), first.to_numpy()).view(np.int64))
+
+    return key("row", "first")
+
+
+def _windows(docs: DataFrame, length: int, chosen: Broadcast) -> DataFrame:
+    """A hash for each window of the runs that the filter ``chosen`` holds."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, runs in zip(batch.column("row").to_pylist(), text_bytes(batch), batch.column("open").to_pylist(),
-                                       strict=True):
-                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(TextHash(text).parts(at, at + length).view(np.int64)), pa.array(np.full(len(at), row)),
-                     pa.array(at.astype(np.int32))], ["window", "row", "at"])
+            for row, text in zip(batch.column("row").to_numpy(), text_bytes(batch), strict=True):
+                _, _, first, last = ranked_positions(text, length)
+                open_runs = may_hold(chosen.value, _run_keys(np.full(len(first), row), first))
+                if open_runs.any():
+                    at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[open_runs], last[open_runs], strict=True)])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(TextHash(text).parts(at, at + length).view(np.int64)), pa.array(np.full(len(at), row)),
+                         pa.array(at.astype(np.int32))], ["window", "row", "at"])
 
-    return passages.filter(F.size("open") > 0).select("row", "text", "open").mapInArrow(
-        hashes, "window long, row long, at int")
+    return docs.select("row", "text").mapInArrow(hashes, "window long, row long, at int")
 
 
 def _cut(touched: DataFrame, length: int) -> DataFrame:
@@ -146,28 +163,28 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     else in the corpus, the same text included.  ``docs`` has row (a unique number) and
     text.  kept_text leaves out a character that lost part of its bytes.
     """
-    storage_root(docs.sparkSession)
-    runs = _runs(docs, length)
-    shared = runs.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1").select("part")
-    live = runs.join(shared, "part", "left_semi").checkpoint()
-
+    spark = docs.sparkSession
+    kind, same_part = Window.partitionBy("part", "whole"), Window.partitionBy("part")
     # equal runs repeat as a whole; of each, one is compared with the different runs around the same part
-    kinds = live.groupBy("part", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("run"))
-    edges = kinds.groupBy("part").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("part")
-    compared = kinds.join(edges, "part", "left_semi").select("run.*", F.lit(False).alias("sure"))
-    repeated = live.join(kinds.filter("n > 1").select("part", "whole"), ["part", "whole"], "left_semi").select(
-        "row", "first", "last", F.lit(True).alias("sure"))
+    runs = _runs(docs, length).repartition("part").select(
+        "row", "first", "last", (F.count("*").over(kind) > 1).alias("sure"),
+        ((F.min(F.struct("row", "first")).over(kind) == F.struct("row", "first"))
+         & (F.min("whole").over(same_part) != F.max("whole").over(same_part))).alias("open"))
     run = F.struct("first", "last")
-    by_row = repeated.union(compared).groupBy("row").agg(
-        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(~F.col("sure"), run)).alias("open"))
-    touched = docs.select("row", "text").join(by_row, "row").checkpoint()
-
-    windows = _windows(touched, length)
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    found = windows.join(twice, "window", "left_semi").groupBy("row").agg(
-        F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("found"))
+    by_row = runs.filter("sure or open").groupBy("row").agg(
+        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(F.col("open"), F.col("first"))).alias("open"))
+    path = run_folder(spark, "repeated-text")
+    by_row.write.parquet(path)
+    by_row = spark.read.parquet(path)
+
+    compared = by_row.select("row", F.explode("open").alias("first"))
+    chosen = fill_filter(compared.select(_key_column()), compared.count())
+    repeated = _windows(docs, length, chosen).repartition("window").select(
+        "row", "at", F.count("*").over(Window.partitionBy("window")).alias("n")).filter("n > 1")
+    found = repeated.groupBy("row").agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("found"))
     none = F.array().cast("array<struct<first:int,last:int>>")
-    return _cut(touched.join(found, "row", "left").withColumn("runs", F.concat("runs", F.coalesce("found", none))), length)
+    touched = docs.select("row", "text").join(by_row.select("row", "runs"), "row").join(found, "row", "left")
+    return _cut(touched.withColumn("runs", F.concat("runs", F.coalesce("found", none))), length)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
