@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series
+from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series, skill
 from wxframe.operators.current import CURRENT_OBSERVATIONS_SQL
 from wxframe.plans import catalog
 from wxframe.sources import requests
@@ -65,6 +65,7 @@ CASES = {
     "snapshot_key_collisions": (catalog.snapshot_key_collisions, quality.SNAPSHOT_KEY_COLLISIONS_SQL, False),
     "forecast_interval_width": (catalog.forecast_interval_width, reports.FORECAST_INTERVAL_WIDTH_SQL, False),
     "forecast_backtest": (catalog.forecast_backtest, backtest.FORECAST_BACKTEST_SQL, False),
+    "forecast_skill_by_lead": (catalog.forecast_skill_by_lead, skill.FORECAST_SKILL_BY_LEAD_SQL, False),
     "detect_changes": (catalog.detect_changes, history.DETECT_CHANGES_SQL_TEMPLATE.format(
         t1=catalog.CHANGE_T1, t2=catalog.CHANGE_T2, num_days=90), False),
     "snapshot_history": (catalog.snapshot_history, history.SNAPSHOT_HISTORY_SQL, False),

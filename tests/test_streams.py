@@ -1,6 +1,7 @@
 """Streaming jobs: several micro-batches, a stop and a restart from the
 checkpoint, compared with the batch results over the whole table."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -84,7 +85,42 @@ def test_stream_snapshot_with_loads_across_batches(spark, scratch):
     stage(files[3:], watched, 4)
     streams.stream_snapshot(spark, watched, table, ck, max_files=2, source_complete=True)
     want = history.snapshot_history(read_input(spark, data_dir, "observations"))
-    assert same_rows(VersionedTable(spark, table).read("history"), want)
+    assert same_rows(streams.read_snapshot(spark, table), want)
+
+
+def test_history_survives_a_stop_between_its_two_commits(spark, scratch, monkeypatch):
+    data_dir = os.path.join(data_root(), "odd")
+    files = split_table(f"{data_dir}/observations.parquet", f"{scratch}/staged", 4, sort_by="loaded_at")
+    watched, ck, table = f"{scratch}/watched", f"{scratch}/ck", f"{scratch}/table"
+    stage(files, watched, 4)
+    replace, stops = VersionedTable.replace, []
+
+    def stop_once(self, df, progress=None):
+        if progress == {"batch_id": 1} and self.path.endswith("/pending") and not stops:
+            stops.append(progress)
+            raise RuntimeError("stopped between the commits")
+        return replace(self, df, progress)
+
+    monkeypatch.setattr(VersionedTable, "replace", stop_once)
+    with pytest.raises(Exception, match="stopped between the commits"):
+        streams.stream_snapshot(spark, watched, table, ck, max_files=1)
+    streams.stream_snapshot(spark, watched, table, ck, max_files=1, source_complete=True)
+    assert stops
+    assert same_rows(streams.read_snapshot(spark, table), history.snapshot_history(read_input(spark, data_dir, "observations")))
+
+
+def test_history_stream_rewrites_only_touched_buckets(spark, scratch):
+    from wxframe import schemas
+    day = dt.date(2025, 1, 1)
+    rows = [(i, "Alpha", day, 20.0, None, 10.0, 0.0, dt.datetime(2025, 1, 2)) for i in range(200)]     # made up for the test
+    rows += [(3, "Alpha", day, 20.0, None, 11.0, 0.0, dt.datetime(2025, 1, 3)), (4, "Alpha", day, 20.0, None, 11.0, 0.0, dt.datetime(2025, 1, 4))]
+    watched, table = f"{scratch}/watched", f"{scratch}/table"
+    paths = []
+    for part in (rows[:201], rows[201:]):
+        spark.createDataFrame(part, schemas.OBSERVATIONS).coalesce(1).write.mode("append").parquet(watched)
+        streams.stream_snapshot(spark, watched, table, f"{scratch}/ck")
+        paths.append(set(VersionedTable(spark, f"{table}/history").last_commit()["data_paths"]))
+    assert len(paths[0]) == len(paths[1]) == 16 and len(paths[1] - paths[0]) == 1
 
 
 def test_stream_ingest_any_order(spark, scratch):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series
+from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series, skill
 from wxframe.operators.current import current_observations
 from wxframe.plans import jobs
 from wxframe.session import run_folder
@@ -260,6 +260,18 @@ def calibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "lower_bound", "upper_bound")
 
 
+def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of stored forecasts by days ahead, beside repeating the last known value."""
+    return skill.forecast_skill_by_lead(_cur(spark, data_dir), _obs(spark, data_dir), _table(spark, data_dir, "model_forecasts"))
+
+
+def fill_from_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing temperatures estimated from places within 50 km; a tenth of the values is hidden as proof."""
+    hidden = (F.col("location_id") + F.unix_date("date")) % 10 == 0
+    return jobs.fill_from_nearby(spark, _cur(spark, data_dir), _table(spark, data_dir, "locations"),
+                                 run_folder(spark, "nearby"), hidden).table
+
+
 # ------------------------------------------------------------------ history
 
 def detect_changes(spark: SparkSession, data_dir: str, t1=CHANGE_T1, t2=CHANGE_T2,
@@ -340,6 +352,12 @@ def fetch_daily(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> Da
     return jobs.fetch_queue(spark, queue, fetching.replay, run_folder(spark, "fetch"), max_attempts=max_attempts).table
 
 
+def ingest_all_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily variable found in the replies as one long table."""
+    return jobs.ingest_all_variables(spark, _table(spark, data_dir, "variable_responses"),
+                                     _table(spark, data_dir, "daily_variables"), run_folder(spark, "variables")).table
+
+
 def upsert_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly decoded rows into the current table, the newer winning."""
     new_rows = payloads.latest_daily_rows(_responses(spark, data_dir),
@@ -401,6 +419,11 @@ def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_observations(_obs(spark, data_dir))
 
 
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load against the loads of the four weeks before, by measure."""
+    return jobs.load_drift(spark, _obs(spark, data_dir), run_folder(spark, "drift")).table
+
+
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw row and broken value rule."""
     return quality.validate_observations(_obs(spark, data_dir))
@@ -506,7 +529,7 @@ def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-history")
     streams.stream_snapshot(spark, streams.table_glob(data_dir, "observations"),
                             f"{root}/table", f"{root}/checkpoint", source_complete=True)
-    return jobs.VersionedTable(spark, f"{root}/table").read("history")
+    return streams.read_snapshot(spark, f"{root}/table")
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from wxframe import schemas
 from wxframe.functions.columns import moment
-from wxframe.operators import analytics, forecast, history, quality, reports, seasonal, series
+from wxframe.operators import analytics, drift, forecast, history, nearby, quality, reports, seasonal, series
 from wxframe.operators.current import clean_measures, current_observations, upsert_latest
-from wxframe.sources import fetching, payloads, requests, staging_csv
+from wxframe.sources import fetching, payloads, requests, staging_csv, variables
 from wxframe.sources.tables import VersionedTable
 
 # Hash buckets of new tables that increments upsert into.  A table keeps its own
@@ -152,6 +152,44 @@ def fetch_queue(spark: SparkSession, queue: DataFrame, transport: fetching.Trans
     return LoadResult(replies.read(), commit["rows"], commit["version"])
 
 
+def ingest_all_variables(spark: SparkSession, responses: DataFrame, daily_variables: DataFrame, root: str) -> LoadResult:
+    """Replace the long table with every variable found in the replies.
+
+    Bodies are parsed once into a stored table.  Rejected replies, skipped variables and names that
+    ``daily_variables`` lacks are stored beside the long table, which is replaced last."""
+    decoded = store_table(spark, f"{root}/decoded", variables.decode_variables(responses)).table
+    store_table(spark, f"{root}/rejects", variables.rejected_parts(decoded))
+    table = variables.long_table(decoded, daily_variables)
+    result = store_table(spark, f"{root}/values", table)
+    store_table(spark, f"{root}/unlisted", result.table.where("not known").groupBy("variable").agg(
+        F.count("*").alias("values"), F.max("unit").alias("unit")))
+    return result
+
+
+def load_drift(spark: SparkSession, observations: DataFrame, root: str) -> LoadResult:
+    """Sketch the loads that have no stored sketch yet, then test every load; returns the tests.
+
+    Days whose load is sketched are not read again, so a day counts once it is over."""
+    sketches = VersionedTable(spark, f"{root}/sketches")
+    if sketches.exists():
+        done = sketches.read().select("load_day").distinct()
+        new = observations.withColumn("load_day", F.to_date("loaded_at")).join(done, "load_day", "left_anti")
+        sketches.append(drift.load_sketches(new))
+    else:
+        sketches.replace(drift.load_sketches(observations))
+    return store_table(spark, f"{root}/drift", drift.load_drift(sketches.read()))
+
+
+def fill_from_nearby(spark: SparkSession, current: DataFrame, locations: DataFrame, root: str, hidden=None) -> LoadResult:
+    """Store the training series with missing temperatures filled from nearby places; returns the estimates.
+
+    ``hidden`` marks values to leave out, so that the estimates can be held against them."""
+    values = store_table(spark, f"{root}/values", nearby.temperatures(current, hidden)).table
+    estimates = store_table(spark, f"{root}/estimates", nearby.estimate_missing(values, nearby.near_places(locations)))
+    store_table(spark, f"{root}/series", nearby.filled_series(values, estimates.table))
+    return estimates
+
+
 def incremental_ingest(spark: SparkSession, api_responses: DataFrame, locations: DataFrame,
                        table_path: str, rejects_path: str, step_days: float = 30.0,
                        max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:

@@ -37,6 +37,9 @@ ARCHIVE_REQUESTS = struct(("request_id", _L), ("location_id", _L), ("latitude",
 
 ARCHIVE_REPLIES = struct(("request_id", _L), ("attempt", _I), ("http_status", _I), ("body", _S))
 
+VARIABLE_RESPONSES = struct(("response_id", _L), ("location_id", _L), ("requested_at", _TS), ("http_status", _I),
+                            ("body", _S))
+
 INPUTS = {
     "locations": LOCATIONS,
     "api_responses": API_RESPONSES,
@@ -46,6 +49,7 @@ INPUTS = {
     "daily_variables": DAILY_VARIABLES,
     "archive_requests": ARCHIVE_REQUESTS,
     "archive_replies": ARCHIVE_REPLIES,
+    "variable_responses": VARIABLE_RESPONSES,
 }
 
 # The stored outcome of each archive request.

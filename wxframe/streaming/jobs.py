@@ -10,9 +10,7 @@ also idempotent on its own: applying the same rows again changes nothing.
 
 Tables kept by key are stored in hash buckets of ``location_id``; a
 micro-batch rewrites only the buckets of the locations it touches and commits
-the new bucket folders together with the untouched ones.  The history
-stream, which commits the history and its pending rows together, rewrites
-both parts whole.
+the new bucket folders together with the untouched ones.
 """
 
 from __future__ import annotations
@@ -124,53 +122,66 @@ def load_counts_result(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --------------------------------------------------------------- history
 
+def _history_tables(spark: SparkSession, path: str) -> tuple[VersionedTable, VersionedTable]:
+    return VersionedTable(spark, f"{path}/history"), VersionedTable(spark, f"{path}/pending")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The history that :func:`stream_snapshot` keeps at ``path``."""
+    return _history_tables(spark, path)[0].read()
+
+
+def _apply_complete(table: VersionedTable, rows: DataFrame, buckets: int, progress) -> None:
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return history.apply_loads(old, history.load_batches(new))
+
+    table.upsert_bucketed(rows, "location_id", buckets, merge, progress=progress)
+
+
 def stream_snapshot(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                     max_files: int | None = None, until_done: bool = True,
-                    source_complete: bool = False):
+                    source_complete: bool = False, buckets: int = DEFAULT_BUCKETS):
     """Keep the type-2 history current from observations arriving in
-    ``loaded_at`` order.
+    ``loaded_at`` order; :func:`read_snapshot` reads it.
 
     The rows of the newest load time in a micro-batch may continue in the
-    next one, so they wait in a pending part until a later load time shows
-    up; every earlier load time is complete and is applied.  History, pending
-    rows and the batch id commit together.  With ``source_complete`` (no more
-    rows will arrive) the pending load is applied once the available data is
-    processed; otherwise it waits for the next run."""
-    table = VersionedTable(spark, table_path)
+    next one, so they wait in a small table of their own until a later load
+    time shows up; every earlier load time is complete and is applied, which
+    rewrites only the buckets of its locations.  The history commits first.  After a
+    stop between the two commits the stream repeats the micro-batch: the
+    history knows that it has it, and the old pending rows are still there to
+    work out the new ones.  With ``source_complete`` (no more rows will arrive)
+    the pending load is applied once the available data is processed;
+    otherwise it waits for the next run."""
+    table, waiting = _history_tables(spark, table_path)
     if not table.exists():
-        table.replace_parts({"history": spark.createDataFrame([], schemas.HISTORY),
-                             "pending": spark.createDataFrame([], schemas.OBSERVATIONS)})
+        table.create_bucketed(schemas.HISTORY)
+    waiting.create_if_absent(schemas.OBSERVATIONS)
 
     def apply(batch: DataFrame, batch_id: int):
-        if _committed(table, batch_id):
+        if _committed(waiting, batch_id):
             return
-        rows = table.read("pending").unionByName(batch.select(*schemas.OBSERVATIONS.fieldNames()))
+        rows = waiting.read().unionByName(batch.select(*schemas.OBSERVATIONS.fieldNames()))
         newest = rows.agg(F.max("loaded_at")).first()[0]
         if newest is None:
             return
-        complete = rows.where(F.col("loaded_at") < moment(newest))
-        pending = rows.where(F.col("loaded_at") == moment(newest))
-        hist = history.apply_loads(table.read("history"), history.load_batches(complete))
-        table.replace_parts({"history": hist.select(*history.HISTORY_COLS), "pending": pending},
-                            progress={"batch_id": batch_id})
+        if not _committed(table, batch_id):
+            _apply_complete(table, rows.where(F.col("loaded_at") < moment(newest)), buckets, {"batch_id": batch_id})
+        waiting.replace(rows.where(F.col("loaded_at") == moment(newest)), progress={"batch_id": batch_id})
 
     q = _run(_source(spark, source, schemas.OBSERVATIONS, max_files), apply, checkpoint,
              until_done)
     if until_done and source_complete:
-        flush_snapshot(spark, table_path)
+        flush_snapshot(spark, table_path, buckets)
     return q
 
 
-def flush_snapshot(spark: SparkSession, table_path: str) -> None:
+def flush_snapshot(spark: SparkSession, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply the pending load time once no more rows of it will arrive."""
-    table = VersionedTable(spark, table_path)
-    pending = table.read("pending")
-    if pending.isEmpty():
-        return
-    hist = history.apply_loads(table.read("history"), history.load_batches(pending))
-    table.replace_parts({"history": hist.select(*history.HISTORY_COLS),
-                         "pending": spark.createDataFrame([], schemas.OBSERVATIONS)},
-                        progress=table.progress())
+    table, waiting = _history_tables(spark, table_path)
+    _apply_complete(table, waiting.read(), buckets, table.progress())
+    waiting.replace(spark.createDataFrame([], schemas.OBSERVATIONS), progress=waiting.progress())
+
 
 
 # ---------------------------------------------------------------- ingest
