@@ -30,9 +30,9 @@ ID_BYTES = 4
 PLAN_WINDOWS = 64
 # A cut at the end of a sentence or clause costs as much as this many padded positions.
 CLAUSE_PENALTY = 4
-# Longer stretches without such an end may be cut inside, at this distance and cost.
-STRETCH, STRETCH_PENALTY = 16, 8
-CLAUSE_END = re.compile(rb"(?<=[.!?,;:])[\x09-\x0d\x20]+")
+# Only longer stretches without such an end may be cut inside, at this distance and cost.
+STRETCH, STRETCH_PENALTY = 128, 64
+CLAUSE_MARKS = frozenset(b".!?,;:")
 WORD_AND_MARKS = re.compile(rb"(.*[A-Za-z0-9])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 # Words of these letters are merged by a faster library.  It works on bytes and
@@ -74,6 +74,7 @@ class WordEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older = {}
         self.tokenizer = load_tokenizer(path)
         special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(special) or b"(?!)")
@@ -83,6 +84,9 @@ class WordEncoder(dict):
         self.last = {chr(c): codes[:-1] + LAST_CODES[chr(c).encode()[-1]] for c, codes in self.inner.items()}
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            self[word] = self.older[word]
+            return self[word]
         # marks after a letter or digit are tokens of their own
         parts = WORD_AND_MARKS.fullmatch(word)
         if parts and not self.special.search(word):
@@ -100,10 +104,14 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes) -> tuple[bytes, list[int]]:
         """A text's ids, and the number of ids before the end of each clause."""
-        if len(self) > CACHE_ENTRIES:
+        if len(self) > CACHE_ENTRIES:       # words still in use come back from the older half
+            self.older = dict(self)
             self.clear()
-        ids = [b"".join(map(self.__getitem__, clause.split())) for clause in CLAUSE_END.split(text)]
-        return b"".join(ids), list(accumulate(len(c) // ID_BYTES for c in ids))
+        words = text.split()
+        ids = list(map(self.__getitem__, words))
+        ends = [n // ID_BYTES for n, word in zip(accumulate(map(len, ids)), words, strict=True) if word[-1] in CLAUSE_MARKS]
+        data = b"".join(ids)
+        return data, [*ends, len(data) // ID_BYTES]
 
 
 @lru_cache(maxsize=2)
