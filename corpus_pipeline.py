@@ -2,11 +2,13 @@
 
 Each stage takes what the one before kept, and stores its result as Parquet below
 the session's ``spark.checkpoint.dir``, so a later stage never recomputes an earlier one.
+Rows are judged one by one, so a NULL or repeated doc_id loses no text.  Columns besides
+doc_id and text may have any name; they stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import decontamination, near_duplicates, packing, queries, repeated_text
@@ -15,24 +17,23 @@ from wxframe.session import run_folder
 from wxframe.sources.tables import read_input
 
 
-def row_key() -> Column:
-    """Tells rows apart whose doc_id is NULL or repeated; only equal texts of one doc_id share a key."""
-    return F.xxhash64("doc_id", "text")
+def by_row(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whole rows (doc) by a key that only equal texts of one doc_id share, and the texts with that key as doc_id."""
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    return rows, docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
 
 
 def select_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps, judged row by row."""
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    kept = queries.graded_documents(spark, sf_dir, keyed).filter("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").select(docs.columns)
+    """Documents that the quality classifier keeps."""
+    whole_rows = docs.select(F.struct("*").alias("doc_id"), "text")      # the classifier hands back what it gets as doc_id
+    return queries.graded_documents(spark, sf_dir, whole_rows).filter("kept").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; different texts of one doc_id are different documents."""
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    kept = near_duplicates.group_near_duplicates(keyed).filter("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(
-        ["row_key"]).select(docs.columns)
+    rows, texts = by_row(docs)
+    kept = near_duplicates.group_near_duplicates(texts).filter("kept").select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +44,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages, judged row by row."""
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    held = decontamination.find_passages(keyed, read_input(spark, sf_dir, "benchmark")).select(
-        F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(held, "row_key", "left_anti").select(docs.columns)
+    """Documents without benchmark passages."""
+    rows, texts = by_row(docs)
+    held = decontamination.find_passages(texts, read_input(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("key")).distinct()
+    return rows.join(held, "key", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
