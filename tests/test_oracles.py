@@ -20,6 +20,7 @@ CASES = {
     "current_observations": (catalog.current_rows, CURRENT_OBSERVATIONS_SQL, False),
     "weather_summary": (catalog.weather_summary, analytics.WEATHER_SUMMARY_SQL, False),
     "weather_analytics": (catalog.weather_analytics, analytics.WEATHER_ANALYTICS_SQL, False),
+    "maintain_weather_summary": (catalog.maintain_weather_summary, analytics.WEATHER_SUMMARY_SQL, False),
     "rows_per_city": (catalog.rows_per_city, analytics.ROWS_PER_CITY_SQL, False),
     "preview_rows": (catalog.preview_rows, analytics.PREVIEW_ROWS_SQL, True),
     "training_series": (catalog.training_series, forecast.TRAINING_SERIES_SQL, False),

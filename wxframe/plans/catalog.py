@@ -54,6 +54,13 @@ def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weather_summary(_cur(spark, data_dir))
 
 
+def maintain_weather_summary(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """The per-city summary kept current from each load's changes, in ``runs`` committed runs."""
+    obs = _obs(spark, data_dir)
+    loads = obs.select(F.count_distinct("loaded_at")).first()[0]
+    return jobs.maintain_weather_summary(spark, obs, run_folder(spark, "summary"), max(1, -(-loads // runs)))
+
+
 def weather_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-row moving mean temperature and rolling precipitation per location."""
     return analytics.weather_analytics(_cur(spark, data_dir))

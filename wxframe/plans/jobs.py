@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxframe import schemas
 from wxframe.functions.columns import moment
-from wxframe.operators import analytics, drift, forecast, history, nearby, quality, reports, seasonal, series
+from wxframe.operators import analytics, drift, forecast, history, nearby, quality, reports, seasonal, series, upkeep
 from wxframe.operators.current import clean_measures, current_observations, upsert_latest
 from wxframe.sources import fetching, payloads, requests, staging_csv, variables
 from wxframe.sources.tables import VersionedTable
@@ -305,6 +306,45 @@ def seasonal_forecasts(spark: SparkSession, observations: DataFrame, locations:
     return store_table(spark, f"{root}/proof", proof)
 
 
+def maintain_weather_summary(spark: SparkSession, observations: DataFrame, root: str, loads_per_run: int,
+                             max_runs: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Bring the per-city summary up to date, ``loads_per_run`` load times at a time; returns the summary.
+
+    A run adds the changes of its loads to the stored sums of the cities they touch and commits them
+    with the last load time.  The current rows follow in a commit of their own.  After a stop
+    between the two they catch up first, so no change counts twice."""
+    sums, current = VersionedTable(spark, f"{root}/sums"), VersionedTable(spark, f"{root}/current")
+    if not sums.exists():
+        sums.create_bucketed(T.StructType.fromDDL(upkeep.SUMS))
+    if not current.exists():
+        current.create_bucketed(schemas.OBSERVATIONS)
+
+    def loads(after: str | None, upto: str) -> DataFrame:
+        rows = observations.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
+        return rows if after is None else rows.where(F.col("loaded_at") > F.lit(after).cast("timestamp_ntz"))
+
+    def catch_up() -> None:
+        if sums.progress() != current.progress():
+            rows = current_observations(loads(current.progress(), sums.progress()))
+            current.upsert_bucketed(rows, "location_id", buckets, upsert_latest, progress=sums.progress())
+
+    runs = 0
+    catch_up()
+    while max_runs is None or runs < max_runs:
+        done = sums.progress()
+        waiting = observations.select("loaded_at")
+        if done is not None:
+            waiting = waiting.where(F.col("loaded_at") > F.lit(done).cast("timestamp_ntz"))
+        upto = waiting.distinct().orderBy("loaded_at").limit(loads_per_run).agg(F.max("loaded_at")).first()[0]
+        if upto is None:
+            break
+        changes = upkeep.summary_changes(current.read(), loads(done, upto.isoformat()))
+        sums.upsert_bucketed(changes, "city", buckets, upkeep.add_changes, progress=upto.isoformat())
+        catch_up()
+        runs += 1
+    return upkeep.summary_of(sums.read())
+
+
 # ---------------------------------------------------------- transform, test
 
 def transform_and_test(spark: SparkSession, observations: DataFrame,
