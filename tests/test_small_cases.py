@@ -10,6 +10,7 @@ import pytest
 from wxframe import schemas
 from wxframe.operators import analytics, forecast, history, reports
 from wxframe.operators.current import current_observations
+from wxframe.plans import jobs
 from wxframe.sources.tables import read_input
 
 from .conftest import data_root
@@ -251,3 +252,12 @@ def test_point_in_time_from_loads_equals_from_history(spark):
         a = history.history_as_of(full, t)
         b = history.history_as_of_loads(obs, t)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_failed_data_test_fails_the_run_on_request(spark):
+    row = (1, "A", D(2026, 1, 1), 15.0, 7.0, 10.0, 0.0, T(2026, 1, 2))
+    sound, repeated = obs_rows(spark, [row]), obs_rows(spark, [row, row])
+    assert jobs.transform_and_test(spark, sound, raise_on_failure=True).where("not passed").count() == 0
+    assert jobs.transform_and_test(spark, repeated).where("not passed").count() == 1
+    with pytest.raises(RuntimeError, match="data tests failed: .*unique"):
+        jobs.transform_and_test(spark, repeated, raise_on_failure=True)
