@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series, skill
+from wxframe.operators import analytics, backtest, forecast, history, quality, ranking, reports, series, skill, withdrawal
 from wxframe.operators.current import CURRENT_OBSERVATIONS_SQL
 from wxframe.plans import catalog
 from wxframe.sources import requests
@@ -21,6 +21,8 @@ CASES = {
     "weather_summary": (catalog.weather_summary, analytics.WEATHER_SUMMARY_SQL, False),
     "weather_analytics": (catalog.weather_analytics, analytics.WEATHER_ANALYTICS_SQL, False),
     "maintain_weather_summary": (catalog.maintain_weather_summary, analytics.WEATHER_SUMMARY_SQL, False),
+    "withdraw_loads": (catalog.withdraw_loads, withdrawal.WITHDRAW_LOADS_SQL_TEMPLATE.format(
+        first_day=catalog.WITHDRAWN_DAYS[0], last_day=catalog.WITHDRAWN_DAYS[1]), False),
     "rows_per_city": (catalog.rows_per_city, analytics.ROWS_PER_CITY_SQL, False),
     "preview_rows": (catalog.preview_rows, analytics.PREVIEW_ROWS_SQL, True),
     "training_series": (catalog.training_series, forecast.TRAINING_SERIES_SQL, False),

@@ -28,6 +28,7 @@ FRESHNESS_AS_OF = "2026-01-03"
 CHANGE_T1 = "2025-06-15 00:00:00"
 CHANGE_T2 = "2025-07-15 00:00:00"
 HISTORY_AS_OF = "2024-06-30 00:00:00"
+WITHDRAWN_DAYS = ("2025-06-01", "2025-06-30")
 
 
 def _obs(spark, data_dir) -> DataFrame:
@@ -359,6 +360,19 @@ def fetch_daily(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> Da
     return jobs.fetch_queue(spark, queue, fetching.replay, run_folder(spark, "fetch"), max_attempts=max_attempts).table
 
 
+def work_request_queue(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
+    """What came of every queued request, after loading its values and queueing again what is missing."""
+    queue = fetching.with_answers(_table(spark, data_dir, "archive_requests"), _table(spark, data_dir, "archive_replies"))
+    return jobs.work_request_queue(spark, queue, _table(spark, data_dir, "locations"), fetching.replay,
+                                   run_folder(spark, "queue"), max_attempts=max_attempts).table
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str, first_day: str = WITHDRAWN_DAYS[0],
+                   last_day: str = WITHDRAWN_DAYS[1]) -> DataFrame:
+    """Current rows that vanish or change when the loads of a period are withdrawn from the raw log."""
+    return jobs.withdraw_loads(spark, _obs(spark, data_dir), first_day, last_day, run_folder(spark, "withdrawal"))
+
+
 def ingest_all_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily variable found in the replies as one long table."""
     return jobs.ingest_all_variables(spark, _table(spark, data_dir, "variable_responses"),

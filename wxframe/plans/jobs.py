@@ -20,9 +20,21 @@ from pyspark.sql import types as T
 
 from wxframe import schemas
 from wxframe.functions.columns import moment
-from wxframe.operators import analytics, drift, forecast, history, nearby, quality, reports, seasonal, series, upkeep
+from wxframe.operators import (
+    analytics,
+    drift,
+    forecast,
+    history,
+    nearby,
+    quality,
+    reports,
+    seasonal,
+    series,
+    upkeep,
+    withdrawal,
+)
 from wxframe.operators.current import clean_measures, current_observations, upsert_latest
-from wxframe.sources import fetching, payloads, requests, staging_csv, variables
+from wxframe.sources import fetching, outcomes, payloads, requests, staging_csv, variables
 from wxframe.sources.tables import VersionedTable
 
 # Hash buckets of new tables that increments upsert into.  A table keeps its own
@@ -153,6 +165,33 @@ def fetch_queue(spark: SparkSession, queue: DataFrame, transport: fetching.Trans
     return LoadResult(replies.read(), commit["rows"], commit["version"])
 
 
+def work_request_queue(spark: SparkSession, queue: DataFrame, locations: DataFrame, transport: fetching.Transport,
+                       root: str, **limits) -> LoadResult:
+    """Fetch the queued requests, load what came and queue again what is missing; returns every request's outcome.
+
+    Raw replies are stored first.  Then follow the observation log, the new requests (table
+    ``queue``, input of a later run) and the outcomes.  Each step leaves out the requests that its
+    table already has, so a run after a stop adds what was not yet stored, and finished requests are
+    neither called nor loaded again.  ``limits`` go to :func:`fetch_queue`."""
+    done = {name: VersionedTable(spark, f"{root}/{name}") for name in ("observations", "queue", "outcomes")}
+    for name, schema in (("observations", schemas.REQUESTED_LOG), ("queue", schemas.FOLLOW_UPS), ("outcomes", schemas.REQUEST_OUTCOMES)):
+        done[name].create_if_absent(schema)
+
+    def add(name: str, rows: DataFrame, key: str = "request_id") -> dict:
+        return done[name].append(rows.join(done[name].read().select(key).distinct(), key, "left_anti"))
+
+    new = queue.join(done["outcomes"].read().select("request_id"), "request_id", "left_anti")
+    replies = fetch_queue(spark, new, transport, root, **limits).table
+    asked = new.select(*schemas.ARCHIVE_REQUESTS.fieldNames())
+    decoded = store_table(spark, f"{root}/decoded", outcomes.decode_replies(asked, replies)).table
+    values = store_table(spark, f"{root}/delivered", outcomes.delivered_values(decoded)).table
+    found = store_table(spark, f"{root}/checked", outcomes.request_outcomes(decoded, values)).table
+    add("observations", outcomes.observation_rows(decoded, values, locations))
+    add("queue", outcomes.follow_up_requests(asked, found), "follows")
+    commit = add("outcomes", found)
+    return LoadResult(done["outcomes"].read(), commit["rows"], commit["version"])
+
+
 def ingest_all_variables(spark: SparkSession, responses: DataFrame, daily_variables: DataFrame, root: str) -> LoadResult:
     """Replace the long table with every variable found in the replies.
 
@@ -345,6 +384,48 @@ def maintain_weather_summary(spark: SparkSession, observations: DataFrame, root:
     return upkeep.summary_of(sums.read())
 
 
+# ------------------------------------------------------------ faulty loads
+
+def _log_parts(spark: SparkSession, observations: DataFrame, path: str) -> tuple[VersionedTable, DataFrame, DataFrame]:
+    """The raw log and its kept and withdrawn rows; a new log starts as ``observations``."""
+    log = VersionedTable(spark, path)
+    if log.exists():
+        return log, log.read("kept"), log.read("withdrawn")
+    return log, observations, observations.limit(0)
+
+
+def withdraw_loads(spark: SparkSession, observations: DataFrame, first_day: str, last_day: str, root: str) -> DataFrame:
+    """Take everything loaded from ``first_day`` to ``last_day`` out of the raw log; returns what changed.
+
+    Kept and withdrawn rows are committed together, so no stop can lose or double a row, and
+    :func:`restore_loads` can put them back.  Then the history and the summary and rolling-metric
+    views are rebuilt from the kept rows.  Withdrawing a period again changes nothing and gives the
+    same answer."""
+    log, kept, withdrawn = _log_parts(spark, observations, f"{root}/log")
+    bad = withdrawal.loaded_between(first_day, last_day)
+    if not log.exists() or not kept.where(bad).isEmpty():
+        log.replace_parts({"kept": kept.where(~bad), "withdrawn": withdrawn.unionByName(kept.where(bad))})
+    _rebuild_from(spark, log.read("kept"), root)
+    return withdrawal.withdrawal_changes(log.read("kept"), log.read("withdrawn").where(bad))
+
+
+def restore_loads(spark: SparkSession, first_day: str, last_day: str, root: str) -> DataFrame:
+    """Put back what :func:`withdraw_loads` took out of the log at ``root``; returns the kept rows."""
+    log = VersionedTable(spark, f"{root}/log")
+    kept, withdrawn = log.read("kept"), log.read("withdrawn")
+    good = withdrawal.loaded_between(first_day, last_day)
+    log.replace_parts({"kept": kept.unionByName(withdrawn.where(good)), "withdrawn": withdrawn.where(~good)})
+    _rebuild_from(spark, log.read("kept"), root)
+    return log.read("kept")
+
+
+def _rebuild_from(spark: SparkSession, kept: DataFrame, root: str) -> None:
+    snapshot_history(spark, kept, f"{root}/history")
+    current = store_table(spark, f"{root}/current", current_observations(kept)).table
+    analytics.weather_summary(current).createOrReplaceTempView("weather_summary")
+    analytics.weather_analytics(current).createOrReplaceTempView("weather_analytics")
+
+
 # ---------------------------------------------------------- transform, test
 
 def transform_and_test(spark: SparkSession, observations: DataFrame,

@@ -56,6 +56,16 @@ INPUTS = {
 ARCHIVE_REPLY_LOG = struct(("request_id", _L), ("location_id", _L), ("attempts", _I), ("http_status", _I),
                            ("body", _S))
 
+# Requests for what earlier replies lacked, with the request each one follows.
+FOLLOW_UPS = struct(*[(f.name, f.dataType) for f in ARCHIVE_REQUESTS.fields], ("follows", _L))
+
+# What came of each archive request.
+REQUEST_OUTCOMES = struct(("request_id", _L), ("location_id", _L), ("status", _S), ("wanted", _L), ("delivered", _L),
+                          ("first_missing", _DT), ("last_missing", _DT))
+
+# Observations with the archive request each row came from.
+REQUESTED_LOG = struct(*[(f.name, f.dataType) for f in OBSERVATIONS.fields], ("request_id", _L))
+
 # The raw table the daily load replaces: one row per location and day.
 RAW_TABLE = struct(("location_id", _L), ("city", _S), ("date", _DT), ("temp_max", _D),
                    ("temp_min", _D), ("temp_mean", _D), ("precipitation", _D),
