@@ -312,3 +312,28 @@ def test_page_text_leaves_extras_out(spark):
     assert "cookies" not in got[0] and "Nice post" not in got[0]
     assert (got[1], got[2], got[3], got[4]) == ("", "", "deep", "The only paragraph here has tags without an end, as some pages do.")
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+ARTICLE = "<p>A first paragraph, with some words in it. It goes on.</p>{}<p>The last paragraph of it, which also has words.</p>"
+
+
+@pytest.mark.parametrize("markup, shown", [
+    ("<svg class='icon'/><p>After it, the text goes on.</p>", "After it, the text goes on."),
+    ("<svg viewBox='0 0 9 9'><title>x</title><g><text>drawn</text></g></svg><p>Plain words follow here.</p>", "Plain words follow here."),
+    ("<svg><path d='M0'><p>A drawing without an end, then words.</p>", "A drawing without an end, then words."),
+    ("<p data-x=it's>An apostrophe, but no quote.</p>", "An apostrophe, but no quote."),
+    ('<p>Before <img alt="5" tall"> and after, there is text.</p>', "Before and after, there is text."),
+    ('<p title="a > b">A sign in a value, that is all.</p>', "A sign in a value, that is all."),
+    ("<p>See <a href=/en/>the page</a>, if you like.</p>", "See the page, if you like.")])
+def test_markup_is_read_as_browsers_do(markup, shown):
+    page = f"<body><nav><a href=/>Home</a></nav><article>{ARTICLE.format(markup)}</article></body>"
+    model = html_text.train([page])
+    assert html_text.page_texts([page], model)[0].split("\n") == [
+        "A first paragraph, with some words in it. It goes on.", shown, "The last paragraph of it, which also has words."]
+
+
+def test_deep_pages_keep_their_parts_apart():
+    page = ("<div>" * 3000 + f"<article>{ARTICLE.format('')}</article>" + "<footer class=footer><a href=/>Imprint</a></footer>"
+            "<section class=comments><p>Nice one.</p></section>" + "</div></b>" * 3000)
+    text = html_text.page_texts([page], html_text.train([page]))[0]
+    assert text.startswith("A first") and text.endswith("has words.")

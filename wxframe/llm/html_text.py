@@ -15,28 +15,33 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A quote opens a value only after "="; elsewhere it is part of a name or value, as in browsers.
+ATTRIBUTES = r"""((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)|[^>=]++|=)*+)"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*){ATTRIBUTES}>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+# A slash at the end of an unquoted value does not close the element.
+SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"'>]+/$")
 ATTRIBUTE_WORDS = re.compile(r"(?:class|id|role|aria-label|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 WORDS = re.compile(r"[A-Za-z][a-z]*")
 SPACE = re.compile(r"\s+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+BLOCKS_BUT_P = frozenset(BLOCKS - {"p"})
 # Elements that are kept or dropped; all others go with the one around them.
 CHOSEN = BLOCKS | {"dialog", "button", "label", "head"}
 # An open element of the value ends when the key begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCORED_TOGETHER = 64
-DEEPEST = 200       # deeper elements join their ancestor, which bounds the recursion
 
 # Tags and attribute words that say what an element is for.
 TAG_GROUPS = ("article main", "nav menu", "footer", "header", "aside", "form button select input label fieldset",
@@ -53,110 +58,115 @@ ATTRIBUTE_OF = {w: i for i, g in enumerate(ATTRIBUTE_GROUPS) for w in g.split()}
 
 
 class Node:
-    __slots__ = ("tag", "parts", "groups", "depth", "chars", "link_chars", "nodes", "stops", "label")
+    __slots__ = ("tag", "parts", "groups", "depth", "chars", "link_chars", "nodes", "stops", "label", "parent", "in_link",
+                 "block", "inner")
 
-    def __init__(self, tag: str, attributes: str, depth: int):
-        self.tag, self.depth = tag, depth
+    def __init__(self, tag: str, attributes: str, depth: int, parent: Node | None):
+        self.tag, self.depth, self.parent = tag, depth, parent
         self.parts: list = []       # texts and child nodes in page order
         words = WORDS.findall(" ".join(ATTRIBUTE_WORDS.findall(attributes)) if attributes else "")
         self.groups = {ATTRIBUTE_OF[w] for w in map(str.lower, words) if w in ATTRIBUTE_OF}
         self.chars = self.link_chars = self.stops = 0
         self.nodes = 1
         self.label = "data-main=1" in attributes
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.inner: list[Node] = []     # the next elements below that are kept or dropped on their own
+        self.block = self
+        if parent is not None:
+            parent.parts.append(self)
+            if tag in CHOSEN:
+                parent.block.inner.append(self)
+            else:
+                self.block = parent.block
+
+    def add_text(self, text: str) -> None:
+        self.parts.append(text)
+        self.chars += len(text)
+        self.link_chars += len(text) * self.in_link
+        self.stops += text.count(". ") + text.count(", ")
+
+
+class OpenNodes(list):
+    """The open elements, outermost first, with the number of each tag."""
+
+    def __init__(self, root: Node):
+        super().__init__([root])
+        self.count: Counter[str] = Counter()
 
+    def open(self, node: Node) -> None:
+        self.append(node)
+        self.count[node.tag] += 1
 
-def parse(page: str) -> Node:
-    """The element tree; scripts, styles, comments and the title are left out."""
-    root = Node("html", "", 0)
-    open_nodes, at = [root], 0
+    def close(self, tag: str, within: frozenset = frozenset()) -> None:
+        """Ends the innermost ``tag`` and what is open in it, unless one of ``within`` lies between."""
+        if self.count[tag]:
+            at = next(i for i in range(len(self) - 1, -1, -1) if i == 0 or self[i].tag == tag or self[i].tag in within)
+            if at and self[at].tag == tag:
+                self.count.subtract(n.tag for n in self[at:])
+                del self[at:]
+
+
+def parse(page: str) -> list[Node]:
+    """All elements, parents first; scripts, styles, drawings, comments and the title are left out."""
+    root = Node("html", "", 0, None)
+    nodes, open_nodes, at = [root], OpenNodes(root), 0
     for m in TOKEN.finditer(page):
-        if m.start() > at:
-            open_nodes[-1].parts.append(page[at:m.start()])
+        drawing = open_nodes.count["svg"] > 0
+        if m.start() > at and not drawing:
+            open_nodes[-1].add_text(page[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or (drawing and tag not in BLOCKS and tag != "svg"):
             continue
         if m[2]:
-            for i in range(len(open_nodes) - 1, 0, -1):
-                if open_nodes[i].tag == tag:
-                    del open_nodes[i:]
-                    break
+            open_nodes.close(tag)
             continue
         if tag in VOID:
-            open_nodes[-1].parts.append(" ")
+            open_nodes[-1].add_text(" ")
             continue
         if tag in BLOCKS:       # a block ends an open paragraph, as in browsers
-            for i in range(len(open_nodes) - 1, 0, -1):
-                if open_nodes[i].tag == "p":
-                    del open_nodes[i:]
-                    break
-                if open_nodes[i].tag in BLOCKS:
-                    break
-        if tag in ENDS and open_nodes[-1].tag in ENDS[tag] and len(open_nodes) > 1:
-            open_nodes.pop()
-        node = Node(tag, m[4], len(open_nodes))
-        open_nodes[-1].parts.append(node)
-        if not m[4].endswith("/") and len(open_nodes) < DEEPEST:
-            open_nodes.append(node)
-    if at < len(page):
-        open_nodes[-1].parts.append(page[at:])
-    _measure(root, in_link=False)
-    return root
-
-
-def _measure(node: Node, in_link: bool) -> None:
-    in_link |= node.tag == "a"
-    for part in node.parts:
-        if isinstance(part, str):
-            node.chars += len(part)
-            node.link_chars += len(part) * in_link
-            node.stops += part.count(". ") + part.count(", ")
-        else:
-            _measure(part, in_link)
-            node.chars += part.chars
-            node.link_chars += part.link_chars
-            node.stops += part.stops
-            node.nodes += part.nodes
-
-
-def _inner(node: Node) -> list[Node]:
-    """The next elements below that are kept or dropped on their own."""
-    found: list[Node] = []
-    for part in node.parts:
-        if not isinstance(part, str):
-            if part.tag in CHOSEN:
-                found.append(part)
-            else:
-                found.extend(_inner(part))
-    return found
+            open_nodes.close("p", BLOCKS_BUT_P)
+            open_nodes.close("svg")
+        if tag in ENDS and open_nodes[-1].tag in ENDS[tag]:
+            open_nodes.close(open_nodes[-1].tag)
+        node = Node(tag, m[4], len(open_nodes), open_nodes[-1])
+        nodes.append(node)
+        if not m[4].endswith("/") or SLASH_IN_VALUE.search(m[4]):
+            open_nodes.open(node)
+    if at < len(page) and not open_nodes.count["svg"]:
+        open_nodes[-1].add_text(page[at:])
+    for node in reversed(nodes[1:]):
+        above = node.parent
+        above.chars += node.chars
+        above.link_chars += node.link_chars
+        above.stops += node.stops
+        above.nodes += node.nodes
+    return nodes
 
 
 N_BASE = 10
 N_FEATURES = N_BASE + 2 * len(TAG_GROUPS) + 2 * len(ATTRIBUTE_GROUPS)
 
 
-def blocks_of(root: Node) -> tuple[list[Node], np.ndarray]:
+def blocks_of(parsed: list[Node]) -> tuple[list[Node], np.ndarray]:
     """Elements that are blocks, parents first, and their features."""
-    nodes, rows, present = [], [], []
-
-    def visit(node: Node, tags: set, groups: set, siblings: int, index: int, parent_chars: int) -> None:
+    root = parsed[0]
+    nodes, rows, present = [n for n in parsed if n.block is n], [], []
+    place = {id(child): (node, i) for node in nodes for i, child in enumerate(node.inner)}
+    around: dict[int, tuple[set, set]] = {}     # tag and attribute groups of the blocks around each block
+    for node in nodes:
+        outer, index = place.get(id(node), (None, 0))
+        siblings, outer_chars = (len(outer.inner), outer.chars) if outer else (1, root.chars)
+        tags, groups = around.get(id(outer), (set(), set()))
         rows.append((node.chars, node.link_chars / (node.chars + 1), node.chars / node.nodes,
                      node.stops / (node.chars + 1), node.depth, siblings, index / siblings,
-                     node.chars / (parent_chars + 1), node.nodes, node.chars / (root.chars + 1)))
-        at = len(nodes) * N_FEATURES + N_BASE
-        if node.tag in TAG_OF:
-            present.append(at + TAG_OF[node.tag])
-        present.extend([at + len(TAG_GROUPS) + t for t in tags])
-        at += 2 * len(TAG_GROUPS)
-        present.extend([at + g for g in node.groups])
-        present.extend([at + len(ATTRIBUTE_GROUPS) + g for g in groups])
-        nodes.append(node)
-        inner = _inner(node)
-        tags = tags | {TAG_OF[node.tag]} if node.tag in TAG_OF else tags
-        for i, child in enumerate(inner):
-            visit(child, tags, groups | node.groups, len(inner), i, node.chars)
-
-    visit(root, set(), set(), 1, 0, root.chars)
+                     node.chars / (outer_chars + 1), node.nodes, node.chars / (root.chars + 1)))
+        at = len(rows) * N_FEATURES - N_FEATURES + N_BASE
+        own = {TAG_OF[node.tag]} if node.tag in TAG_OF else set()
+        for offset, found in ((0, own), (len(TAG_GROUPS), tags), (2 * len(TAG_GROUPS), node.groups),
+                              (2 * len(TAG_GROUPS) + len(ATTRIBUTE_GROUPS), groups)):
+            present.extend([at + offset + f for f in found])
+        around[id(node)] = tags | own, groups | node.groups
     features = np.zeros((len(nodes), N_FEATURES), np.float32)
     features[:, :N_BASE] = rows
     features.ravel()[present] = 1
@@ -230,15 +240,14 @@ def choose(nodes: list[Node], scores: np.ndarray) -> set[int]:
     """
     score = {id(n): s for n, s in zip(nodes, scores, strict=True)}
     total: dict[int, float] = {}
-    inner = {id(n): _inner(n) for n in nodes}
     for node in reversed(nodes):
         # gain of entering this block: its own evidence and the best of what lies in it
-        total[id(node)] = score[id(node)] + sum(max(0.0, total[id(c)]) for c in inner[id(node)])
+        total[id(node)] = score[id(node)] + sum(max(0.0, total[id(c)]) for c in node.inner)
     kept, todo = set(), [nodes[0]]
     while todo:
         node = todo.pop()
         kept.add(id(node))
-        todo.extend(c for c in inner[id(node)] if total[id(c)] > 0)
+        todo.extend(c for c in node.inner if total[id(c)] > 0)
     return kept
 
 
@@ -252,7 +261,6 @@ def page_texts(pages: list[str], model: BoostedTrees) -> list[str]:
 
 def _text_of(nodes: list[Node], scores: np.ndarray) -> str:
     """Blocks of the main text in page order, one per line."""
-    blocks = {id(n) for n in nodes}
     kept = choose(nodes, scores)
     lines: list[str] = []
     line: list[str] = []
@@ -263,20 +271,19 @@ def _text_of(nodes: list[Node], scores: np.ndarray) -> str:
             lines.append(text)
         line.clear()
 
-    def visit(node: Node, keep: bool) -> None:
-        block = id(node) in blocks
-        if block:
-            end_line()
-            keep = id(node) in kept
-        for part in node.parts:
-            if not isinstance(part, str):
-                visit(part, keep)
-            elif keep:
-                line.append(part)
-        if block:
+    todo = [(nodes[0], iter(nodes[0].parts))]
+    while todo:
+        node, parts = todo[-1]
+        part = next(parts, None)
+        if isinstance(part, str):
+            line.append(part)
+            continue
+        if part is None:
+            todo.pop()
+        elif part.block is not part or id(part) in kept:
+            todo.append((part, iter(part.parts)))
+        if (part or node).block is (part or node):      # a block begins, ends or is left out
             end_line()
-
-    visit(nodes[0], True)
     return "\n".join(lines)
 
 
@@ -346,7 +353,7 @@ def extract_text(pages: DataFrame, column: str = "html", keep: tuple[str, ...] =
 
     The trees learn from the paragraphs of ``sample`` pages.  NULL or empty html has an
     empty text, as has a page without main text.  Broken markup is read as browsers
-    do in the common cases; no part of a page is cut off.  No shuffle.
+    do in the common cases, at any depth; no part of a page is cut off.  No shuffle.
     """
     shown = pages.select(column).filter(f"length({column}) between 500 and 50000").limit(sample)
     model = train([r[0] for r in shown.collect()])
