@@ -127,6 +127,30 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_link_through_each_other(spark):
+    """Chains of edits: many copies are too far from the original, but near to another copy."""
+    rng = random.Random(21)
+    base = [f"w{i}" for i in range(120)]
+    copies = [base]
+    for _ in range(220):
+        words = list(rng.choice([base, *copies[-30:]]))
+        for _ in range(rng.randint(1, 6)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.choice([0, 1, 1, 2])] = rng.choice([[], [f"n{rng.randrange(10 ** 6)}"], [f"w{rng.randrange(9)}"]])
+        copies.append(words)
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in copies]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 80 * len(x | y) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 5
+    docs = spark.createDataFrame([(i, " ".join(w), "en") for i, w in enumerate(copies)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, size=4).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_benchmark_passages_are_found_with_edits(spark, texts, empty):
     rng = random.Random(9)
     items = [some_text(rng, 40) for _ in range(20)]

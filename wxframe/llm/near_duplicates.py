@@ -8,25 +8,23 @@ registers are compared: first by the likelihood of their overlap, then on their
 full sets.
 
 Texts with equal sets count once.  In a band's bucket every text is first compared
-with the most central one, and after that only texts of different groups with each
-other, so a large group needs few comparisons and no link is lost.
+with the most central one.  After that only texts of different groups are compared, and
+only those that differ from the centre in the same way, so a large group needs few
+comparisons and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.llm.joins import keep_listed, sent_if_small
+from wxframe.llm.joins import keep_listed
 from wxframe.llm.tokens import CACHE_ENTRIES, text_bytes
 from wxframe.session import storage_root
 
@@ -39,10 +37,6 @@ BLOCK = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 # Estimates from this many registers are off by 0.2 once in 10^15 pairs.
 ESTIMATE_SLACK = 0.2
-# So many sketches take about 30 MB.
-MOST_SKETCHES = 50_000
-# Sets compared in one place hold about so many shingles; each text counts for some more.
-BLOCK_SHINGLES, TEXT_SHINGLES = 1 << 18, 256
 
 
 class Shingler(dict):
@@ -149,47 +143,45 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b").distinct()
 
 
-def _verified_in_blocks(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Like ``_verified``, for many pairs of few texts.
+def _sharing_differences(spokes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts around one centre that may overlap by ``percent`` although no link joins them yet.
 
-    ``texts`` has node, n_shingles and near, which similar texts mostly share.  Texts are laid
-    into blocks by ``near``, large groups into several, and a set is sent once for each pair of
-    blocks instead of once for each pair of texts.
+    ``spokes`` has a centre ``a``, a text ``b``, the component of the text and ``main``, that of the centre.
+    Let D be the shingles that only one of a text and its centre has.  Two texts x and y of n(x) and n(y)
+    shingles overlap enough only if they share (w(x) + w(y)) / 2 of their differences, with
+    w = |D| - n * (100 - percent) / (100 + percent).  A text that is not linked with its centre has a large w,
+    so any partner shares about half of its own differences with it.  Then the two also share one of their
+    rarest differences, and mostly those belong to one text alone.
     """
-    weight = F.sum(F.col("n_shingles") + TEXT_SHINGLES) / BLOCK_SHINGLES
-    parts = texts.groupBy("near").agg((F.floor(weight) + 1).alias("parts"))
-    blocks = texts.agg(F.coalesce(F.floor(weight), F.lit(0)) + 1).first()[0]
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    block = texts.join(parts, "near").select("node", F.pmod(F.xxhash64("near", part), F.lit(blocks)).alias("block"))
-    side = {x: block.select(F.col("node").alias(x), F.col("block").alias(f"block_{x}")) for x in "ab"}
-    placed = pairs.join(side["a"], "a").join(side["b"], "b").select(
-        F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high"), "a", "b").checkpoint()
-    sets = placed.select(F.col("low").alias("one"), F.col("high").alias("other"), F.explode(F.array("a", "b")).alias("node"))
-    sets = sets.distinct().join(_full_sets(docs, pairs, size), "node")
-
-    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        rows = sets.column("shingles").combine_chunks()
-        ends = rows.offsets.to_numpy()
-        names, flat = np.unique(rows.values.to_numpy(), return_inverse=True)
-        where = defaultdict(list)       # a repeated doc_id has several texts
-        for i, node in enumerate(sets.column("node").to_pylist()):
-            where[node].append(flat[ends[i]:ends[i + 1]])
-        marked, linked = np.zeros(len(names), bool), []
-        pairs = pairs.select(["a", "b"]).sort_by("a")
-        for a, some in groupby(zip(*(pairs.column(c).to_pylist() for c in "ab"), strict=True), itemgetter(0)):
-            others = [b for _, b in some]
-            for mine in where[a]:
-                marked[mine] = True
-                for b in others:
-                    for other in where[b]:
-                        both = np.count_nonzero(marked[other])
-                        if 100 * both >= percent * (len(mine) + len(other) - both):
-                            linked.append((a, b))
-                marked[mine] = False
-        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
-
-    return placed.groupBy("low", "high").cogroup(sets.groupBy("one", "other")).applyInArrow(
-        compare, "a long, b long").distinct()
+    full = _full_sets(docs, spokes, size)
+    side = {x: full.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"}
+    both = spokes.join(side["a"], "a").join(side["b"], "b").withColumn(
+        "differences", F.concat(F.array_except("sa", "sb"), F.array_except("sb", "sa")))
+    far, near = 100 - percent, 100 + percent
+
+    def shared(sign: int) -> Column:
+        """How many differences a partner shares at least, if its w is over ``sign`` times that of an equal text."""
+        w = F.size("differences") * near - far * F.size("sb") + sign * far * F.size("sa")
+        return F.floor(w / (2 * near)) + 1
+
+    texts = both.select("a", "differences", F.struct(
+        "b", "component", "main", F.xxhash64("sa", "sb").alias("sets"), F.size("differences").alias("n"),
+        shared(1).alias("of_outsider"), shared(-1).alias("of_any")).alias("text")).checkpoint()
+    each = texts.select("a", "text", F.explode("differences").alias("shingle"))
+    common = each.groupBy("a", "shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # differences of one text alone come first and match nothing
+    ordered = each.join(common, ["a", "shingle"]).groupBy("a", "text").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    place = ordered.select("a", "text.*", F.size("common").alias("n_common"), F.posexplode("common").alias("at", "c")).withColumn(
+        "place", F.col("n") - F.col("n_common") + F.col("at"))
+    rare = place.select("a", "b", "component", "main", F.col("c.shingle").alias("shingle"),
+                        (F.col("place") <= F.col("n") - F.col("of_outsider")).alias("rare"),
+                        (F.col("place") <= F.col("n") - F.col("of_any")).alias("listed")).checkpoint()
+    outsiders = rare.filter("component <> main and listed").select(
+        "a", "shingle", F.col("b").alias("x"), F.col("component").alias("cx"), F.col("rare").alias("rare_x"))
+    return outsiders.join(rare.filter("rare"), ["a", "shingle"]).filter(
+        "cx <> component and (component = main or (rare_x and x < b))").select(
+        F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -248,21 +240,14 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # what the centres did not connect is compared across groups
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").select(
-        "bucket", "node", "centre", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components")).filter(
-        "components > 1").select("bucket", "main")
-    placed = placed.join(mixed, "bucket").checkpoint()
-    # of two texts of different groups, one at least is outside the bucket's main group
-    one = placed.select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"))
-    other = placed.filter("component <> main").select("bucket", "main", F.col("node").alias("b"), F.col("component").alias("cb"))
-    across = one.join(other, "bucket").filter("ca <> cb and (ca = main or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    # few texts are left; sending their sketches saves a copy of both sketches for each pair
-    near = placed.groupBy("node").agg(F.max("centre")["node"].alias("near"))
-    left = classes.join(near, "node").checkpoint()
-    likely = _likely(across, sent_if_small(left, MOST_SKETCHES), least).checkpoint()
-    more = _verified_in_blocks(likely, left.select("node", "near", "n_shingles"), docs, size, percent)
+        "bucket", "node", F.col("centre.node").alias("a"), F.coalesce("component", "node").alias("component")).checkpoint()
+    mixed = placed.groupBy("bucket").agg(
+        F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main"), F.count("*").alias("n"),
+        (F.min("component") < F.max("component")).alias("mixed")).filter("mixed and n > 2").select("bucket", "main")
+    spokes = placed.join(mixed, "bucket").filter("node <> a").select(
+        "a", F.col("node").alias("b"), "component", "main").distinct().checkpoint()
+    across = _sharing_differences(spokes, docs, size, percent)
+    more = _verified(_likely(across, classes, least).checkpoint(), docs, size, percent).checkpoint()
     groups = connected_components(links.union(more))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select(
