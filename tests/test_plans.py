@@ -48,6 +48,12 @@ def test_rolling_metrics_share_one_window(spark, data_dir):
     assert len(re.findall(r"\bWindow\b", t)) == 1
 
 
+def test_daily_series_sort_each_location_once(spark, data_dir):
+    t = tree(plan_of(catalog.clean_daily_series(spark, data_dir)))
+    # one sort on each side of the merge into current rows, one for all neighbours
+    assert len(re.findall(r"\bSort\b", t)) == 3
+
+
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     t = tree(plan_of(catalog.hottest_days_top_k(spark, data_dir)))
     assert t.count("WindowGroupLimit") == 2

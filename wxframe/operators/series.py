@@ -17,8 +17,10 @@ def clean_daily_series(current: DataFrame, max_gap: int = 7) -> DataFrame:
     A temperature is filled on the straight line between its nearest observed
     neighbours if those are at most ``max_gap`` days apart; ``filled`` counts
     the temperatures filled on a day.  Missing days come from exploding the
-    gap to the next row, so no calendar is joined, and all windows share one
-    shuffle on the location."""
+    gap to the next row, so no calendar is joined.  Both neighbours are found
+    before that, in one pass over each location's rows in order of date: the
+    next one that counts is within ``max_gap`` rows, as a location has one row
+    a day.  So a task sorts its rows once and holds no second order of them."""
     ranged = current.select("location_id", "date", *[
         F.when(F.col(m).between(*(TEMP_RANGE if m in TEMPERATURES else PRECIP_RANGE)), F.col(m)).alias(m)
         for m in MEASURES])
@@ -27,21 +29,22 @@ def clean_daily_series(current: DataFrame, max_gap: int = 7) -> DataFrame:
         "temp_max": F.when(swapped, F.col("temp_min")).otherwise(F.col("temp_max")),
         "temp_min": F.when(swapped, F.col("temp_max")).otherwise(F.col("temp_min"))})
 
-    forward = Window.partitionBy("location_id").orderBy("date")
-    backward = Window.partitionBy("location_id").orderBy(F.col("date").desc())
-    until = F.coalesce(F.date_sub(F.lead("date").over(forward), 1), F.col("date"))
-    days = ranged.withColumn("until", until).withColumn(
-        "day", F.explode(F.sequence("date", "until"))).select(
-        "location_id", F.col("day").alias("date"),
-        *[F.when(F.col("day") == F.col("date"), F.col(m)).alias(m) for m in MEASURES])
+    by_date = Window.partitionBy("location_id").orderBy("date")
+    upcoming = by_date.rowsBetween(1, max(max_gap, 1))
 
     def known(c):
         return F.when(F.col(c).isNotNull(), F.struct(F.col("date").alias("d"), F.col(c).alias("v")))
 
-    near = days.withColumns({f"before_{c}": F.last(known(c), ignorenulls=True).over(forward)
-                             for c in TEMPERATURES})
-    near = near.withColumns({f"after_{c}": F.last(known(c), ignorenulls=True).over(backward)
-                             for c in TEMPERATURES})
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.col("date"))
+    # sorted before the neighbours are added, so that only the plain rows are shuffled and held
+    near = ranged.repartition("location_id").sortWithinPartitions("location_id", "date").select(
+        "*", until.alias("until"),
+        *[F.last(known(c), ignorenulls=True).over(by_date).alias(f"before_{c}") for c in TEMPERATURES],
+        *[F.first(known(c), ignorenulls=True).over(upcoming).alias(f"after_{c}") for c in TEMPERATURES])
+    near = near.withColumn("day", F.explode(F.sequence("date", "until"))).select(
+        "location_id", F.col("day").alias("date"),
+        *[F.when(F.col("day") == F.col("date"), F.col(m)).alias(m) for m in MEASURES],
+        *[f"{side}_{c}" for side in ("before", "after") for c in TEMPERATURES])
     fills = {}
     for c in TEMPERATURES:
         a, b = F.col(f"before_{c}"), F.col(f"after_{c}")
