@@ -120,6 +120,7 @@ def test_withdrawn_loads_can_be_put_back(spark, scratch):
     for _ in range(2):
         changes = jobs.withdraw_loads(spark, obs, "2025-06-05", "2025-06-06", scratch)
         assert sorted(map(tuple, changes.select("location_id", "change", "city", "temp_max").collect())) == want
+        assert not any("/kept/" in file for file in changes.inputFiles())       # the kept log is not reduced again
     table = VersionedTable(spark, f"{scratch}/log")
     assert table.read("kept").count() == 4 and table.read("withdrawn").count() == 6
     assert table.last_commit()["version"] == 0

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import MEASURES, null_safe_differs
-from wxframe.operators.current import KEY, clean_measures
+from wxframe.operators.current import KEY, clean_measures, merge_latest
 
 VALUES = ("city", *MEASURES)
 
@@ -16,23 +16,25 @@ def loaded_between(first_day: str, last_day: str) -> Column:
     return F.coalesce(F.to_date("loaded_at").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")), F.lit(False))
 
 
-def withdrawal_changes(kept: DataFrame, withdrawn: DataFrame) -> DataFrame:
+def withdrawal_changes(current: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Keys whose current row differs with and without the ``withdrawn`` rows.
 
-    ``change`` is ``removed`` if no row remains, else ``restored`` with the row that is current
-    again.  One aggregate gives both sides: the latest load's largest value of each column, over
-    all rows and over the kept ones."""
-    rows = clean_measures(kept).withColumn("stays", F.lit(True)).union(clean_measures(withdrawn).withColumn("stays", F.lit(False)))
-    latest = [F.max(F.when(seen, F.struct("loaded_at", c)))[c].alias(f"{side}_{c}")
-              for side, seen in (("all", F.lit(True)), ("kept", F.col("stays"))) for c in VALUES]
-    keys = rows.groupBy(*KEY).agg(*latest, F.max(F.when(F.col("stays"), F.col("loaded_at"))).alias("loaded_at"),
-                                  F.bool_or("stays").alias("remains"))
-    differs = ~F.col("remains")
+    ``current`` has the current rows of what is kept; no load is partly withdrawn.  ``change`` is
+    ``removed`` if no row remains, else ``restored`` with the row that is current again.  A key's
+    row differs only if its latest load is withdrawn, so the kept log is not reduced again."""
+    was = merge_latest(clean_measures(withdrawn)).select(*[F.col(c).alias(f"was_{c}") for c in (*KEY, *VALUES, "loaded_at")])
+    same_key = [F.col(f"was_{c}").eqNullSafe(F.col(c)) for c in KEY]
+    # there are few different days, so the other days' rows leave before the join
+    days = F.broadcast(withdrawn.select(F.col("date").alias("day")).distinct())
+    near = current.join(days, F.col("date").eqNullSafe(F.col("day")), "left_semi")
+    both = was.join(near.withColumn("remains", F.lit(True)), same_key, "left")
+    differs = F.lit(False)
     for c in VALUES:
-        differs = differs | null_safe_differs(F.col(f"all_{c}"), F.col(f"kept_{c}"))
-    return keys.where(differs).select(
-        *KEY, F.when(F.col("remains"), "restored").otherwise("removed").alias("change"),
-        *[F.col(f"kept_{c}").alias(c) for c in VALUES], "loaded_at")
+        differs = differs | null_safe_differs(F.col(f"was_{c}"), F.col(c))
+    newer = F.col("loaded_at").isNull() | (F.col("was_loaded_at") > F.col("loaded_at"))
+    return both.where(F.col("remains").isNull() | (newer & differs)).select(
+        *[F.col(f"was_{c}").alias(c) for c in KEY], F.when(F.col("remains"), "restored").otherwise("removed").alias("change"),
+        *VALUES, "loaded_at")
 
 
 WITHDRAW_LOADS_SQL_TEMPLATE = """

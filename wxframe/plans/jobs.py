@@ -405,8 +405,8 @@ def withdraw_loads(spark: SparkSession, observations: DataFrame, first_day: str,
     bad = withdrawal.loaded_between(first_day, last_day)
     if not log.exists() or not kept.where(bad).isEmpty():
         log.replace_parts({"kept": kept.where(~bad), "withdrawn": withdrawn.unionByName(kept.where(bad))})
-    _rebuild_from(spark, log.read("kept"), root)
-    return withdrawal.withdrawal_changes(log.read("kept"), log.read("withdrawn").where(bad))
+    current = _rebuild_from(spark, log.read("kept"), root)
+    return withdrawal.withdrawal_changes(current, log.read("withdrawn").where(bad))
 
 
 def restore_loads(spark: SparkSession, first_day: str, last_day: str, root: str) -> DataFrame:
@@ -419,7 +419,8 @@ def restore_loads(spark: SparkSession, first_day: str, last_day: str, root: str)
     return log.read("kept")
 
 
-def _rebuild_from(spark: SparkSession, kept: DataFrame, root: str) -> None:
+def _rebuild_from(spark: SparkSession, kept: DataFrame, root: str) -> DataFrame:
+    """Rebuild the history, the views and the stored current rows, which it returns."""
     snapshot_history(spark, kept, f"{root}/history")
     current = store_table(spark, f"{root}/current", current_observations(kept)).table
     analytics.weather_summary(current).createOrReplaceTempView("weather_summary")
@@ -429,6 +430,7 @@ def _rebuild_from(spark: SparkSession, kept: DataFrame, root: str) -> None:
 # ---------------------------------------------------------- transform, test
 
 def transform_and_test(spark: SparkSession, observations: DataFrame,
+    return current
                        raise_on_failure: bool = False) -> DataFrame:
     """Rebuild the summary and rolling-metric views over the current rows of
     the raw table, then run the data tests over the raw rows.  With
