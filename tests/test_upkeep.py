@@ -6,12 +6,14 @@ import random
 import pytest
 
 from wxframe import schemas
+from wxframe.operators import upkeep
 from wxframe.operators.analytics import weather_summary
 from wxframe.operators.current import current_observations
 from wxframe.plans import jobs
 from wxframe.sources.tables import VersionedTable
 
 from .helpers import assert_frames_match
+from .test_plans import operators, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,9 @@ def test_summary_equals_the_full_query_after_every_run_and_stop(spark, scratch,
         assert_frames_match(got.toPandas(), weather_summary(current_observations(applied)).toPandas(), rtol=1e-7, atol=1e-7)
     assert stops == ["soon", "now"]
     assert "Gone" not in {r["city"] for r in got.collect()}
+
+
+def test_changes_read_the_current_rows_once(spark, observations):
+    current = current_observations(observations)
+    steps = operators(plan_of(upkeep.summary_changes(current, current)))
+    assert sum(step.endswith("Join") for step in steps) == 1

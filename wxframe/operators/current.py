@@ -17,7 +17,7 @@ gracefully; a two-level ``max_by`` plan measured slower with two shuffles.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.columns import MEASURES, nan_to_null
@@ -54,17 +54,23 @@ def current_observations(observations: DataFrame) -> DataFrame:
 
 
 def upsert_latest(existing: DataFrame, incoming: DataFrame, key=KEY,
-                  order=("loaded_at",)) -> DataFrame:
+                  order=("loaded_at",), bucket: Column | None = None) -> DataFrame:
     """Merge ``incoming`` rows into ``existing`` by ``key``: per key the row
     with the largest ``order`` values wins whole, and on a tie the incoming
     row wins.  Merging the same rows again gives the same table.
 
     The pick is ``row_number() = 1``, which Spark limits on the map side of
-    the shuffle, so a key with many candidate rows costs one row per task."""
-    cols = existing.columns
+    the shuffle, so a key with many candidate rows costs one row per task.
+
+    ``bucket``, made from the first key column, puts the rows in ranges of their
+    bucket in the same shuffle, so they can be written to buckets without another."""
+    cols, key = existing.columns, list(key)
     both = (existing.withColumn("_incoming", F.lit(0))
             .unionByName(incoming.select(*cols).withColumn("_incoming", F.lit(1))))
-    ranked = top_k(both, list(key),
+    if bucket is not None:
+        both = both.withColumn("_bucket", bucket).repartitionByRange("_bucket", key[0])
+        key = ["_bucket", *key]
+    ranked = top_k(both, key,
                    [F.col(c).desc() for c in order] + [F.col("_incoming").desc()], 1, "_rank")
     return ranked.select(*cols)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.operators.current import KEY, clean_measures, merge_latest
+from wxframe.operators.current import KEY
 
 # What the summary averages or sums, by the name of its count and total.
 FIGURES = ("high", "low", "middle", "rain")
@@ -21,15 +21,16 @@ def _figure(name: str):
             "rain": F.col("precipitation")}[name]
 
 
-def summary_changes(current: DataFrame, observations: DataFrame) -> DataFrame:
+def summary_changes(current: DataFrame, loaded: DataFrame) -> DataFrame:
     """What new loads change in each city's sums.
 
-    ``current`` has the current rows before them.  Loads that it already holds change nothing."""
-    new = merge_latest(clean_measures(observations))
-    old = current.join(new.select(*KEY, F.col("loaded_at").alias("newer")), list(KEY)).where("newer > loaded_at").drop("newer")
-    known = current.select(*KEY, F.col("loaded_at").alias("older"))
-    added = new.join(known, list(KEY), "left").where("older is null or loaded_at > older").drop("older")
-    both = added.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    ``current`` has the current rows before them, ``loaded`` one merged row per key of the new loads.
+    Loads that ``current`` already holds change nothing.  One join finds the rows that they replace."""
+    values = ("city", "temp_max", "temp_min", "precipitation")
+    old = current.select(*KEY, F.struct("loaded_at", F.lit(-1).alias("sign"), *values).alias("old"))
+    won = loaded.join(old, list(KEY), "left").where("old is null or loaded_at > old.loaded_at")
+    new = F.struct("loaded_at", F.lit(1).alias("sign"), *values)
+    both = won.select(F.explode(F.filter(F.array(new, "old"), lambda row: row.isNotNull())).alias("row")).select("row.*")
     return both.groupBy("city").agg(F.sum("sign").alias("total_records"), *[c for f in FIGURES for c in (
         F.coalesce(F.sum(F.when(_figure(f).isNotNull(), F.col("sign"))), F.lit(0)).alias(f"{f}_count"),
         F.coalesce(F.sum(_figure(f) * F.col("sign")), F.lit(0.0)).alias(f"{f}_total"))])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from wxframe.operators import (
 )
 from wxframe.operators.current import clean_measures, current_observations, upsert_latest
 from wxframe.sources import fetching, outcomes, payloads, requests, staging_csv, variables
-from wxframe.sources.tables import VersionedTable
+from wxframe.sources.tables import VersionedTable, bucket_of
 
 # Hash buckets of new tables that increments upsert into.  A table keeps its own
 # number; VersionedTable.rebucket raises it as the table grows.
@@ -351,7 +352,7 @@ def maintain_weather_summary(spark: SparkSession, observations: DataFrame, root:
 
     A run adds the changes of its loads to the stored sums of the cities they touch and commits them
     with the last load time.  The current rows follow in a commit of their own.  After a stop
-    between the two they catch up first, so no change counts twice."""
+    between the two they catch up first, so no change counts twice.  Each load is merged once, for both."""
     sums, current = VersionedTable(spark, f"{root}/sums"), VersionedTable(spark, f"{root}/current")
     if not sums.exists():
         sums.create_bucketed(T.StructType.fromDDL(upkeep.SUMS))
@@ -362,10 +363,12 @@ def maintain_weather_summary(spark: SparkSession, observations: DataFrame, root:
         rows = observations.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
         return rows if after is None else rows.where(F.col("loaded_at") > F.lit(after).cast("timestamp_ntz"))
 
-    def catch_up() -> None:
+    def catch_up(rows: DataFrame | None = None) -> None:
         if sums.progress() != current.progress():
-            rows = current_observations(loads(current.progress(), sums.progress()))
-            current.upsert_bucketed(rows, "location_id", buckets, upsert_latest, progress=sums.progress())
+            if rows is None:
+                rows = current_observations(loads(current.progress(), sums.progress()))
+            merge = partial(upsert_latest, bucket=bucket_of("location_id", buckets))
+            current.upsert_bucketed(rows, "location_id", buckets, merge, progress=sums.progress(), in_ranges=True)
 
     runs = 0
     catch_up()
@@ -377,9 +380,13 @@ def maintain_weather_summary(spark: SparkSession, observations: DataFrame, root:
         upto = waiting.distinct().orderBy("loaded_at").limit(loads_per_run).agg(F.max("loaded_at")).first()[0]
         if upto is None:
             break
-        changes = upkeep.summary_changes(current.read(), loads(done, upto.isoformat()))
-        sums.upsert_bucketed(changes, "city", buckets, upkeep.add_changes, progress=upto.isoformat())
-        catch_up()
+        loaded = current_observations(loads(done, upto.isoformat())).persist()
+        try:
+            changes = upkeep.summary_changes(current.read(), loaded)
+            sums.upsert_bucketed(changes, "city", buckets, upkeep.add_changes, progress=upto.isoformat())
+            catch_up(loaded)
+        finally:
+            loaded.unpersist()
         runs += 1
     return upkeep.summary_of(sums.read())
 
@@ -425,12 +432,12 @@ def _rebuild_from(spark: SparkSession, kept: DataFrame, root: str) -> DataFrame:
     current = store_table(spark, f"{root}/current", current_observations(kept)).table
     analytics.weather_summary(current).createOrReplaceTempView("weather_summary")
     analytics.weather_analytics(current).createOrReplaceTempView("weather_analytics")
+    return current
 
 
 # ---------------------------------------------------------- transform, test
 
 def transform_and_test(spark: SparkSession, observations: DataFrame,
-    return current
                        raise_on_failure: bool = False) -> DataFrame:
     """Rebuild the summary and rolling-metric views over the current rows of
     the raw table, then run the data tests over the raw rows.  With

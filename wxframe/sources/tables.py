@@ -163,7 +163,7 @@ class VersionedTable:
         return self._commit_buckets(self.read(), key, buckets, keep=[], progress=self.progress())
 
     def upsert_bucketed(self, incoming: DataFrame, key: str, buckets: int, merge,
-                        progress=None) -> dict:
+                        progress=None, in_ranges: bool = False) -> dict:
         """Merge ``incoming`` into a bucketed table, rewriting only the
         buckets it touches.
 
@@ -172,18 +172,21 @@ class VersionedTable:
         bucket folders of the previous version plus the rewritten ones, so
         the cost of a small batch does not grow with the table, and the
         switch is still one commit.  ``buckets`` counts for the first rows;
-        later calls keep the table's own number (see :meth:`rebucket`)."""
+        later calls keep the table's own number (see :meth:`rebucket`).
+        ``in_ranges`` says that ``merge`` leaves rows in ranges of their
+        bucket, so they are written where they are."""
         last = self.last_commit()
         if last is None:
             raise FileNotFoundError(f"no committed version in {self.path}; create it first")
         buckets = last["buckets"] or buckets
         incoming = incoming.persist()      # read for its buckets, then merged
         try:
-            return self._upsert(last, incoming, key, buckets, merge, progress)
+            return self._upsert(last, incoming, key, buckets, merge, progress, in_ranges)
         finally:
             incoming.unpersist()
 
-    def _upsert(self, last: dict, incoming: DataFrame, key: str, buckets: int, merge, progress) -> dict:
+    def _upsert(self, last: dict, incoming: DataFrame, key: str, buckets: int, merge, progress,
+                in_ranges: bool) -> dict:
         touched = {r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()}
         paths = list(last["data_paths"])
         if not touched:
@@ -199,9 +202,10 @@ class VersionedTable:
         old = (self.spark.read.schema(schema).parquet(*redo) if redo
                else self.spark.createDataFrame([], schema))
         new = merge(old, incoming).select(*schema.fieldNames())
-        return self._commit_buckets(new, key, buckets, keep=keep, progress=progress)
+        return self._commit_buckets(new, key, buckets, keep=keep, progress=progress, in_ranges=in_ranges)
 
-    def _commit_buckets(self, df: DataFrame, key: str, buckets: int, keep, progress) -> dict:
+    def _commit_buckets(self, df: DataFrame, key: str, buckets: int, keep, progress,
+                        in_ranges: bool = False) -> dict:
         written = {}
 
         def write(data_path):
@@ -210,7 +214,7 @@ class VersionedTable:
                 counter, F.count(F.lit(1)).alias("rows"),
                 F.collect_set(BUCKET).alias("buckets"))
             # a bucket lies in few files; a large one is split over several tasks
-            out.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(data_path)
+            (out if in_ranges else out.hint("rebalance", BUCKET)).write.partitionBy(BUCKET).parquet(data_path)
             try:
                 metrics = counter.get
                 rows, found = metrics["rows"], list(metrics["buckets"])
