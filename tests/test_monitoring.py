@@ -98,6 +98,26 @@ def test_near_places_across_the_date_line_and_at_the_pole(spark):
     assert {tuple(r)[:2] for r in nearby.near_places(places).collect()} == {(1, 2), (2, 1), (3, 4), (4, 3)}
 
 
+def test_rows_of_a_large_city_grow_with_its_places_not_with_their_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(8)      # made-up places around one city, and their temperatures
+    rows = [(i, None, 48 + lat, 11 + lon, 500.0 if i % 3 else None, None, None) for i, (lat, lon) in enumerate(rng.uniform(-0.3, 0.3, (2000, 2)).tolist())]
+    assert nearby.near_groups(spark.createDataFrame(rows, schemas.LOCATIONS)).count() < 5 * len(rows)
+
+    places = spark.createDataFrame(rows[:40], schemas.LOCATIONS)
+    values = nearby.temperatures(spark.createDataFrame(
+        [(i, dt.date(2025, 1, 1) + dt.timedelta(days=d), *([None, None] if rng.random() < 0.3 else [10 + i + rng.normal(), -999.0 if d % 9 == 0 else 5.0]))
+         for i in range(40) for d in range(30)], "location_id long, date date, temp_max double, temp_mean double")).checkpoint()
+
+    def found():
+        return (sorted(tuple(r)[:2] for r in nearby.near_places(places).collect()),
+                {tuple(r)[:5]: r["estimated"] for r in nearby.estimate_missing(values, nearby.near_groups(places)).collect()})
+
+    pairs, estimates = found()
+    assert len(set(pairs)) == len(pairs) > 500 and len(estimates) > 500
+    monkeypatch.setattr(nearby, "GROUP", 7)
+    assert found() == (pairs, pytest.approx(estimates))
+
+
 def plain_variables(responses):
     rows = {}
     for r in sorted(responses, key=lambda r: (r["requested_at"], r["response_id"])):

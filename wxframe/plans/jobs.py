@@ -226,7 +226,7 @@ def fill_from_nearby(spark: SparkSession, current: DataFrame, locations: DataFra
 
     ``hidden`` marks values to leave out, so that the estimates can be held against them."""
     values = store_table(spark, f"{root}/values", nearby.temperatures(current, hidden)).table
-    estimates = store_table(spark, f"{root}/estimates", nearby.estimate_missing(values, nearby.near_places(locations)))
+    estimates = store_table(spark, f"{root}/estimates", nearby.estimate_missing(values, nearby.near_groups(locations)))
     store_table(spark, f"{root}/series", nearby.filled_series(values, estimates.table))
     return estimates
 
