@@ -228,6 +228,20 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
     assert gain > 1.5
 
 
+def test_components_equal_a_plain_search_with_few_shuffles(spark):
+    rng = random.Random(3)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(220)] + [(1000 + i, 1001 + i) for i in range(60)]
+    lowest = {x: x for a, b in pairs if a != b for x in (a, b)}
+    for _ in lowest:
+        for a, b in pairs:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    before = spark.sparkContext._jsc.sc().newShuffleId()
+    found = near_duplicates.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == lowest
+    assert spark.sparkContext._jsc.sc().newShuffleId() - before < 44
+
+
 def test_pipeline_stages_judge_rows_without_or_with_repeated_ids(spark, monkeypatch):
     rng = random.Random(12)
     a, b, c, leak = (some_text(rng, 60) for _ in range(4))

@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wxframe.llm.joins import keep_listed
@@ -184,6 +184,16 @@ def _sharing_differences(spokes: DataFrame, docs: DataFrame, size: int, percent:
         F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
 
 
+def _closer(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b with b < a) after a large-star and a small-star step, so that nodes point at smaller ones."""
+    both = edges.union(edges.select("b", "a"))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # repeated rows are left in until the end, as dropping them takes a shuffle
+    stars = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    lowest = stars.groupBy("a").agg(F.min("b").alias("m"))
+    return stars.join(lowest, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lowest).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) of every node in ``edges`` (a, b).
 
@@ -193,16 +203,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        stars = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = stars.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stars.join(lowest, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            lowest).distinct().checkpoint()
-        sums = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if sums == state:
+        sums = Observation()
+        edges = _closer(edges).observe(
+            sums, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")).checkpoint()
+        if sums.get == state:
             break
-        state = sums
+        state = sums.get
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
 
@@ -248,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
         "a", F.col("node").alias("b"), "component", "main").distinct().checkpoint()
     across = _sharing_differences(spokes, docs, size, percent)
     more = _verified(_likely(across, classes, least).checkpoint(), docs, size, percent).checkpoint()
-    groups = connected_components(links.union(more))
+    groups = connected_components(groups.union(more).toDF("a", "b"))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component"))
