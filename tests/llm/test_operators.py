@@ -228,6 +228,27 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
     assert gain > 1.5
 
 
+def test_language_model_probabilities_of_all_words_sum_to_one():
+    counts, rng = np.arange(400, 10, -1), np.random.default_rng(4)
+    mass = np.concatenate([counts, np.full(language_model.SHARED_CLASSES, 5)]) + 0.1
+    model = language_model.LogBilinear(language_model.first_members(counts), mass)
+    model.start_training()
+    for _ in range(5):
+        model.train(rng.integers(0, len(mass) + 1, 3000).astype(np.int32), rng)
+    for before in ([model.start] * 3, [5, 0, 399], [model.start, 300, len(mass) - 1]):
+        texts = [np.array([*before, word], np.int32) for word in range(len(mass))]
+        assert sum(math.exp(model.log_prob(ids)[-1]) for ids in texts) == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_compares_each_word_with_few_others():
+    counts = 10_000_000 // np.arange(1, 200_001)
+    words, classes = language_model.first_members(counts)
+    share = np.add.reduceat(counts, words[:np.searchsorted(words, len(counts))]) / counts.sum()
+    in_group = np.repeat(np.diff(classes), np.diff(classes))
+    scores = len(classes) - 1 + sum(share * (in_group[:len(share)] + np.diff(words)[:len(share)]))
+    assert scores < 250
+
+
 def test_components_equal_a_plain_search_with_few_shuffles(spark):
     rng = random.Random(3)
     pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(220)] + [(1000 + i, 1001 + i) for i in range(60)]

@@ -1,18 +1,19 @@
 """Scores texts with a log-bilinear language model trained on the corpus.
 
 Every word seen often enough has vectors of its own, so the model grows with the
-corpus.  Words of similar frequency form classes, about as many as a class has words.
-From the three words before it, a log-bilinear model predicts the class, and another
-one the word within its class:
+corpus.  Words of similar frequency form classes, and similar classes form groups.
+From the three words before it, a log-bilinear model predicts the group, then the class
+within its group, then the word within its class:
 
-    P(word | context) = P(class | context) * P(word | class, context)
+    P(word | context) = P(group | context) * P(class | group, context) * P(word | class, context)
 
 Words too rare to learn from share vectors by their last letters; their share of that
 class is counted over the whole corpus.
 
-Each partition trains on its own texts, by noise-contrastive estimation for classes and
-by the full gradient within them, and the parameters are averaged by the number of words
-seen.  Scoring uses batched matrix products and full normalisation.
+Each partition trains on its own texts, by noise-contrastive estimation for groups and
+by the full gradient within them.  Steps grow with the text seen: short ones learn fast
+at first, long ones cost less.  What the partitions changed is averaged by the number of
+words seen.  Scoring uses batched matrix products and full normalisation.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ END = b""                   # ends each text; no word is empty
 # Words seen this often have vectors of their own; the others share these classes.
 LEAST_SEEN, SHARED_CLASSES = 10, 48
 CONTEXT, WIDTH = 3, 24
-BATCH = 4096
-NOISE = 24
+# Words a step learns from: at first, and at most.
+FIRST_STEP, LONGEST_STEP = 4096, 1 << 17
+RATE = 0.1
+# Each batch of words shares so many noise groups.
+BATCH, NOISE = 4096, 24
+# Scores held at once, few enough for the processor's cache.
+CELLS = 1 << 17
 # Parameters are averaged in blocks of this many numbers.
 BLOCK = 4096
 # Counts and vectors of at most this many frequent words go to every task; other counts are joined.
@@ -84,169 +90,245 @@ class Words(dict):
         return self.own + crc32(word[-2:]) % SHARED_CLASSES
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-def first_words(counts: np.ndarray) -> np.ndarray:
-    """The first word of each class and the end, for words in order of falling count.
+def _cuts(weights: np.ndarray, parts: int) -> np.ndarray:
+    """Where parts of about equal weight start."""
+    weight = weights.cumsum()
+    return np.unique(np.searchsorted(weight, weight[-1] * np.arange(parts) / parts)) if parts else np.empty(0, int)
 
-    Classes have about equal sums of square roots of counts, so frequent words have small ones.
-    """
-    n, weight = math.isqrt(len(counts)), np.sqrt(counts).cumsum()
-    cuts = np.searchsorted(weight, weight[-1] * np.arange(n) / n) if n else []
-    return np.concatenate([np.unique(cuts), len(counts) + np.arange(SHARED_CLASSES + 1)]).astype(np.int64)
 
+def first_members(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each class and the first class of each group, each with the end.
 
-def contexts(ids: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
-    """The words before each word, a column per distance; the end word before a text's start."""
-    at = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
-    out = np.full((len(ids), CONTEXT), end)
-    for k in range(CONTEXT):
-        inside = at > k
-        out[inside, k] = ids[np.flatnonzero(inside) - k - 1]
-    return out
+    For words in order of falling count.  Parts have about equal sums of square roots of
+    counts, so frequent words have small ones.
+    """
+    words = _cuts(np.sqrt(counts), 2 * math.isqrt(len(counts)))
+    of_class = np.add.reduceat(counts, words) if len(words) else counts
+    classes = _cuts(np.sqrt(of_class), 2 * math.isqrt(len(words)))
+    return (np.concatenate([words, len(counts) + np.arange(SHARED_CLASSES + 1)]).astype(np.int64),
+            np.concatenate([classes, len(words) + np.arange(0, SHARED_CLASSES + 1, SHARED_CLASSES)]).astype(np.int64))
 
 
 class LogBilinear:
-    """Scores class or word x after context h as (sum_i C_i * R[h_i]) . Q[x] + b[x].
+    """Scores group, class or word x after context h as (sum_i C_i * R[h_i]) . Q[x] + b[x].
 
-    ``first`` has the first word of each class and the end; ``mass`` the count of each word.
+    ``first`` has the first word of each class and the first class of each group, each with
+    the end; ``mass`` the count of each word.  Texts are arrays of word numbers; before each
+    text stands ``start``, CONTEXT times.
     """
 
-    def __init__(self, first: np.ndarray, mass: np.ndarray, parameters: np.ndarray | None = None):
-        self.first, words, classes = first, len(mass), len(first) - 1
-        self.class_of = np.repeat(np.arange(classes, dtype=np.int32), np.diff(first))
-        of_class = np.add.reduceat(mass, first[:-1])
-        self.unigram = of_class / of_class.sum()
-        self.log_noise = np.log(self.unigram).astype(np.float32)
-        if parameters is None:
-            rng = np.random.default_rng(5)
-            # words start with their share of the class in any context
-            parameters = np.concatenate([
-                rng.normal(0, 0.1, words * WIDTH), rng.normal(0, 0.1, classes * WIDTH), np.ones(CONTEXT * WIDTH),
-                self.log_noise, np.zeros(words * WIDTH), np.log(mass / of_class[self.class_of])])
-        self.parameters = parameters.astype(np.float32)
-        self.r, self.q, self.c, self.b, self.word_q, self.word_b = self._split(self.parameters)
+    def __init__(self, first: tuple[np.ndarray, np.ndarray], mass: np.ndarray, changes: np.ndarray | None = None):
+        self.first, self.start = first, len(mass)
+        self.parent, shares = [], []
+        for cuts in first:
+            parent, above = np.repeat(np.arange(len(cuts) - 1, dtype=np.int32), np.diff(cuts)), np.add.reduceat(mass, cuts[:-1])
+            self.parent.append(parent)
+            shares.append(mass / above[parent])
+            mass = above
+        self.unigram = mass / mass.sum()
+        # words start with their share of the class in any context; the last column is b
+        q = [np.column_stack([np.zeros((len(x), WIDTH)), np.log(x)]) for x in (*shares, self.unigram)]
+        parts = [np.random.default_rng(5).normal(0, 0.1, (self.start + 1, WIDTH)), np.ones((CONTEXT, WIDTH)), *q]
+        self.parameters = np.concatenate([x.ravel() for x in parts]).astype(np.float32)
+        if changes is not None:
+            self.parameters += changes
+        self.shapes = [x.shape for x in parts]
+        self.r, self.c, *self.q = self._split(self.parameters)
 
     def _split(self, values: np.ndarray) -> list[np.ndarray]:
         """Views of the parts, so that steps change the whole."""
-        words, classes = len(self.class_of), len(self.unigram)
-        ends = np.cumsum([words * WIDTH, classes * WIDTH, CONTEXT * WIDTH, classes, words * WIDTH])
-        return [x if i in (3, 5) else x.reshape(-1, WIDTH) for i, x in enumerate(np.split(values, ends))]
-
-    def predict(self, context: np.ndarray) -> np.ndarray:
-        return sum(self.c[k] * self.r[context[:, k]] for k in range(CONTEXT))
-
-    def _within(self, target: np.ndarray, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each class of several words: its words, the rows with one of them, and which one."""
-        order = np.argsort(classes, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
-            low, high = self.first[classes[rows[0]]:][:2]
-            if high - low > 1:
-                yield slice(low, high), rows, target[rows] - low
-
-    def log_prob(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log of the normalised probability of each target word; of its class if words share it."""
-        h, classes = self.predict(context), self.class_of[target]
-        out = _log_softmax(h @ self.q.T + self.b, classes)
-        for words, rows, which in self._within(target, classes):
-            out[rows] += _log_softmax(h[rows] @ self.word_q[words].T + self.word_b[words], which)
+        ends = np.cumsum([math.prod(x) for x in self.shapes])[:-1]
+        return [x.reshape(shape) for x, shape in zip(np.split(values, ends), self.shapes, strict=True)]
+
+    def _predict(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word is, in order of words, and the predictions there, each with a 1 at its end for b.
+
+        Also the different words, and which of them stands at each place.  The first CONTEXT
+        words are context only.
+        """
+        at = CONTEXT + np.flatnonzero(ids[CONTEXT:] != self.start)
+        at = at[np.argsort(ids[at])]
+        present = np.zeros(self.start + 1, bool)
+        present[ids] = True
+        seen, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
+        r, h = self.r[seen], 0
+        for k in range(CONTEXT):
+            vectors = np.full((len(seen), WIDTH + 1), k == 0, np.float32)
+            vectors[:, :-1] = r * self.c[k]
+            h += vectors.take(place[at - k - 1], axis=0)
+        return at, h, seen, place
+
+    def _within(self, level: int, target: np.ndarray) -> Iterator[tuple[slice, list[slice]]]:
+        """For each part with several members: its members, and the rows with one of them, some at a time."""
+        first = self.first[level]
+        edges = np.searchsorted(target, first)
+        for i in np.flatnonzero((np.diff(edges) > 0) & (np.diff(first) > 1)):
+            (low, high), (row, end) = first[i:i + 2].tolist(), edges[i:i + 2].tolist()
+            size = max(64, CELLS // (high - low))
+            yield slice(low, high), [slice(at, min(at + size, end)) for at in range(row, end, size)]
+
+    def log_prob(self, ids: np.ndarray) -> np.ndarray:
+        """Natural log of the normalised probability of each word, or of its class if words share it.
+
+        Zero for the first CONTEXT words and for ``start``.
+        """
+        at, h, _, _ = self._predict(ids)
+        target, found = ids[at], np.zeros(len(at), np.float32)
+        for level in range(len(self.first)):
+            for members, batches in self._within(level, target):
+                q = self.q[level][members]
+                for rows in batches:
+                    found[rows] += _log_softmax(h[rows] @ q.T, target[rows] - members.start)
+            target = self.parent[level][target]
+        for low in range(0, len(target), BATCH):
+            rows = slice(low, low + BATCH)
+            found[rows] += _log_softmax(h[rows] @ self.q[-1].T, target[rows])
+        out = np.zeros(len(ids))
+        out[at] = found
         return out
 
     def start_training(self) -> None:
         self.squares = np.full(len(self.parameters), 1e-9, np.float32)
-        self.square_parts = self._split(self.squares)
-
-    def _step(self, part: int, where, up: np.ndarray, rate: float = 0.05) -> None:
-        """Moves some rows of a part up, less the more they have moved."""
-        squares = self.square_parts[part][where] + up * up
-        self.square_parts[part][where] = squares
-        (self.r, self.q, self.c, self.b, self.word_q, self.word_b)[part][where] += rate * up / np.sqrt(squares)
-
-    def train(self, context: np.ndarray, target: np.ndarray, rng) -> None:
-        """One step; the batch shares its noise classes."""
-        n, noise, classes = len(target), rng.choice(len(self.unigram), NOISE, p=self.unigram), self.class_of[target]
-        h = self.predict(context)
-        log_k = np.float32(np.log(NOISE))
-        true = 1 / (1 + np.exp(-((h * self.q[classes]).sum(1) + self.b[classes] - self.log_noise[classes] - log_k)))
-        false = 1 / (1 + np.exp(-(h @ self.q[noise].T + self.b[noise] - self.log_noise[noise] - log_k)))
-        up = (1 - true)[:, None]
-        dh = up * self.q[classes] - false @ self.q[noise]
-        dq, db = _add_rows(classes, up * h, len(self.q)), np.bincount(classes, up[:, 0], len(self.q))
-        np.add.at(dq, noise, -(false.T @ h))
-        np.add.at(db, noise, -false.sum(0))
-        for words, rows, which in self._within(target, classes):
-            some = h[rows]
-            miss = some @ self.word_q[words].T + self.word_b[words]
-            miss -= miss.max(1, keepdims=True)
-            np.exp(miss, out=miss)
-            miss /= -miss.sum(1, keepdims=True)
-            miss[np.arange(len(rows)), which] += 1
-            dh[rows] += miss @ self.word_q[words]
-            self._step(4, words, miss.T @ some / n)
-            self._step(5, words, miss.sum(0) / n)
-        # only the words of the batch move, whatever the size of the vocabulary
-        seen, at = np.unique(context.T, return_inverse=True)
-        dr = _add_rows(at.ravel(), np.concatenate([dh * self.c[k] for k in range(CONTEXT)]), len(seen))
-        dc = np.stack([(dh * self.r[context[:, k]]).sum(0) for k in range(CONTEXT)])
-        for part, where, step in ((0, seen, dr), (1, slice(None), dq), (2, slice(None), dc), (3, slice(None), db)):
-            self._step(part, where, (step / n).astype(np.float32))
+        self.r_squares, self.c_squares, *self.q_squares = self._split(self.squares)
+
+    def train(self, ids: np.ndarray, rng) -> None:
+        """One step."""
+        at, h, seen, place = self._predict(ids)
+        if not len(at):
+            return
+        n, target, dh = np.float32(len(at)), ids[at], np.zeros((WIDTH, len(at) + 1), np.float32)
+        for level in range(len(self.first)):
+            for members, batches in self._within(level, target):
+                q, dq = self.q[level][members], 0
+                for rows in batches:
+                    some = h[rows]
+                    miss, shown = some @ q.T, _cells(target[rows] - members.start, len(q))
+                    total = _exp_sums(miss)
+                    miss.reshape(-1)[shown] -= total
+                    scale = -1 / total
+                    dh[:, rows] += (q[:, :-1].T @ miss.T) * scale
+                    dq = dq + miss.T @ (some * scale[:, None])
+                _step(self.q[level], self.q_squares[level], members, dq / n)
+            target = self.parent[level][target]
+        _step(self.q[-1], self.q_squares[-1], slice(None), self._contrast(h, target, dh, rng) / n)
+
+        # back from predictions to the words before them; only words of the step move, whatever the vocabulary's size
+        which = np.full(len(ids) + CONTEXT, len(at))
+        which[at] = np.arange(len(at))
+        back, vectors = dh.take(which, axis=1), np.ascontiguousarray(self.r[seen].T).take(place, axis=1)
+        dc, dr = np.empty_like(self.c), 0
+        for k in range(CONTEXT):
+            after = back[:, k + 1:len(ids) + k + 1]
+            dc[k] = np.einsum("ij,ij->i", after, vectors)
+            dr += self.c[k][:, None] * after
+        order = np.argsort(place)
+        runs = np.searchsorted(place[order], np.arange(len(seen)))
+        _step(self.r, self.r_squares, seen, np.add.reduceat(dr.take(order, axis=1), runs, axis=1).T / n)
+        _step(self.c, self.c_squares, slice(None), dc / n)
+
+    def _contrast(self, h: np.ndarray, target: np.ndarray, dh: np.ndarray, rng) -> np.ndarray:
+        """Tells the groups of words from noise groups; adds to ``dh`` and returns the same for Q."""
+        q, dq, log_k = self.q[-1], np.zeros_like(self.q[-1]), np.log(NOISE * self.unigram).astype(np.float32)
+        edges = np.searchsorted(target, np.arange(len(q) + 1))
+        for group in np.flatnonzero(np.diff(edges)).tolist():
+            for low in range(edges[group], edges[group + 1], BATCH):
+                rows, noise = slice(low, min(low + BATCH, edges[group + 1])), rng.choice(len(q), NOISE, p=self.unigram)
+                some, shown = h[rows], np.append(noise, group)
+                # 1 for the group itself, 0 for noise, less what the model holds likely
+                miss = -1 / (1 + np.exp(log_k[shown] - some @ q[shown].T))
+                miss[:, -1] += 1
+                dh[:, rows] += q[shown, :-1].T @ miss.T
+                np.add.at(dq, shown, miss.T @ some)
+        return dq
+
+
+def _step(values: np.ndarray, squares: np.ndarray, where, up: np.ndarray) -> None:
+    """Moves some rows up, less the more they have moved."""
+    up = up.astype(np.float32, copy=False)
+    total = squares[where] + up * up
+    squares[where] = total
+    values[where] += RATE * up / np.sqrt(total)
+
+
+def _cells(column: np.ndarray, width: int) -> np.ndarray:
+    """Where one column of each row lies in a flat array."""
+    return np.arange(0, len(column) * width, width) + column
+
+
+def _exp_sums(scores: np.ndarray) -> np.ndarray:
+    """Replaces scores by their exponentials, within the range of the type; returns the sum of each row."""
+    np.exp(scores.clip(-60, 60, out=scores), out=scores)
+    return scores @ np.ones(scores.shape[1], np.float32)
 
 
 def _log_softmax(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log of the share of each row's target; changes ``scores``."""
-    scores -= scores.max(1, keepdims=True)
-    picked = scores[np.arange(len(target)), target]
-    np.exp(scores, out=scores)
-    return picked - np.log(scores.sum(1))
-
-
-def _add_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    cells = (index[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    return np.bincount(cells, rows.ravel(), size * WIDTH).reshape(size, WIDTH)
-
-
-def _gathered(texts: Iterator[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of whole texts, about a batch at a time, and where each text starts."""
-    parts, n = [], 0
-    for text in texts:
-        parts.append(words.of(words_of(text)))
-        n += len(parts[-1])
-        if n >= BATCH:
-            yield np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
-            parts, n = [], 0
+    total = _exp_sums(scores)
+    return np.log(scores.reshape(-1)[_cells(target, scores.shape[1])] / total)
+
+
+def _streams(texts: Iterator[np.ndarray], start: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of whole texts, each text after CONTEXT times ``start``, and where each text begins.
+
+    At least ``size`` words at a time, then a quarter of those before, up to LONGEST_STEP.
+    """
+    before, parts, n, done = np.full(CONTEXT, start, np.int32), [], 0, 0
+
+    def stream() -> tuple[np.ndarray, np.ndarray]:
+        lengths = [len(x) + CONTEXT for x in parts]
+        return np.concatenate([x for part in parts for x in (before, part)]), np.cumsum([CONTEXT, *lengths[:-1]])
+
+    for ids in texts:
+        parts.append(ids)
+        n += len(ids)
+        if n >= min(max(size, done // 4), LONGEST_STEP):
+            yield stream()
+            parts, n, done = [], 0, done + n
     if parts:
-        yield np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+        yield stream()
+
+
+def _pieces(stream: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Equal parts of LONGEST_STEP words or a little more: where they lie, and their words after CONTEXT others."""
+    size = -(-(len(stream) - CONTEXT) // max(1, len(stream) // LONGEST_STEP))
+    for at in range(CONTEXT, len(stream), size):
+        yield slice(at, at + size), stream[at - CONTEXT:at + size]
 
 
-def train_model(texts: DataFrame, own: list[bytes], first: np.ndarray, mass: np.ndarray) -> LogBilinear:
-    """The average of the models that the partitions train on their own texts."""
+def train_model(texts: DataFrame, own: list[bytes], first: tuple[np.ndarray, np.ndarray], mass: np.ndarray) -> np.ndarray | None:
+    """What the partitions change in the model by training on their own texts, on average.
+
+    Changes travel in half precision.
+    """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, model, seen = Words(own), LogBilinear(first, mass), 0
+        before = model.parameters.copy()
         model.start_training()
         rng = np.random.default_rng(TaskContext.get().partitionId())
-        for ids, starts in _gathered((text for batch in batches for text in text_bytes(batch)), words):
-            before = contexts(ids, starts, words[END])
-            order = rng.permutation(len(ids))
-            for at in range(0, len(ids), BATCH):
-                some = order[at:at + BATCH]
-                model.train(before[some], ids[some], rng)
-            seen += len(ids)
+        numbered = (words.of(words_of(text)) for batch in batches for text in text_bytes(batch))
+        for stream, _ in _streams(numbered, model.start, FIRST_STEP):
+            for _, ids in _pieces(stream):
+                model.train(ids, rng)
+            seen += int((stream != model.start).sum())
         if seen:
-            blocks = [model.parameters[i:i + BLOCK].tobytes() for i in range(0, len(model.parameters), BLOCK)]
+            changes = (model.parameters - before).astype(np.float16)
+            blocks = [changes[i:i + BLOCK].tobytes() for i in range(0, len(changes), BLOCK)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary()),
                  pa.array([seen] * len(blocks), pa.int64())], ["i", "value", "seen"])
 
     def average(block: pa.Table) -> pa.Table:
         seen = block["seen"].to_pylist()
-        total = sum(np.frombuffer(v.as_py(), np.float32) * float(n) for v, n in zip(block["value"], seen, strict=True))
-        mean = (total / sum(seen)).astype(np.float32).tobytes()
+        total = sum(np.frombuffer(v.as_py(), np.float16).astype(float) * n for v, n in zip(block["value"], seen, strict=True))
+        mean = (total / sum(seen)).astype(np.float16).tobytes()
         return pa.table({"i": block["i"][:1], "value": pa.array([mean], pa.binary())})
 
     blocks = texts.select("text").mapInArrow(train, "i int, value binary, seen long").groupBy("i").applyInArrow(
         average, "i int, value binary").toArrow().sort_by("i")["value"].to_pylist()
-    return LogBilinear(first, mass, np.frombuffer(b"".join(blocks), np.float32) if blocks else None)
+    return np.frombuffer(b"".join(blocks), np.float16) if blocks else None
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -264,10 +346,10 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent, n = top["word"].to_pylist(), top["n"].to_numpy()
-    known = dict(zip(frequent, np.log10(n + SMOOTHING).tolist(), strict=True))
 
     # what share of the tokens each own word has, and all others that end alike
     own = frequent[:int((n >= LEAST_SEEN).sum())]
+    known = dict(zip(frequent[len(own):], np.log10(n[len(own):] + SMOOTHING).tolist(), strict=True))
     ending = F.expr("substring(word, greatest(length(word) - 1, 1), 2)")
     shared = counts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": pa.array(own, pa.binary())}))),
                          "word", "left_anti")
@@ -277,25 +359,36 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     mass[:len(own)] += n[:len(own)]
     for c, words, different in sizes:
         mass[len(own) + c] += words + SMOOTHING * different
-    model = train_model(texts, own, first_words(n[:len(own)]), mass)
-    log_mass = np.log10(mass)
+    first = first_members(n[:len(own)])
+    changes = train_model(texts, own, first, mass)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, row = Words(own), TaskContext.get().partitionId() << 33
+        numbers, model, row = Words(own), LogBilinear(first, mass, changes), TaskContext.get().partitionId() << 33
+        # nothing for what stands before a text
+        log_mass = np.append(np.log10(mass), 0)
+        log_own = np.where(np.arange(len(log_mass)) < len(own), log_mass, 0)
         for batch in batches:
-            shares = []
-            for ids, starts in _gathered(text_bytes(batch), numbers):
-                before = contexts(ids, starts, numbers[END])
-                log_prob = np.concatenate([model.log_prob(before[at:at + BATCH], ids[at:at + BATCH])
-                                           for at in range(0, len(ids), BATCH)])
-                shares += np.add.reduceat(log_prob / np.log(10) - log_mass[ids], starts).tolist()
+            counted, sums = [], []
+
+            def numbered(texts: Iterator[bytes], counted: list = counted) -> Iterator[np.ndarray]:
+                for text in texts:
+                    words = words_of(text)
+                    ids = numbers.of(words)
+                    others = [words[i] for i in np.flatnonzero(ids >= len(own)).tolist()]
+                    rare = Counter(w for w in others if w not in known)
+                    counted.append((len(words), len(words) - rare.total(), sum(known[w] for w in others if w in known),
+                                    [{"word": w, "times": k} for w, k in rare.items()]))
+                    yield ids
+
+            for stream, starts in _streams(numbered(text_bytes(batch)), model.start, LONGEST_STEP):
+                shares = -log_mass[stream]
+                for where, ids in _pieces(stream):
+                    shares[where] += model.log_prob(ids)[CONTEXT:] / np.log(10)
+                sums += zip(np.add.reduceat(log_own[stream], starts).tolist(), np.add.reduceat(shares, starts).tolist(), strict=True)
             out = []
-            for text, share in zip(text_bytes(batch), shares, strict=True):
-                words = words_of(text)
-                rare = Counter(w for w in words if w not in known)
-                out.append((row, len(words), len(words) - rare.total(), sum(known[w] for w in words if w in known),
-                            share, [{"word": w, "times": k} for w, k in rare.items()]))
+            for (words, frequent_words, log_known, rare), (log_counts, share) in zip(counted, sums, strict=True):
+                out.append((row, words, frequent_words, log_counts + log_known, share, rare))
                 row += 1
             columns = list(zip(*out, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
