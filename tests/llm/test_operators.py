@@ -91,6 +91,23 @@ def test_packing_is_gapless_and_exact(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_encodes_plain_words_together():
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(5)
+    # made-up texts of letters, marks and white space in any order
+    plain = ["".join(rng.choices("abstrvelmdABÉéßÿ  \n\t''.,!?;:#$0129", k=40)) for _ in range(500)]
+    plain += ["", " ", "It's 'REady', isn''t it? 'dogs'll 84.251!"]
+    odd = [t + x for t in plain for x in ("×", "e\u0301 日本. ", "“Жи”", "\xa0", "<|endoftext|>x", "\x1c")]
+    for texts in (plain, odd):
+        encoder = packing.WordEncoder(path)
+        for text, (ids, ends) in zip(texts, encoder.encode(t.encode() for t in texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+            clauses = [m.end() for m in re.finditer(r"[.!?,;:](?=[ \t\n]|$)", text)]
+            assert ends == [len(tokenizer.encode(text[:end], add_special_tokens=False).ids) for end in (*clauses, len(text))]
+        # only words with other characters are encoded one by one
+        assert bool(encoder) == (texts is odd)
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     length = 200
     data = [(t or "").encode() for t in texts]

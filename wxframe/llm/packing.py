@@ -14,10 +14,10 @@ import string
 import zlib
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -32,44 +32,65 @@ PLAN_WINDOWS = 64
 CLAUSE_PENALTY = 4
 # Only longer stretches without such an end may be cut inside, at this distance and cost.
 STRETCH, STRETCH_PENALTY = 128, 64
-CLAUSE_MARKS = frozenset(b".!?,;:")
-WORD_AND_MARKS = re.compile(rb"(.*[A-Za-z0-9])([!-/:-@\[-`{-~]+)", re.DOTALL)
-
-# Words of these letters are merged by a faster library.  It works on bytes and
-# knows no word ends, so each UTF-8 byte becomes one ASCII character, and the last
-# one of a word becomes another.
-LETTERS = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+")
-_INNER = string.ascii_lowercase.encode() + bytes(range(0x9F, 0xC0)) + b"\xc3"
-_CODES = string.ascii_letters + "".join(chr(c) for c in range(128) if chr(c) not in string.ascii_letters)
-INNER_CODES = dict(zip(_INNER, _CODES[:26] + _CODES[52:], strict=False))
-LAST_CODES = dict(zip(_INNER, _CODES[26:52] + _CODES[52 + 34:], strict=False))
-
-
-def _letter_merger(tokenizer):
-    """A merger for words of ``LETTERS``; None if ids are not in merge order."""
-    model = json.loads(tokenizer.to_str())["model"]
-    vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
-    made = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model["merges"]]
-    if not end or any(vocab[token] != 512 + i for i, token in enumerate(made)):
+CLAUSE_ENDS = np.isin(np.arange(256), [*b".!?,;:"])
+
+# A faster library merges most words.  It needs the pieces of words that this pattern
+# finds in lower case, and it knows no piece ends, so each UTF-8 byte becomes one
+# character, and the last byte of a piece becomes another.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SHORTENED = re.compile(rb"(?<![!-/:-@\[-`{-~])'(?:[stmd]|re|ve|ll)")
+SPACE, LETTER, DIGIT, MARK, OTHER = range(5)
+# bytes of A-Z and of the Latin letters whose first byte is C3, in lower case
+LOWER = bytes(b + 32 if b in range(0x41, 0x5B) or b in range(0x80, 0x9F) else b for b in range(256))
+_LATIN = [0xC3, *range(0x9F, 0xC0)]
+KIND = np.full(256, OTHER, np.uint8)
+KIND[[*b"\t\n\v\f\r "]] = SPACE
+KIND[[*string.ascii_letters.encode(), 0xC3, *range(0x80, 0xC0)]] = LETTER
+KIND[[*string.digits.encode()]] = DIGIT
+KIND[[*string.punctuation.encode()]] = MARK
+# Characters for bytes inside a piece and at its end; the ASCII ones are faster.
+INNER = dict(zip([*string.ascii_lowercase.encode(), *_LATIN, *string.punctuation.encode()],
+                 [*range(0x40, 0x80), *range(0x100, 0x200)], strict=False))
+LAST = dict(zip([*string.ascii_lowercase.encode(), *string.digits.encode(), *string.punctuation.encode(), *_LATIN],
+                [*range(0x40), *range(0x200, 0x300)], strict=False))
+PIECE = r"[\x40-\x7f\u0100-\u01ff]*[\x00-\x3f\u0200-\u02ff]"
+CODES = np.zeros(512, np.uint16)
+CODES[list(INNER)] = list(INNER.values())
+CODES[[256 + b for b in LAST]] = list(LAST.values())
+# stands for a word that the tokenizer itself encodes
+WORD = "\uffff"
+# Texts are encoded together up to this many bytes, few enough for the processor's cache.
+BLOCK_BYTES = 1 << 18
+
+
+def _merger(tokenizer) -> tuple[tiktoken.Encoding, np.ndarray] | None:
+    """A merger for coded pieces, and which ids end a piece; None if the tokenizer works in another way."""
+    spec = json.loads(tokenizer.to_str())
+    model, splits = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
+    made = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model.get("merges", [])]
+    if (not end or {"Regex": SPLIT} not in [x.get("pattern") for x in splits]
+            or {"type": "Lowercase"} not in (spec["normalizer"] or {}).get("normalizers", [])
+            or any(vocab[token] != 512 + i for i, token in enumerate(made))):
         return None
-    to_byte = byte_letters()
-    ranks = {}
+    to_byte, ranks, word = byte_letters(), {}, max(vocab.values()) + 1
+    ends = np.ones(word + 1, bool)
     for token, i in vocab.items():
         last = token.endswith(end) and token != end
         data = [to_byte.get(c, -1) for c in (token[:-len(end)] if last else token)]
-        if i < 512 + len(made) and all(b in INNER_CODES for b in data):
-            codes = [INNER_CODES[b] for b in data]
-            if last:
-                codes[-1] = LAST_CODES[data[-1]]
-            ranks["".join(codes).encode()] = i
-    return tiktoken.Encoding("letters", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        ends[i] = last
+        if i < 512 + len(made) and all(b in INNER for b in data[:-1]) and data[-1] in (LAST if last else INNER):
+            codes = [INNER[b] for b in data[:-1]] + [(LAST if last else INNER)[data[-1]]]
+            ranks["".join(map(chr, codes)).encode()] = i
+    return tiktoken.Encoding("pieces", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={WORD: word}), ends
 
 
 class WordEncoder(dict):
-    """Ids of words as little-endian 32-bit numbers; encodes each new word once.
+    """Ids of texts as little-endian 32-bit numbers.
 
     The tokenizer drops white space and never merges across it, so a text's ids
-    are those of its words.
+    are those of its words.  Words of ASCII characters and common Latin letters are
+    encoded many at a time; the tokenizer encodes each other new word once.
     """
 
     def __init__(self, path: str):
@@ -78,40 +99,93 @@ class WordEncoder(dict):
         self.tokenizer = load_tokenizer(path)
         special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(special) or b"(?!)")
-        self.letters = _letter_merger(self.tokenizer)
-        self.inner = {ord(c): "".join(INNER_CODES[b] for b in c.encode())
-                      for c in string.ascii_lowercase + "".join(map(chr, range(0xDF, 0x100))) if c != "÷"}
-        self.last = {chr(c): codes[:-1] + LAST_CODES[chr(c).encode()[-1]] for c, codes in self.inner.items()}
+        self.merger, self.piece_ends = _merger(self.tokenizer) or (None, None)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word in self.older:
-            self[word] = self.older[word]
-            return self[word]
-        # marks after a letter or digit are tokens of their own
-        parts = WORD_AND_MARKS.fullmatch(word)
-        if parts and not self.special.search(word):
-            return self[parts[1]] + self[parts[2]]
-        text = word.decode()
-        if self.letters and LETTERS.fullmatch(text):
-            text = text.lower()
-            ids = self.letters.encode_ordinary(text[:-1].translate(self.inner) + self.last[text[-1]])
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        data = array("I", ids).tobytes()
+        data = self.older.get(word)
+        if data is None:
+            data = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             self[word] = data
         return data
 
-    def encode(self, text: bytes) -> tuple[bytes, list[int]]:
-        """A text's ids, and the number of ids before the end of each clause."""
+    def encode(self, texts: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Each text's ids, and the number of ids before the end of each clause."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK_BYTES:
+                yield from self._encode(block)
+                block, size = [], 0
+        if block:
+            yield from self._encode(block)
+
+    def _encode(self, texts: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         if len(self) > CACHE_ENTRIES:       # words still in use come back from the older half
             self.older = dict(self)
             self.clear()
-        words = text.split()
-        ids = list(map(self.__getitem__, words))
-        ends = [n // ID_BYTES for n, word in zip(accumulate(map(len, ids)), words, strict=True) if word[-1] in CLAUSE_MARKS]
-        data = b"".join(ids)
-        return data, [*ends, len(data) // ID_BYTES]
+        raw = b" ".join([*texts, b""])
+        text = raw.translate(LOWER)
+        data = np.frombuffer(text, np.uint8)
+        kind = KIND[data]
+        last = np.append(kind[1:] != kind[:-1], False) | (kind == DIGIT)
+        if b"'" in text:
+            for found in SHORTENED.finditer(text):
+                last[found.start()], last[found.end() - 1] = False, True
+        kept = kind != SPACE
+        last &= kept
+        codes = CODES[data + np.uint16(256) * last]
+
+        words, at = self._other_words(raw, kind)
+        if words:
+            inside = np.zeros(len(data) + 1, np.int8)
+            inside[at[0]], inside[at[1]] = 1, -1
+            inside = inside[:-1].cumsum(dtype=np.int8) > 0
+            kept[inside] = last[inside] = False
+            kept[at[1] - 1] = last[at[1] - 1] = True
+            codes[at[1] - 1] = ord(WORD)
+        ids = np.zeros(0, np.uint32)
+        if kept.any():
+            coded = codes[kept].tobytes().decode("utf-16-le")
+            ids = self.merger.encode_to_numpy(coded, allowed_special={WORD}) if self.merger else np.zeros(len(words), np.uint32)
+        ends = np.append(0, np.flatnonzero(self.piece_ends[ids]) + 1) if self.merger else np.arange(len(ids) + 1)
+        if words:
+            encoded = [self[word] for word in words]
+            other = ids == len(self.piece_ends) - 1 if self.merger else np.ones(len(ids), bool)
+            width = np.ones(len(ids), np.int64)
+            width[other] = [len(x) // ID_BYTES for x in encoded]
+            ends = np.append(0, width.cumsum())[ends]
+            ids = ids.repeat(width)
+            ids[other.repeat(width)] = np.frombuffer(b"".join(encoded), np.uint32)
+
+        # ends[k] is the number of ids in the first k pieces
+        places = np.flatnonzero(last)
+        clause = np.flatnonzero(CLAUSE_ENDS[data[places]] & (kind[places + 1] == SPACE)) + 1
+        until = np.searchsorted(places, np.cumsum([len(x) + 1 for x in texts]))
+        data, start = ids.tobytes(), 0
+        clauses, parts = ends[clause], np.searchsorted(clause, until, "right").tolist()
+        first = 0
+        for end, part in zip(ends[until].tolist(), parts, strict=True):
+            yield data[start * ID_BYTES:end * ID_BYTES], [*(clauses[first:part] - start).tolist(), end - start]
+            start, first = end, part
+
+    def _other_words(self, raw: bytes, kind: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Words for the tokenizer itself, and where they start and end."""
+        odd = kind == OTHER
+        if not self.merger:
+            odd = kind != SPACE
+        elif b"\xc3\x97" in raw or b"\xc3\xb7" in raw:        # signs among the Latin letters
+            data = np.frombuffer(raw, np.uint8)
+            odd[:-1] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+        for found in self.special.finditer(raw):
+            odd[found.start()] = True
+        if not odd.any():
+            return [], np.empty((2, 0), int)
+        spaces = np.append(-1, np.flatnonzero(kind == SPACE))
+        after = np.unique(np.searchsorted(spaces, np.flatnonzero(odd)))
+        at = np.stack([spaces[after - 1] + 1, spaces[after]])
+        return [raw[start:end] for start, end in at.T.tolist()], at
 
 
 @lru_cache(maxsize=2)
@@ -248,8 +322,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
         for batch in batches:
             arrow_id = batch.column("doc_id").type
             pieces = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch), strict=True):
-                ids, ends = encoder.encode(text)
+            for doc_id, (ids, ends) in zip(batch.column("doc_id").to_pylist(), encoder.encode(text_bytes(batch)), strict=True):
                 pieces.extend(packer.add(doc_id, ids + end, ends))
             if pieces:
                 yield table(pieces)
