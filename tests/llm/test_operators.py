@@ -245,6 +245,19 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
     assert gain > 1.5
 
 
+def test_language_model_splits_and_numbers_words_together():
+    # made-up texts: none, only white space, one-letter words, other letters and other white space
+    texts = [b"", b" \t\n", b"a", b"A b\vC\x1cd  the\r\nThe ", "É é\xa0x ß".encode(), b"", b"end of The"]
+    words = [[*re.findall(rb"[^\x20\x09-\x0D]+", t.lower()), b""] for t in texts]
+    (found, lengths), = language_model.split_words(iter(texts))
+    assert found.to_pylist() == [w for text in words for w in text] and lengths.tolist() == list(map(len, words))
+    for own in ([b"the", b"", b"x"], []):
+        numbers = language_model.Words(own).of(found).tolist()
+        assert numbers == [own.index(w) if w in own else len(own) + zlib.crc32(w[-2:]) % language_model.SHARED_CLASSES
+                           for w in found.to_pylist()]
+    assert not list(language_model.split_words(iter([])))
+
+
 def test_language_model_probabilities_of_all_words_sum_to_one():
     counts, rng = np.arange(400, 10, -1), np.random.default_rng(4)
     mass = np.concatenate([counts, np.full(language_model.SHARED_CLASSES, 5)]) + 0.1

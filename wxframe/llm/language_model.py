@@ -19,20 +19,22 @@ words seen.  Scoring uses batched matrix products and full normalisation.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.llm.tokens import CACHE_ENTRIES, text_bytes
+from wxframe.llm.tokens import text_bytes
 from wxframe.session import storage_root
 
-END = b""                   # ends each text; no word is empty
+WHITE_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r "])
+# Texts are split into words together up to this many bytes.
+BLOCK_BYTES = 1 << 23
 # Words seen this often have vectors of their own; the others share these classes.
 LEAST_SEEN, SHARED_CLASSES = 10, 48
 CONTEXT, WIDTH = 3, 24
@@ -50,47 +52,72 @@ FREQUENT = 200_000
 SMOOTHING = 0.1
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end."""
-    words = text.lower().split()
-    words.append(END)
-    return words
+def split_words(texts: Iterator[bytes]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Words of many texts at a time, and how many each text has.
+
+    Words stand between ASCII white space, with A-Z in lower case.  An empty one ends each text.
+    """
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_BYTES:
+            yield _split(block)
+            block, size = [], 0
+    if block:
+        yield _split(block)
+
+
+def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    data = np.frombuffer(b"\n".join([b"", *texts, b""]).lower(), np.uint8)
+    space = WHITE_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    before = np.searchsorted(edges[1::2], np.cumsum([len(x) + 1 for x in texts]) - 1, "right")
+    lengths = np.insert(edges[1::2] - edges[::2], before, 0)
+    offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data[~space])])
+    return words, np.diff(before, prepend=0) + 1
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """word and n over all rows; counted within tasks first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-            counts.clear()
-            return out
-
-        for batch in batches:
-            for text in text_bytes(batch):
-                counts.update(words_of(text))
-                if len(counts) > CACHE_ENTRIES:
-                    yield flush()
-        if counts:
-            yield flush()
+        for words, _ in split_words(text for batch in batches for text in text_bytes(batch)):
+            counts = words.value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Words(dict):
+class Words:
     """The number of each word: its own if frequent, else that of its last two bytes."""
 
     def __init__(self, own: list[bytes]):
-        super().__init__((w, i) for i, w in enumerate(own))
-        self.own = len(own)
+        self.own = pa.array(own, pa.binary())
+        one = [crc32(bytes([x])) % SHARED_CLASSES for x in range(256)]
+        two = [crc32(bytes([x, y])) % SHARED_CLASSES for x in range(256) for y in range(256)]
+        self.shared = len(own) + np.array([crc32(b"") % SHARED_CLASSES, *one, *two], np.int32)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        ids = _places(words, self.own)
+        other = np.flatnonzero(ids < 0)
+        _, offsets, data = words.buffers()
+        start, end = (np.frombuffer(offsets, np.int32)[other + i] for i in range(2))
+        data = np.append(np.frombuffer(data, np.uint8), [0, 0]).astype(np.int32)    # words may have no byte
+        last, length = data[end - 1], end - start
+        ids[other] = self.shared[np.where(length > 1, 257 + 256 * data[end - 2] + last, np.where(length, 1 + last, 0))]
+        return ids
+
+
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each word stands among others; -1 if it does not."""
+    return pc.fill_null(pc.index_in(words, value_set=among), -1).to_numpy(zero_copy_only=False).copy()
 
-    def __missing__(self, word: bytes) -> int:
-        return self.own + crc32(word[-2:]) % SHARED_CLASSES
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+def _numbers(words: Words, texts: Iterator[bytes]) -> Iterator[np.ndarray]:
+    """The numbers of each text's words."""
+    for found, lengths in split_words(texts):
+        yield from np.split(words.of(found), lengths.cumsum()[:-1])
 
 
 def _cuts(weights: np.ndarray, parts: int) -> np.ndarray:
@@ -143,23 +170,23 @@ class LogBilinear:
         ends = np.cumsum([math.prod(x) for x in self.shapes])[:-1]
         return [x.reshape(shape) for x, shape in zip(np.split(values, ends), self.shapes, strict=True)]
 
-    def _predict(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Where each word is, in order of words, and the predictions there, each with a 1 at its end for b.
+    def _predict(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word is, in order of words, and a column for the prediction there, with a 1 at its end for b.
 
-        Also the different words, and which of them stands at each place.  The first CONTEXT
-        words are context only.
+        Also the different words, which of them stands at each place, and their vectors as
+        columns.  The first CONTEXT words are context only.
         """
         at = CONTEXT + np.flatnonzero(ids[CONTEXT:] != self.start)
         at = at[np.argsort(ids[at])]
         present = np.zeros(self.start + 1, bool)
         present[ids] = True
-        seen, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
-        r, h = self.r[seen], 0
-        for k in range(CONTEXT):
-            vectors = np.full((len(seen), WIDTH + 1), k == 0, np.float32)
-            vectors[:, :-1] = r * self.c[k]
-            h += vectors.take(place[at - k - 1], axis=0)
-        return at, h, seen, place
+        seen, place = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+        vectors, before = np.ascontiguousarray(self.r[seen].T), [place[at - k - 1] for k in range(CONTEXT)]
+        h = np.ones((WIDTH + 1, len(at)), np.float32)
+        # one number of each vector at a time stays in the processor's cache
+        for i, values in enumerate(vectors):
+            h[i] = sum((values * self.c[k, i]).take(before[k]) for k in range(CONTEXT))
+        return at, h, seen, place, vectors
 
     def _within(self, level: int, target: np.ndarray) -> Iterator[tuple[slice, list[slice]]]:
         """For each part with several members: its members, and the rows with one of them, some at a time."""
@@ -175,17 +202,17 @@ class LogBilinear:
 
         Zero for the first CONTEXT words and for ``start``.
         """
-        at, h, _, _ = self._predict(ids)
+        at, h, *_ = self._predict(ids)
         target, found = ids[at], np.zeros(len(at), np.float32)
         for level in range(len(self.first)):
             for members, batches in self._within(level, target):
                 q = self.q[level][members]
                 for rows in batches:
-                    found[rows] += _log_softmax(h[rows] @ q.T, target[rows] - members.start)
+                    found[rows] += _log_softmax(h[:, rows].T @ q.T, target[rows] - members.start)
             target = self.parent[level][target]
         for low in range(0, len(target), BATCH):
             rows = slice(low, low + BATCH)
-            found[rows] += _log_softmax(h[rows] @ self.q[-1].T, target[rows])
+            found[rows] += _log_softmax(h[:, rows].T @ self.q[-1].T, target[rows])
         out = np.zeros(len(ids))
         out[at] = found
         return out
@@ -196,7 +223,7 @@ class LogBilinear:
 
     def train(self, ids: np.ndarray, rng) -> None:
         """One step."""
-        at, h, seen, place = self._predict(ids)
+        at, h, seen, place, vectors = self._predict(ids)
         if not len(at):
             return
         n, target, dh = np.float32(len(at)), ids[at], np.zeros((WIDTH, len(at) + 1), np.float32)
@@ -204,7 +231,7 @@ class LogBilinear:
             for members, batches in self._within(level, target):
                 q, dq = self.q[level][members], 0
                 for rows in batches:
-                    some = h[rows]
+                    some = h[:, rows].T
                     miss, shown = some @ q.T, _cells(target[rows] - members.start, len(q))
                     total = _exp_sums(miss)
                     miss.reshape(-1)[shown] -= total
@@ -218,15 +245,17 @@ class LogBilinear:
         # back from predictions to the words before them; only words of the step move, whatever the vocabulary's size
         which = np.full(len(ids) + CONTEXT, len(at))
         which[at] = np.arange(len(at))
-        back, vectors = dh.take(which, axis=1), np.ascontiguousarray(self.r[seen].T).take(place, axis=1)
-        dc, dr = np.empty_like(self.c), 0
-        for k in range(CONTEXT):
-            after = back[:, k + 1:len(ids) + k + 1]
-            dc[k] = np.einsum("ij,ij->i", after, vectors)
-            dr += self.c[k][:, None] * after
         order = np.argsort(place)
         runs = np.searchsorted(place[order], np.arange(len(seen)))
-        _step(self.r, self.r_squares, seen, np.add.reduceat(dr.take(order, axis=1), runs, axis=1).T / n)
+        dc, dr = np.empty_like(self.c), np.empty_like(vectors)
+        for i, values in enumerate(vectors):
+            back, here, change = dh[i].take(which), values.take(place), 0
+            for k in range(CONTEXT):
+                after = back[k + 1:len(ids) + k + 1]
+                dc[k, i] = after @ here
+                change += self.c[k, i] * after
+            dr[i] = np.add.reduceat(change.take(order), runs)
+        _step(self.r, self.r_squares, seen, dr.T / n)
         _step(self.c, self.c_squares, slice(None), dc / n)
 
     def _contrast(self, h: np.ndarray, target: np.ndarray, dh: np.ndarray, rng) -> np.ndarray:
@@ -236,7 +265,7 @@ class LogBilinear:
         for group in np.flatnonzero(np.diff(edges)).tolist():
             for low in range(edges[group], edges[group + 1], BATCH):
                 rows, noise = slice(low, min(low + BATCH, edges[group + 1])), rng.choice(len(q), NOISE, p=self.unigram)
-                some, shown = h[rows], np.append(noise, group)
+                some, shown = h[:, rows].T, np.append(noise, group)
                 # 1 for the group itself, 0 for noise, less what the model holds likely
                 miss = -1 / (1 + np.exp(log_k[shown] - some @ q[shown].T))
                 miss[:, -1] += 1
@@ -308,7 +337,7 @@ def train_model(texts: DataFrame, own: list[bytes], first: tuple[np.ndarray, np.
         before = model.parameters.copy()
         model.start_training()
         rng = np.random.default_rng(TaskContext.get().partitionId())
-        numbered = (words.of(words_of(text)) for batch in batches for text in text_bytes(batch))
+        numbered = _numbers(words, (text for batch in batches for text in text_bytes(batch)))
         for stream, _ in _streams(numbered, model.start, FIRST_STEP):
             for _, ids in _pieces(stream):
                 model.train(ids, rng)
@@ -349,7 +378,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
 
     # what share of the tokens each own word has, and all others that end alike
     own = frequent[:int((n >= LEAST_SEEN).sum())]
-    known = dict(zip(frequent[len(own):], np.log10(n[len(own):] + SMOOTHING).tolist(), strict=True))
+    known, log_known = frequent[len(own):], np.log10(n[len(own):] + SMOOTHING)
     ending = F.expr("substring(word, greatest(length(word) - 1, 1), 2)")
     shared = counts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": pa.array(own, pa.binary())}))),
                          "word", "left_anti")
@@ -365,45 +394,44 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, model, row = Words(own), LogBilinear(first, mass, changes), TaskContext.get().partitionId() << 33
+        known_words = pa.array(known, pa.binary())
         # nothing for what stands before a text
         log_mass = np.append(np.log10(mass), 0)
         log_own = np.where(np.arange(len(log_mass)) < len(own), log_mass, 0)
         for batch in batches:
-            counted, sums = [], []
-
-            def numbered(texts: Iterator[bytes], counted: list = counted) -> Iterator[np.ndarray]:
-                for text in texts:
-                    words = words_of(text)
-                    ids = numbers.of(words)
-                    others = [words[i] for i in np.flatnonzero(ids >= len(own)).tolist()]
-                    rare = Counter(w for w in others if w not in known)
-                    counted.append((len(words), len(words) - rare.total(), sum(known[w] for w in others if w in known),
-                                    [{"word": w, "times": k} for w, k in rare.items()]))
-                    yield ids
+            counted, rare, sums = [np.empty((3, 0))], [pa.array([], pa.binary())], [np.empty((2, 0))]
+
+            def numbered(texts: Iterator[bytes], counted: list = counted, rare: list = rare) -> Iterator[np.ndarray]:
+                for words, lengths in split_words(texts):
+                    ids, text = numbers.of(words), np.arange(len(lengths)).repeat(lengths)
+                    other = np.flatnonzero(ids >= len(own))
+                    others = words.take(pa.array(other))
+                    at = _places(others, known_words)
+                    seen = at >= 0
+                    counted.append(np.stack([lengths, np.bincount(text[other[~seen]], minlength=len(lengths)),
+                                             np.bincount(text[other[seen]], log_known[at[seen]], len(lengths))]))
+                    rare.append(others.filter(pa.array(~seen)))
+                    yield from np.split(ids, lengths.cumsum()[:-1])
 
             for stream, starts in _streams(numbered(text_bytes(batch)), model.start, LONGEST_STEP):
                 shares = -log_mass[stream]
                 for where, ids in _pieces(stream):
                     shares[where] += model.log_prob(ids)[CONTEXT:] / np.log(10)
-                sums += zip(np.add.reduceat(log_own[stream], starts).tolist(), np.add.reduceat(shares, starts).tolist(), strict=True)
-            out = []
-            for (words, frequent_words, log_known, rare), (log_counts, share) in zip(counted, sums, strict=True):
-                out.append((row, words, frequent_words, log_counts + log_known, share, rare))
-                row += 1
-            columns = list(zip(*out, strict=True)) or [[]] * 6
+                sums.append(np.stack([np.add.reduceat(log_own[stream], starts), np.add.reduceat(shares, starts)]))
+            (n_tokens, n_rare, log_counts), (log_frequent, log_shares) = np.hstack(counted), np.hstack(sums)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"),
-                 *(pa.array(c, t) for c, t in zip(columns, (
-                     pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))), strict=True))],
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.arange(row, row + len(n_tokens))),
+                 pa.array(n_tokens.astype(np.int64)), pa.array((n_tokens - n_rare).astype(np.int64)),
+                 pa.array(log_counts + log_frequent), pa.array(log_shares),
+                 pa.ListArray.from_arrays(np.append(0, n_rare.cumsum()).astype(np.int32), pa.concat_arrays(rare))],
                 ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "log_counts", "log_shares", "rare"])
+            row += len(n_tokens)
 
     scored = docs.mapInArrow(
         score, f"doc_id {id_type}, held_out boolean, row long, n_tokens long, n_frequent long, log_counts double, "
-               "log_shares double, rare array<struct<word: binary, times: bigint>>").checkpoint()
-    others = scored.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rare"))
+               "log_shares double, rare array<binary>").checkpoint()
+    others = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rare"))
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     per_token = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return scored.drop("rare").join(others, "row", "left").select(
